@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space trimmed from free-text exam types: ASCII white space, the
-# information separators, NEL and every Unicode space separator.
-_WS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+# White space trimmed from free-text exam types: tab, line feed, vertical
+# tab, form feed, carriage return, the information separators, space, NEL
+# and every Unicode space, line and paragraph separator.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\p{Z}]"
+_WS = WHITE_SPACE_CLASS
 
 
 def strip_white_space(c: Column) -> Column:

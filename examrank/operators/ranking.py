@@ -106,3 +106,33 @@ def leaderboard(standings: DataFrame, users: DataFrame, provinces: DataFrame,
     if exam_ids is not None:
         standings = standings.where(F.col("exam_id").isin([int(e) for e in exam_ids]))
     return leaderboard_rows(standings, users, provinces)
+
+
+# DuckDB statements of the same results, over tables registered by name.
+PROFILE_SQL = """
+SELECT user_id, arg_min(institution, {'a': institution IS NULL, 'b': institution,
+                                      'c': province_id IS NULL, 'd': province_id}) AS institution,
+       arg_min(province_id, {'a': institution IS NULL, 'b': institution,
+                             'c': province_id IS NULL, 'd': province_id}) AS province_id
+FROM profiles GROUP BY user_id
+"""
+
+RANK_USERS_SQL = """
+WITH p AS (SELECT DISTINCT exam_id, user_id FROM refresh_requests
+           WHERE exam_id IS NOT NULL AND user_id IS NOT NULL),
+o AS (SELECT s.exam_id, s.user_id, max(s.total) AS total FROM standings s
+      JOIN p USING (exam_id, user_id) GROUP BY ALL)
+SELECT o.exam_id, o.user_id, o.total,
+  CAST(CASE WHEN o.total IS NULL THEN 1
+       ELSE 1 + (SELECT count(*) FROM standings s2 WHERE s2.exam_id = o.exam_id AND s2.total > o.total)
+       END AS INTEGER) AS rank
+FROM o
+"""
+
+LEADERBOARD_SQL = """
+SELECT s.exam_id,
+  CAST(row_number() OVER (PARTITION BY s.exam_id ORDER BY s.total DESC NULLS LAST, s.user_id) AS INTEGER) AS position,
+  s.user_id, u.username, s.track, coalesce(s.total, 0.0) AS total, coalesce(s.institution, '-') AS institution,
+  coalesce(s.province_id, 0) AS province_id, s.rank, pv.province_name, u.image
+FROM standings s JOIN users u USING (user_id) LEFT JOIN provinces pv ON pv.province_id = s.province_id
+"""

@@ -239,3 +239,98 @@ def score_exams(exams, sheets, answers, questions, subjects) -> DataFrame:
     counters = _score_counters(es.where(F.col("scheme").isin(*S.COUNTER_SCHEMES)), sheets)
     cols = ["exam_id", "user_id", "scheme", "track", "total"]
     return answer_level.select(*cols).unionByName(nm.select(*cols)).unionByName(counters.select(*cols))
+
+
+# DuckDB statements of the same results, over tables registered by name.
+SCHEME_SQL = r"""
+SELECT exam_id, exam_type,
+  CASE lower(regexp_replace(exam_type,
+         '^[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\p{Z}]+|[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\p{Z}]+$', '', 'g'))
+    WHEN 'kedinasan' THEN 'civil_service' WHEN 'cpns' THEN 'civil_service' WHEN 'skd' THEN 'civil_service'
+    WHEN 'simak ui' THEN 'clamped' WHEN 'um ugm' THEN 'negative_marking' WHEN 'tka' THEN 'flat'
+    WHEN 'umptkin' THEN 'subject_mean' ELSE 'weighted' END AS scheme
+FROM exams
+"""
+RESOLVE_SCHEME_SQL = SCHEME_SQL
+
+_CTES = f"""
+WITH sch AS ({SCHEME_SQL}),
+la AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, exam_id, subject_id, item_no ORDER BY id DESC) AS rn
+  FROM answer_rows) WHERE rn = 1),
+ls AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, exam_id, subject_id ORDER BY id DESC) AS rn
+  FROM sheets) WHERE rn = 1),
+qd AS (SELECT exam_id, subject_id, item_no, min(answer_key) AS answer_key, min(weight) AS weight
+       FROM questions GROUP BY ALL),
+rt AS (SELECT exam_id, user_id,
+         coalesce(arg_max(track, {{'f': lower(track), 'v': track}}) FILTER (WHERE track <> ''), 'Saintek') AS own
+       FROM la GROUP BY ALL),
+"""
+
+_ANSWER_LEVEL = """
+j_{s} AS (SELECT la.*, qd.answer_key, qd.weight FROM la JOIN qd USING (exam_id, subject_id, item_no)
+          WHERE la.exam_id IN (SELECT exam_id FROM sch WHERE scheme = '{s}')),
+s_{s} AS (SELECT exam_id, user_id, '{s}' AS scheme,
+  coalesce(arg_max(track, {{'f': lower(track), 'v': track}}) FILTER (WHERE track <> ''), 'Saintek') AS track,
+  {total} AS total
+  FROM j_{s} GROUP BY ALL)
+"""
+_POINTS = "sum(CASE WHEN lower(status) = 'benar' THEN weight * 100 ELSE 0 END)"
+_WEIGHTED = _ANSWER_LEVEL.format(s="weighted", total=f"CAST({_POINTS} AS DOUBLE) / 7")
+_SUBJECT_MEAN = _ANSWER_LEVEL.format(
+    s="subject_mean", total=f"CAST({_POINTS} AS DOUBLE) / count(DISTINCT subject_id)")
+_FLAT = _ANSWER_LEVEL.format(
+    s="flat", total="CAST(5 * count(*) FILTER (WHERE lower(status) = 'benar') AS DOUBLE)")
+_NEGATIVE = """
+r_nm AS (SELECT la.*, rt.own FROM la JOIN rt USING (exam_id, user_id)
+         WHERE la.exam_id IN (SELECT exam_id FROM sch WHERE scheme = 'negative_marking')
+           AND la.track <> '' AND lower(la.track) = lower(rt.own)),
+j_nm AS (SELECT r_nm.*, qd.answer_key,
+           (r_nm.subject_id = 51 OR coalesce(upper(trim(sb.name, ' ')) = 'TPA', false)) AS apt,
+           coalesce(r_nm.answer IS NOT NULL AND qd.answer_key IS NOT NULL
+                    AND lower(r_nm.answer) = lower(qd.answer_key), false) AS eq
+         FROM r_nm JOIN qd USING (exam_id, subject_id, item_no) JOIN subjects sb USING (subject_id)),
+s_negative_marking AS (SELECT exam_id, user_id, 'negative_marking' AS scheme, max(own) AS track,
+  CAST(sum(CASE WHEN apt THEN (CASE WHEN eq THEN 1 ELSE 0 END) WHEN eq THEN 4
+                WHEN answer IS NULL OR answer = '' THEN 0 ELSE -1 END) AS DOUBLE) / 360 * 1000 AS total
+  FROM j_nm GROUP BY ALL)
+"""
+_COUNTERS = """
+s_civil_service AS (SELECT exam_id, user_id, 'civil_service' AS scheme,
+  coalesce(arg_max(track, {'f': lower(track), 'v': track}) FILTER (WHERE track <> ''), 'ipc') AS track,
+  CAST(sum(CASE WHEN subject_id = 69 THEN coalesce(n_correct, 0) ELSE 5 * coalesce(n_correct, 0) END) AS DOUBLE) AS total
+  FROM ls WHERE exam_id IN (SELECT exam_id FROM sch WHERE scheme = 'civil_service') GROUP BY ALL),
+s_clamped AS (SELECT exam_id, user_id, 'clamped' AS scheme, 'ipc' AS track,
+  greatest(0.0, least(1000.0,
+    CAST(sum(4 * coalesce(n_correct, 0) - coalesce(n_wrong, 0)) AS DOUBLE) / 420 * 1000)) AS total
+  FROM ls WHERE exam_id IN (SELECT exam_id FROM sch WHERE scheme = 'clamped') GROUP BY ALL)
+"""
+SCORE_CTES_SQL = _CTES + ",\n".join([_WEIGHTED, _SUBJECT_MEAN, _FLAT, _NEGATIVE, _COUNTERS])
+
+SCORE_WEIGHTED_SQL = SCORE_CTES_SQL + "SELECT exam_id, user_id, track, total FROM s_weighted"
+SCORE_SUBJECT_MEAN_SQL = SCORE_CTES_SQL + "SELECT exam_id, user_id, track, total FROM s_subject_mean"
+SCORE_FLAT_SQL = SCORE_CTES_SQL + "SELECT exam_id, user_id, track, total FROM s_flat"
+SCORE_NEGATIVE_MARKING_SQL = SCORE_CTES_SQL + "SELECT exam_id, user_id, track, total FROM s_negative_marking"
+SCORE_CIVIL_SERVICE_SQL = SCORE_CTES_SQL + "SELECT exam_id, user_id, track, total FROM s_civil_service"
+SCORE_CLAMPED_SQL = SCORE_CTES_SQL + "SELECT exam_id, user_id, track, total FROM s_clamped"
+SCORE_EXAMS_BODY = """
+SELECT * FROM s_weighted UNION ALL SELECT * FROM s_subject_mean UNION ALL SELECT * FROM s_flat
+UNION ALL SELECT * FROM s_negative_marking UNION ALL SELECT * FROM s_civil_service
+UNION ALL SELECT * FROM s_clamped
+"""
+SCORE_EXAMS_SQL = SCORE_CTES_SQL + SCORE_EXAMS_BODY
+
+ATTACH_ITEMS_SQL = _CTES.rstrip().rstrip(",") + """
+SELECT la.user_id, la.exam_id, la.subject_id, la.item_no, la.id, la.status, la.answer, la.track,
+       qd.answer_key, qd.weight,
+       (la.subject_id = 51 OR coalesce(upper(trim(sb.name, ' ')) = 'TPA', false)) AS is_aptitude
+FROM la JOIN qd USING (exam_id, subject_id, item_no) JOIN subjects sb USING (subject_id)
+"""
+
+RESOLVE_TRACK_SQL = _CTES.rstrip().rstrip(",") + "\nSELECT exam_id, user_id, own AS track FROM rt"
+
+RESTRICT_TO_TRACK_SQL = _CTES.rstrip().rstrip(",") + """
+SELECT la.* FROM la JOIN rt USING (exam_id, user_id)
+WHERE la.track <> '' AND lower(la.track) = lower(rt.own)
+"""

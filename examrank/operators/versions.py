@@ -35,3 +35,19 @@ def is_latest_flag(sheets: DataFrame) -> DataFrame:
     """Every sheet row with ``is_latest`` set for the newest of its key."""
     w = Window.partitionBy(*SHEET_KEY)
     return sheets.withColumn("is_latest", F.col("id") == F.max("id").over(w))
+
+
+# DuckDB statements of the same results, over tables registered by name.
+LATEST_SHEETS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, exam_id, subject_id ORDER BY id DESC) AS rn
+  FROM sheets) WHERE rn = 1
+"""
+
+LATEST_ANSWERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, exam_id, subject_id, item_no ORDER BY id DESC) AS rn
+  FROM answer_rows) WHERE rn = 1
+"""
+
+LATEST_REVIEW_ANSWERS_SQL = LATEST_ANSWERS_SQL.replace("FROM answer_rows", "FROM review_answers")

@@ -141,3 +141,52 @@ def apply_item_weights(questions: DataFrame, weights: DataFrame, exams: DataFram
     weight = F.when(F.col("_due").isNotNull(), F.col("_new")).otherwise(F.col("weight"))
     return out.select("exam_id", "subject_id", "item_no", "answer_key",
                       weight.cast("decimal(18,10)").alias("weight"))
+
+
+# DuckDB statements of the same results, over tables registered by name.
+ITEMS_PER_SUBJECT_SQL = """
+SELECT exam_id, subject_id, CAST(count(*) AS BIGINT) AS n_items FROM questions GROUP BY ALL
+"""
+
+_PLAN_CTES = """
+plan AS (SELECT sch.exam_id, CAST(coalesce(q.n_items, 0) AS BIGINT) AS n_items,
+    CAST(coalesce(q.n_weighted, 0) AS BIGINT) AS n_weighted,
+    CASE WHEN sch.scheme = 'civil_service' THEN 'not_required_for_kedinasan'
+         WHEN sch.scheme = 'clamped' THEN 'not_required_for_simak_ui'
+         WHEN coalesce(q.n_items, 0) > 0 AND q.n_weighted = q.n_items THEN 'all_soal_already_weighted'
+         ELSE 'reweight' END AS action
+  FROM sch LEFT JOIN (SELECT exam_id, count(*) AS n_items, count(*) FILTER (WHERE weight > 0) AS n_weighted
+                      FROM questions GROUP BY exam_id) q USING (exam_id)),
+stats AS (SELECT q.exam_id, q.subject_id, q.item_no,
+    CAST(coalesce(a.c, 0) AS BIGINT) AS correct, CAST(coalesce(a.t, 0) AS BIGINT) AS attempts
+  FROM (SELECT DISTINCT exam_id, subject_id, item_no FROM questions) q
+  LEFT JOIN (SELECT exam_id, subject_id, item_no,
+               count(*) FILTER (WHERE lower(status) = 'benar') AS c,
+               count(*) FILTER (WHERE lower(status) IN ('benar', 'salah')) AS t
+             FROM la GROUP BY ALL) a USING (exam_id, subject_id, item_no)),
+diff AS (SELECT *, CASE WHEN attempts > 0 THEN (attempts - correct) / attempts ELSE 0.5 END AS d FROM stats),
+subj AS (SELECT exam_id, subject_id, count(*) AS n, avg(d) AS m, sum(d) AS s FROM diff GROUP BY ALL),
+iw AS (SELECT diff.exam_id, diff.subject_id, diff.item_no, diff.d AS difficulty,
+    least(10.0, greatest(9.5, 9.5 + 0.5 * subj.m)) AS budget,
+    CASE WHEN subj.s > 0 THEN diff.d / subj.s * least(10.0, greatest(9.5, 9.5 + 0.5 * subj.m))
+         ELSE least(10.0, greatest(9.5, 9.5 + 0.5 * subj.m)) / subj.n END AS weight
+  FROM diff JOIN subj USING (exam_id, subject_id)
+  WHERE diff.exam_id IN (SELECT exam_id FROM plan WHERE action = 'reweight')),
+"""
+
+
+def _weighting_sql(body: str) -> str:
+    from examrank.operators.scoring import _CTES
+    return _CTES + _PLAN_CTES.rstrip().rstrip(",") + "\n" + body
+
+
+WEIGHTING_PLAN_SQL = _weighting_sql("SELECT exam_id, n_items, n_weighted, action FROM plan")
+ITEM_STATS_SQL = _weighting_sql("SELECT * FROM stats")
+SUBJECT_DIFFICULTY_SQL = _weighting_sql("""
+SELECT exam_id, subject_id, CAST(n AS BIGINT) AS n_items, m AS mean_difficulty, s AS sum_difficulty FROM subj""")
+ITEM_WEIGHTS_SQL = _weighting_sql("SELECT * FROM iw")
+APPLY_ITEM_WEIGHTS_SQL = _weighting_sql("""
+SELECT q.exam_id, q.subject_id, q.item_no, q.answer_key,
+  CASE WHEN q.exam_id IN (SELECT exam_id FROM plan WHERE action = 'reweight')
+       THEN CAST(round(iw.weight, 10) AS DECIMAL(18, 10)) ELSE q.weight END AS weight
+FROM questions q LEFT JOIN iw USING (exam_id, subject_id, item_no)""")

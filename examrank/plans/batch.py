@@ -120,3 +120,37 @@ def ingest_and_process(store: ExamStore, exams: DataFrame, year: int = RANKING_Y
     ingest = ingest_exam(store, exams)
     process = process_exam(store, exams, year)
     return ingest.join(process, "exam_id", "outer")
+
+
+# DuckDB statements of the same results, over tables registered by name.
+def _ranked_sql(body: str, reweighted: bool) -> str:
+    """Scores of every exam, profiled and ranked; ``body`` selects from the
+    CTEs ``scores``, ``ap`` (profiled) and ``rk`` (ranked)."""
+    from examrank.operators.ranking import PROFILE_SQL
+    from examrank.operators.scoring import SCORE_CTES_SQL, SCORE_EXAMS_BODY
+    from examrank.operators.weighting import APPLY_ITEM_WEIGHTS_SQL
+    ctes = SCORE_CTES_SQL
+    if reweighted:
+        ctes = ctes.replace("FROM questions GROUP BY ALL", "FROM questions_after GROUP BY ALL", 1)
+        ctes = f"WITH questions_after AS ({APPLY_ITEM_WEIGHTS_SQL}),\n" + ctes.replace("WITH ", "", 1)
+    return ctes + f""",
+scores AS (SELECT exam_id, user_id, track, total FROM ({SCORE_EXAMS_BODY})),
+prof AS ({PROFILE_SQL}),
+ap AS (SELECT sc.exam_id, sc.user_id, u.username, sc.track, sc.total, prof.institution, prof.province_id
+       FROM scores sc JOIN users u USING (user_id) LEFT JOIN prof USING (user_id)),
+rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY exam_id ORDER BY total DESC NULLS LAST, user_id)
+                      AS INTEGER) AS rank, 2026 AS year FROM ap)
+{body}"""
+
+
+ATTACH_PROFILE_SQL = _ranked_sql("SELECT * FROM ap", reweighted=False)
+RANK_EXAM_SQL = _ranked_sql("SELECT exam_id, user_id, total, rank, year FROM rk", reweighted=False)
+EXAM_RANKINGS_SQL = _ranked_sql(
+    "SELECT user_id, username, track, total, institution, province_id, rank, exam_id, year FROM rk",
+    reweighted=True)
+CIVIL_SERVICE_LEADERS_SQL = _ranked_sql("""
+SELECT rk.exam_id, rk.rank AS position, rk.user_id, u.username, rk.track, coalesce(rk.total, 0.0) AS total,
+  coalesce(rk.institution, '-') AS institution, coalesce(rk.province_id, 0) AS province_id, rk.rank,
+  pv.province_name, u.image
+FROM rk JOIN users u USING (user_id) LEFT JOIN provinces pv ON pv.province_id = rk.province_id
+WHERE rk.exam_id IN (SELECT exam_id FROM sch WHERE scheme = 'civil_service')""", reweighted=False)
