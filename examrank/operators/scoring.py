@@ -129,16 +129,21 @@ def _answer_level_totals(sums: DataFrame) -> DataFrame:
     )
 
 
-def _score_answer_level(exams_s: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
+def _of_exams(df: DataFrame, exams_s: DataFrame) -> DataFrame:
+    return df.join(exams_s.select("exam_id"), "exam_id", "left_semi")
+
+
+def _score_answer_level(exams_s: DataFrame, answers: DataFrame, questions: DataFrame,
+                        latest: bool = False) -> DataFrame:
     """weighted, subject_mean and flat in one pass; ``exams_s`` has a scheme."""
-    cur = latest_answers(answers.join(exams_s.select("exam_id"), "exam_id", "left_semi"))
+    cur = _of_exams(answers, exams_s) if latest else latest_answers(_of_exams(answers, exams_s))
     joined = attach_items(cur, questions).join(exams_s, "exam_id")
     return _answer_level_totals(_answer_sums(joined, ["exam_id", "user_id", "scheme"]))
 
 
 def _score_negative_marking(exams_s: DataFrame, answers: DataFrame, questions: DataFrame,
-                            subjects: DataFrame) -> DataFrame:
-    cur = latest_answers(answers.join(exams_s.select("exam_id"), "exam_id", "left_semi"))
+                            subjects: DataFrame, latest: bool = False) -> DataFrame:
+    cur = _of_exams(answers, exams_s) if latest else latest_answers(_of_exams(answers, exams_s))
     joined = attach_items(_with_own_track(cur), questions, subjects)
     return negative_marking_totals(joined, exams_s, track_col="own_track")
 
@@ -192,8 +197,8 @@ def counter_totals(latest: DataFrame, keys=("exam_id", "user_id")) -> DataFrame:
     )
 
 
-def _score_counters(exams_s: DataFrame, sheets: DataFrame) -> DataFrame:
-    cur = latest_sheets(sheets.join(exams_s.select("exam_id"), "exam_id", "left_semi"))
+def _score_counters(exams_s: DataFrame, sheets: DataFrame, latest: bool = False) -> DataFrame:
+    cur = _of_exams(sheets, exams_s) if latest else latest_sheets(_of_exams(sheets, exams_s))
     return counter_totals(cur.join(exams_s, "exam_id"))
 
 
@@ -230,13 +235,17 @@ def score_clamped(exams, sheets):
     return _score_counters(exams_with_scheme(exams, S.CLAMPED), sheets).select(*SCORE_COLUMNS)
 
 
-def score_exams(exams, sheets, answers, questions, subjects) -> DataFrame:
-    """Every listed exam scored under its own scheme, whole-exam rules."""
+def score_exams(exams, sheets, answers, questions, subjects, latest: bool = False) -> DataFrame:
+    """Every listed exam scored under its own scheme, whole-exam rules.
+
+    With ``latest=True``, ``sheets`` and ``answers`` are already the latest
+    versions (a job that reuses them computes them once)."""
     es = exams_with_scheme(exams)
     answer_level = _score_answer_level(
-        es.where(F.col("scheme").isin(S.WEIGHTED, S.SUBJECT_MEAN, S.FLAT)), answers, questions)
-    nm = _score_negative_marking(es.where(F.col("scheme") == S.NEGATIVE_MARKING), answers, questions, subjects)
-    counters = _score_counters(es.where(F.col("scheme").isin(*S.COUNTER_SCHEMES)), sheets)
+        es.where(F.col("scheme").isin(S.WEIGHTED, S.SUBJECT_MEAN, S.FLAT)), answers, questions, latest)
+    nm = _score_negative_marking(es.where(F.col("scheme") == S.NEGATIVE_MARKING), answers, questions,
+                                 subjects, latest)
+    counters = _score_counters(es.where(F.col("scheme").isin(*S.COUNTER_SCHEMES)), sheets, latest)
     cols = ["exam_id", "user_id", "scheme", "track", "total"]
     return answer_level.select(*cols).unionByName(nm.select(*cols)).unionByName(counters.select(*cols))
 

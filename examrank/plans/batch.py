@@ -12,6 +12,7 @@ from examrank.operators.flatten import audit_sheets
 from examrank.operators.ranking import (STANDINGS_COLUMNS, RANKING_YEAR, attach_profile,
                                         leaderboard_rows, rank_exam)
 from examrank.operators.scoring import exams_with_scheme, score_civil_service, score_exams
+from examrank.operators.versions import latest_answers, latest_sheets
 from examrank.operators.weighting import (REWEIGHT, apply_item_weights, item_weights,
                                           weighting_plan)
 from examrank.plans.publish import (exam_id_list, flattened_exam_answers, number_flat_rows,
@@ -48,18 +49,21 @@ def ingest_exam(store: ExamStore, exams: DataFrame) -> DataFrame:
     return spark.createDataFrame(report, INGEST_REPORT)
 
 
-def weights_after_process(questions: DataFrame, answers: DataFrame, exams: DataFrame) -> DataFrame:
+def weights_after_process(questions: DataFrame, answers: DataFrame, exams: DataFrame,
+                          latest: bool = False) -> DataFrame:
     """The question bank as a whole-exam run leaves it: reweighted exams get
     new weights, the rest keep theirs."""
-    return apply_item_weights(questions, item_weights(questions, answers, exams), exams)
+    return apply_item_weights(questions, item_weights(questions, answers, exams, latest=latest), exams)
 
 
 def exam_rankings(exams: DataFrame, sheets: DataFrame, answers: DataFrame, questions: DataFrame,
                   subjects: DataFrame, users: DataFrame, profiles: DataFrame,
-                  year: int = RANKING_YEAR, reweight: bool = True) -> DataFrame:
-    """The rankings rows a whole-exam run publishes, in standings columns."""
-    q = weights_after_process(questions, answers, exams) if reweight else questions
-    scores = score_exams(exams, sheets, answers, q, subjects)
+                  year: int = RANKING_YEAR, reweight: bool = True, latest: bool = False) -> DataFrame:
+    """The rankings rows a whole-exam run publishes, in standings columns.
+
+    With ``latest=True`` the sheets and answers are already latest versions."""
+    q = weights_after_process(questions, answers, exams, latest) if reweight else questions
+    scores = score_exams(exams, sheets, answers, q, subjects, latest=latest)
     return rank_exam(attach_profile(scores, users, profiles), year).select(*STANDINGS_COLUMNS)
 
 
@@ -82,7 +86,12 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     spark = store.spark
     exams = exams.select("exam_id", "exam_type").checkpoint()
     ids = exam_id_list(exams)
-    sheets, answers, questions = store["sheets"], store["answer_rows"], store["questions"]
+    questions = store["questions"]
+    # Latest sheets and answers of the listed exams feed the weights, every
+    # scheme and both review tables.
+    listed = F.col("exam_id").isin(ids) if ids else F.lit(False)
+    sheets = latest_sheets(store["sheets"].where(listed))
+    answers = latest_answers(store["answer_rows"].where(listed))
 
     plan = weighting_plan(questions, exams).join(exams_with_scheme(exams), "exam_id")
     subjects_per_exam = questions.groupBy("exam_id").agg(F.countDistinct("subject_id").alias("n_subjects"))
@@ -95,11 +104,11 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     ).checkpoint()
     reweighted = [int(r.exam_id) for r in report.where(F.col("skip_reason").isNull()).select("exam_id").collect()]
 
-    new_questions = weights_after_process(questions, answers, exams)
+    new_questions = weights_after_process(questions, answers, exams, latest=True)
     rankings = exam_rankings(exams, sheets, answers, new_questions, store["subjects"],
-                             store["users"], store["profiles"], year, reweight=False)
-    review_answers = review_answer_rows(answers, ids, store.max_id("review_answers") + 1)
-    review_sheets = review_sheet_rows(sheets, ids)
+                             store["users"], store["profiles"], year, reweight=False, latest=True)
+    review_answers = review_answer_rows(answers, ids, store.max_id("review_answers") + 1, latest=True)
+    review_sheets = review_sheet_rows(sheets, ids, latest=True)
 
     staged = [
         ("questions", store.stage("questions", new_questions.where(F.col("exam_id").isin(reweighted)

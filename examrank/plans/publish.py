@@ -97,11 +97,13 @@ def replace_users(store: ExamStore, keys: DataFrame) -> None:
 
 # --- review copies -------------------------------------------------------------
 
-def review_answer_rows(answers: DataFrame, exam_ids: list[int], first_id: int) -> DataFrame:
-    """Latest answer per item of each exam, with fresh review ids."""
+def review_answer_rows(answers: DataFrame, exam_ids: list[int], first_id: int,
+                       latest: bool = False) -> DataFrame:
+    """Latest answer per item of each exam, with fresh review ids
+    (``latest=True`` when ``answers`` are already the latest versions)."""
     sel = answers.where(F.col("exam_id").isin(exam_ids) if exam_ids else F.lit(False))
     lo = answers.agg(F.min("id")).first()[0] or 0
-    return latest_answers(sel).withColumn(
+    return (sel if latest else latest_answers(sel)).withColumn(
         "id", (F.lit(first_id) + F.col("id") - F.lit(int(lo))).cast("bigint")).select(*ANSWER_COLUMNS)
 
 
@@ -111,10 +113,10 @@ def publish_review_answers(store: ExamStore, exam_ids: Iterable[int]) -> None:
     store.replace_exams("review_answers", rows, exam_ids)
 
 
-def review_sheet_rows(sheets: DataFrame, exam_ids: list[int]) -> DataFrame:
+def review_sheet_rows(sheets: DataFrame, exam_ids: list[int], latest: bool = False) -> DataFrame:
     """Latest sheets of the exams, every column as stored."""
     sel = sheets.where(F.col("exam_id").isin(exam_ids) if exam_ids else F.lit(False))
-    return latest_sheets(sel)
+    return sel if latest else latest_sheets(sel)
 
 
 def publish_review_sheets(store: ExamStore, exam_ids: Iterable[int]) -> None:
