@@ -46,13 +46,58 @@ def attach_profile_single(scores: DataFrame, users: DataFrame, profiles: DataFra
     )
 
 
+# Score buckets per exam when numbering rows: a large exam is ranked in up to
+# this many window partitions (plus more for heavily tied totals).
+RANK_BUCKETS = 64
+QUANTILE_ACCURACY = 10000
+
+
+def ordered_number(rows: DataFrame, out: str = "rank", part: str = "exam_id", value: str = "total",
+                   tie: str = "user_id", buckets: int = RANK_BUCKETS, materialize: bool = True) -> DataFrame:
+    """``row_number()`` over ``part`` ordered by ``value`` descending (NULLs
+    last), then ``tie`` ascending, without ranking a whole ``part`` in one task.
+
+    Each part is cut into buckets of value at approximate quantiles, so equal
+    values always share a bucket.  A value that fills more than one quantile
+    step (a heavy tie) is cut again at quantiles of ``tie``.  Rows are
+    numbered inside each (part, bucket, sub-bucket) and shifted by the rows
+    of the buckets before it, counted in a table of a few rows per part.
+    The numbers equal one window over the whole part.
+
+    The rows are read four times, so unless ``materialize`` is off (for a
+    plain table scan) they are first checkpointed: one narrow row per
+    candidate, written once instead of recomputed."""
+    if materialize:
+        rows = rows.checkpoint()
+    probs = [i / buckets for i in range(1, buckets)]
+    v, t = F.col(value), F.col(tie)
+    bounds = rows.where(v.isNotNull()).groupBy(part).agg(
+        F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("_q"))
+    bounds = bounds.select(
+        part, F.array_distinct("_q").alias("_b"),
+        F.array_distinct(F.filter("_q", lambda x: F.size(F.filter("_q", lambda y: y == x)) > 1)).alias("_heavy"))
+    r = rows.join(bounds, part, "left").withColumn(
+        "_vb", F.when(v.isNull(), F.lit(buckets + 1)).otherwise(F.size(F.filter("_b", lambda b: b > v))))
+    r = r.withColumn("_h", F.coalesce(F.array_contains("_heavy", v), F.lit(False))).drop("_b", "_heavy")
+
+    heavy = r.where("_h").groupBy(part, value).agg(F.percentile_approx(tie, probs, QUANTILE_ACCURACY).alias("_ub"))
+    r = r.join(heavy, [part, value], "left").withColumn(
+        "_sub", F.when(F.col("_h"), F.size(F.filter(F.array_distinct("_ub"), lambda u: u < t))).otherwise(-1)
+    ).drop("_ub", "_h")
+
+    counts = r.groupBy(part, "_vb", "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(part).orderBy("_vb", "_sub").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, "_vb", "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(part, "_vb", "_sub").orderBy(v.desc_nulls_last(), t)
+    return (r.join(offsets, [part, "_vb", "_sub"])
+            .withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("int"))
+            .drop("_vb", "_sub", "_off"))
+
+
 def rank_exam(rows: DataFrame, year: int = RANKING_YEAR) -> DataFrame:
     """Number each exam's rows 1..n by total (highest first, NULLs last),
-    ties broken by user id, across all tracks; stamp the year.
-
-    The window is partitioned by exam, one narrow row per candidate."""
-    w = Window.partitionBy("exam_id").orderBy(F.col("total").desc_nulls_last(), F.col("user_id"))
-    return rows.withColumn("rank", F.row_number().over(w)).withColumn("year", F.lit(year))
+    ties broken by user id, across all tracks; stamp the year."""
+    return ordered_number(rows, "rank").withColumn("year", F.lit(year))
 
 
 def rank_users(pairs: DataFrame, standings: DataFrame) -> DataFrame:
@@ -73,12 +118,11 @@ def rank_users(pairs: DataFrame, standings: DataFrame) -> DataFrame:
 
 
 def greater_counts(standings: DataFrame) -> DataFrame:
-    """Per (exam, non-NULL total): the number of rows with a greater total."""
-    counts = standings.where(F.col("total").isNotNull()).groupBy("exam_id", "total").agg(
-        F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("exam_id").orderBy(F.col("total").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select("exam_id", "total", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("n_greater"))
+    """Per (exam, non-NULL total): the number of rows with a greater total,
+    i.e. one less than the first position a row with that total takes."""
+    numbered = ordered_number(standings.where(F.col("total").isNotNull()).select("exam_id", "user_id", "total"),
+                              "_pos")
+    return numbered.groupBy("exam_id", "total").agg((F.min("_pos") - 1).cast("bigint").alias("n_greater"))
 
 
 def leaderboard_rows(rows: DataFrame, users: DataFrame, provinces: DataFrame,
@@ -89,8 +133,8 @@ def leaderboard_rows(rows: DataFrame, users: DataFrame, provinces: DataFrame,
     out = (rows.drop("username").join(users.select("user_id", "username", "image"), "user_id")
            .join(provinces, "province_id", "left"))
     if position is None:
-        w = Window.partitionBy("exam_id").orderBy(F.col("total").desc_nulls_last(), F.col("user_id"))
-        position = F.row_number().over(w)
+        out = ordered_number(out, "_position", materialize=False)
+        position = F.col("_position")
     return out.select(
         "exam_id", position.alias("position"), "user_id", "username", "track",
         F.coalesce("total", F.lit(0.0)).alias("total"),
