@@ -39,12 +39,15 @@ def parsed(payload: Column) -> Column:
     return F.try_parse_json(payload)
 
 
-def is_valid(payload: Column) -> Column:
-    """True when the payload is strict JSON text; NULL and '' are not valid."""
+def is_valid(payload: Column, variant: Column | None = None) -> Column:
+    """True when the payload is strict JSON text; NULL and '' are not valid.
+
+    ``variant`` is the payload already parsed, when the caller keeps it."""
     as_member = F.concat(F.lit('{"a":'), payload, F.lit("}"))
     as_element = F.concat(F.lit("["), payload, F.lit("]"))
+    variant = parsed(payload) if variant is None else variant
     return F.coalesce(
-        parsed(payload).isNotNull()
+        variant.isNotNull()
         & F.try_parse_json(as_member).isNotNull()
         & F.try_parse_json(as_element).isNotNull(),
         F.lit(False),
@@ -67,7 +70,12 @@ def state(payload: Column) -> Column:
 
 def elements(payload: Column) -> Column:
     """The top-level array as ``array<variant>``; NULL for any other value."""
-    return F.try_variant_get(parsed(payload), "$", "array<variant>")
+    return array_of(parsed(payload))
+
+
+def array_of(variant: Column) -> Column:
+    """A parsed payload's top-level array as ``array<variant>``, else NULL."""
+    return F.try_variant_get(variant, "$", "array<variant>")
 
 
 def field(element: Column, name: str) -> Column:

@@ -21,12 +21,20 @@ FLAT_COLUMNS = ("sheet_id", "position", "user_id", "exam_id", "subject_id",
 def _elements(sheets: DataFrame) -> DataFrame:
     """(sheet columns, position, element) for every element of valid arrays."""
     pj = F.col("answers_json")
+    # One projection holds the strict check and the elements, so the payload
+    # is parsed once for both (common subexpression).  The outer explode keeps
+    # Catalyst from copying that projection into an inferred filter; the NULL
+    # rows it gives for invalid payloads have no item and are dropped later.
+    v = P.parsed(pj)
     return (
-        sheets.where(P.is_valid(pj))
-        .select(
+        sheets.select(
             F.col("id").alias("sheet_id"), "user_id", "exam_id", "subject_id",
             F.col("track").alias("sheet_track"),
-            F.posexplode(P.elements(pj)).alias("position", "element"),
+            F.when(P.is_valid(pj, v), P.array_of(v)).alias("_elements"),
+        )
+        .select(
+            "sheet_id", "user_id", "exam_id", "subject_id", "sheet_track",
+            F.posexplode_outer("_elements").alias("position", "element"),
         )
     )
 
@@ -40,10 +48,14 @@ def _element_values(element: Column):
     )
 
 
-def _raw_rows(latest: DataFrame, subject: Column | None = None) -> DataFrame:
+def _raw_rows(latest: DataFrame, element_subject: bool = False) -> DataFrame:
+    """Usable elements with their raw values; with ``element_subject`` the
+    subject is the element's ``id_mapel`` when integral."""
     e = F.col("element")
     vals = _element_values(e)
-    subject = F.col("subject_id") if subject is None else subject
+    subject = F.col("subject_id")
+    if element_subject:
+        subject = F.coalesce(P.integral(P.field(e, "id_mapel"), "bigint"), subject)
     return (
         _elements(latest)
         .select(
@@ -105,9 +117,7 @@ def explode_answers_single(latest: DataFrame) -> DataFrame:
     """Single-candidate flattening: the subject is the element's ``id_mapel``
     when integral, else the sheet's; rows come out cleaned.  NULL and ''
     payloads read as empty arrays, invalid ones give no rows."""
-    subject = F.coalesce(P.integral(P.field(F.col("element"), "id_mapel"), "bigint"),
-                         F.col("subject_id"))
-    return _cleaned(_raw_rows(latest, subject))
+    return _cleaned(_raw_rows(latest, element_subject=True))
 
 
 def rejected_sheets(latest: DataFrame) -> DataFrame:
