@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from examrank.operators.flatten import explode_answers_single, flatten_sheets
 from examrank.operators.versions import latest_answers, latest_sheets
-from examrank.sources.store import ExamStore
+from examrank.sources.store import BUCKET, ExamStore
 
 ANSWER_COLUMNS = ("id", "user_id", "exam_id", "subject_id", "item_no", "status", "answer", "track")
 PAIR = ("exam_id", "user_id")
@@ -72,19 +72,30 @@ def single_answer_rows(sheets: DataFrame, keys: DataFrame) -> DataFrame:
     return explode_answers_single(latest_sheets(sheets.join(keys, list(PAIR), "left_semi")))
 
 
-def stage_upsert(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFrame):
+class Upsert:
+    """Staged rows of one table for an upsert, with the partitions to swap."""
+
+    def __init__(self, staged, parts):
+        self.staged, self.parts = staged, parts
+
+    def commit(self) -> None:
+        self.staged.commit_buckets(self.parts)
+
+
+def stage_upsert(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFrame) -> Upsert:
     """Stage table ``name`` with every row of the (exam, user) ``keys``
-    replaced by ``new_rows``; other pairs keep their rows.  Only the exams of
-    ``keys`` are rewritten.  Returns the staged rows and the exams to swap."""
-    exam_ids = exam_id_list(keys)
-    old = store[name].where(F.col("exam_id").isin(exam_ids) if exam_ids else F.lit(False))
-    kept = old.join(keys.select(*PAIR).distinct(), list(PAIR), "left_anti")
-    return store.stage(name, kept.unionByName(new_rows.select(*kept.columns))), exam_ids
+    replaced by ``new_rows``; other pairs keep their rows.  Only the
+    (exam, user bucket) partitions the keys fall in are rewritten."""
+    keyed = keys.select(*PAIR).distinct().withColumn(BUCKET, store.bucket_of(F.col("user_id")))
+    parts = [(int(r[0]), int(r[1])) for r in keyed.select("exam_id", BUCKET).distinct().collect()]
+    old = store.read_buckets(name, keyed)
+    kept = old.join(keyed.select(*PAIR), list(PAIR), "left_anti")
+    staged = store.stage(name, kept.unionByName(new_rows.select(*kept.columns)))
+    return Upsert(staged, parts)
 
 
 def upsert_pairs(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFrame) -> None:
-    staged, exam_ids = stage_upsert(store, name, keys, new_rows)
-    staged.commit(exam_ids)
+    stage_upsert(store, name, keys, new_rows).commit()
 
 
 def replace_users(store: ExamStore, keys: DataFrame) -> None:

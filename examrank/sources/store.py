@@ -1,12 +1,16 @@
-"""The exam store: tables kept as Parquet folders partitioned by ``exam_id``.
-
-Every write is staged first: the new rows are written by Spark to a fresh
-folder, and only then are the affected ``exam_id=`` partitions swapped in by
-renaming folders.  So a job that dies while writing leaves the table as it
-was, a rerun recomputes the same rows, and an exam whose new row set is empty
-loses its partition instead of keeping stale files (a dynamic partition
-overwrite would leave them).  Tables not yet written are read from an
-optional source folder of ``<name>.parquet`` files, which is never modified.
+"""The exam store: Parquet tables partitioned by ``exam_id`` and, for tables
+keyed by candidate, also by a hash bucket of ``user_id``.
+
+Every write is staged first: Spark writes the new rows to a fresh folder, and
+only then are the affected partition folders swapped in by renames.  A job
+that dies while writing leaves the table as it was, a rerun recomputes the
+same rows, and a partition whose new row set is empty is removed instead of
+keeping stale files (a dynamic partition overwrite would leave them).
+Replacing an exam swaps its whole ``exam_id=`` folder; upserting a few
+candidates swaps only the ``user_bucket=`` folders they hash to, so a refresh
+of a handful of candidates in a very large exam rewrites a small slice of it.
+Tables not yet written are read from an optional source folder of
+``<name>.parquet`` files, which is never modified.
 """
 
 from __future__ import annotations
@@ -14,21 +18,31 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from examrank import schemas
 from examrank.sources.tables import read_table, table_file
 
 PARTITION = "exam_id"
-PARTITIONED_TABLES = ("sheets", "answer_rows", "review_answers", "review_sheets",
-                      "questions", "standings", "refresh_results")
+BUCKET = "user_bucket"
+USER_TABLES = ("sheets", "answer_rows", "review_answers", "review_sheets", "standings", "refresh_results")
+EXAM_TABLES = ("questions",)
+DEFAULT_USER_BUCKETS = 16
+
+
+def user_bucket(user_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
 
 
 class ExamStore:
-    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, source: str | None = None,
+                 user_buckets: int = DEFAULT_USER_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.source = source
+        self.user_buckets = user_buckets
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,13 +63,22 @@ class ExamStore:
     def _delete(self, p: str) -> None:
         self._fs.delete(self._Path(p), True)
 
-    def _list_partitions(self, p: str) -> list[str]:
+    def _list_dirs(self, p: str, prefix: str) -> list[str]:
         if not self._exists(p):
             return []
-        prefix = f"{PARTITION}="
         return [s.getPath().getName() for s in self._fs.listStatus(self._Path(p))
                 if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
+    def _data_files(self, p: str) -> list[str]:
+        """Paths, relative to ``p``, of every Parquet file below it."""
+        out, it = [], self._fs.listFiles(self._Path(p), True)
+        base = self._Path(p).toUri().getPath().rstrip("/") + "/"
+        while it.hasNext():
+            f = it.next().getPath()
+            if f.getName().endswith(".parquet"):
+                out.append(f.toUri().getPath()[len(base):])
+        return out
+
     # -- reading ------------------------------------------------------------
     def has(self, name: str) -> bool:
         return self._exists(self.path(name))
@@ -69,13 +92,23 @@ class ExamStore:
 
     __getitem__ = read
 
+    def read_buckets(self, name: str, parts: DataFrame) -> DataFrame:
+        """Rows of ``name`` in the (exam_id, user_bucket) partitions listed in
+        ``parts``; the semi join on partition columns prunes the scan."""
+        self._materialize(name)
+        schema = T.StructType(schemas.TABLES[name].fields + [T.StructField(BUCKET, T.IntegerType())])
+        raw = self.spark.read.schema(schema).parquet(self.path(name))
+        return raw.join(parts.select(PARTITION, BUCKET).distinct(), [PARTITION, BUCKET], "left_semi") \
+            .select(*schemas.TABLES[name].fieldNames())
+
+    def bucket_of(self, user_id: Column) -> Column:
+        return user_bucket(user_id, self.user_buckets)
+
     # -- writing ------------------------------------------------------------
     def _materialize(self, name: str) -> None:
         """Give the store its own copy of a table before the first swap."""
-        if self.has(name):
-            return
-        rows = self.read(name)
-        self._write_whole(name, rows)
+        if not self.has(name):
+            self._write_whole(name, self.read(name))
 
     def _write_whole(self, name: str, rows: DataFrame) -> None:
         staged = self._stage(name, rows)
@@ -89,16 +122,19 @@ class ExamStore:
 
     def _stage(self, name: str, rows: DataFrame) -> str:
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        cols = schemas.TABLES[name].fieldNames()
-        w = rows.select(*cols).write.mode("errorifexists")
-        if name in PARTITIONED_TABLES:
-            w = w.partitionBy(PARTITION)
-        w.parquet(staged)
+        out = rows.select(*schemas.TABLES[name].fieldNames())
+        if name in USER_TABLES:
+            out = out.withColumn(BUCKET, self.bucket_of(F.col("user_id")))
+            out.write.mode("errorifexists").partitionBy(PARTITION, BUCKET).parquet(staged)
+        elif name in EXAM_TABLES:
+            out.write.mode("errorifexists").partitionBy(PARTITION).parquet(staged)
+        else:
+            out.write.mode("errorifexists").parquet(staged)
         return staged
 
     def stage(self, name: str, rows: DataFrame) -> "Staged":
         """Write ``rows`` of ``name`` to a staging folder; nothing is visible
-        until :meth:`Staged.commit`."""
+        until the returned :class:`Staged` is committed."""
         self._materialize(name)
         return Staged(self, name, self._stage(name, rows))
 
@@ -113,12 +149,11 @@ class ExamStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without touching the existing ones: they are staged, then
-        each new file is moved into its partition."""
+        each new file is moved next to its partition's rows."""
         self.stage(name, rows).add_files()
 
     def max_id(self, name: str, col: str = "id") -> int:
         """Highest id in a table, 0 when empty."""
-        from pyspark.sql import functions as F
         v = self.read(name).agg(F.max(col)).first()[0]
         return int(v or 0)
 
@@ -129,33 +164,34 @@ class Staged:
     def __init__(self, store: ExamStore, name: str, folder: str):
         self.store, self.name, self.folder = store, name, folder
 
-    def commit(self, exam_ids: Iterable[int]) -> None:
+    def _swap(self, parts: list[str]) -> None:
         s = self.store
         table = s.path(self.name)
         trash = f"{s.root}/_trash/{self.name}-{uuid.uuid4().hex}"
-        written = set(s._list_partitions(self.folder))
-        for e in sorted({int(e) for e in exam_ids}):
-            part = f"{PARTITION}={e}"
+        for part in parts:
             if s._exists(f"{table}/{part}"):
                 s._rename(f"{table}/{part}", f"{trash}/{part}")
-            if part in written:
+            if s._exists(f"{self.folder}/{part}"):
                 s._rename(f"{self.folder}/{part}", f"{table}/{part}")
         if s._exists(trash):
             s._delete(trash)
         s._delete(self.folder)
 
+    def commit(self, exam_ids: Iterable[int]) -> None:
+        """Make the staged rows of ``exam_ids`` the exams' only rows."""
+        self._swap([f"{PARTITION}={e}" for e in sorted({int(e) for e in exam_ids})])
+
+    def commit_buckets(self, parts: Iterable[tuple[int, int]]) -> None:
+        """Make the staged rows of each (exam_id, user_bucket) its only rows."""
+        self._swap([f"{PARTITION}={e}/{BUCKET}={b}" for e, b in sorted({(int(e), int(b)) for e, b in parts})])
+
     def add_files(self) -> None:
         """Move every staged data file into the table, next to its rows."""
         s = self.store
         table = s.path(self.name)
-        fs, Path = s._fs, s._Path
         tag = uuid.uuid4().hex[:12]
-        parts = s._list_partitions(self.folder) if self.name in PARTITIONED_TABLES else [""]
-        for part in parts:
-            src = f"{self.folder}/{part}".rstrip("/")
-            dst = f"{table}/{part}".rstrip("/")
-            for st in fs.listStatus(Path(src)):
-                fname = st.getPath().getName()
-                if st.isFile() and fname.endswith(".parquet"):
-                    s._rename(f"{src}/{fname}", f"{dst}/{tag}-{fname}")
+        for rel in s._data_files(self.folder):
+            head, _, fname = rel.rpartition("/")
+            dst = f"{table}/{head}/{tag}-{fname}" if head else f"{table}/{tag}-{fname}"
+            s._rename(f"{self.folder}/{rel}", dst)
         s._delete(self.folder)
