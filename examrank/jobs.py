@@ -19,6 +19,7 @@ from examrank.operators import scoring as SC
 from examrank.operators import versions as V
 from examrank.operators import weighting as WT
 from examrank.plans import batch as B
+from examrank.plans import publication as PUB
 from examrank.plans import publish as PB
 from examrank.plans import refresh as RF
 from examrank.session import checkpoint_dir
@@ -314,3 +315,10 @@ def stream_refresh(spark, tables_dir, files_per_batch=None):
     ST.stream_refresh(store, tables_dir, store["exams"], checkpoint=f"{store.root}/_stream/checkpoint",
                       files_per_batch=files_per_batch, file_glob="sheet_arrivals.parquet")
     return store["refresh_results"]
+
+
+def publish_exam_atomically(spark, tables_dir):
+    """Ingest, process and publish every listed exam so that readers see each
+    exam's new tables together; returns published row counts per table."""
+    store = open_store(spark, tables_dir)
+    return PUB.publish_exam_atomically(store, store["exams"])

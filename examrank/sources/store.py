@@ -123,11 +123,16 @@ class ExamStore:
     def _stage(self, name: str, rows: DataFrame) -> str:
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         out = rows.select(*schemas.TABLES[name].fieldNames())
+        # The rebalance hint gathers each partition's rows into few writers
+        # (AQE splits a skewed partition and merges small ones), so a write
+        # makes about one file per partition instead of one per task and
+        # partition.
         if name in USER_TABLES:
             out = out.withColumn(BUCKET, self.bucket_of(F.col("user_id")))
-            out.write.mode("errorifexists").partitionBy(PARTITION, BUCKET).parquet(staged)
+            out.hint("rebalance", PARTITION, BUCKET).write.mode("errorifexists") \
+                .partitionBy(PARTITION, BUCKET).parquet(staged)
         elif name in EXAM_TABLES:
-            out.write.mode("errorifexists").partitionBy(PARTITION).parquet(staged)
+            out.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(staged)
         else:
             out.write.mode("errorifexists").parquet(staged)
         return staged
