@@ -126,15 +126,18 @@ def greater_counts(standings: DataFrame) -> DataFrame:
 
 
 def leaderboard_rows(rows: DataFrame, users: DataFrame, provinces: DataFrame,
-                     position=None) -> DataFrame:
+                     position=None, materialize: bool = False) -> DataFrame:
     """Leaderboard rules over ranking rows: current name and avatar (unknown
     users drop), total 0 when NULL, institution '-' when NULL, province 0 when
-    NULL, and the province name looked up by the stored province id."""
-    out = (rows.drop("username").join(users.select("user_id", "username", "image"), "user_id")
-           .join(provinces, "province_id", "left"))
+    NULL, and the province name looked up by the stored province id.
+
+    Positions are numbered on the ranking rows of known users before the
+    names and provinces are joined, so the numbering reads only those rows."""
+    known = rows.drop("username").join(users.select("user_id"), "user_id", "left_semi")
     if position is None:
-        out = ordered_number(out, "_position", materialize=False)
+        known = ordered_number(known, "_position", materialize=materialize)
         position = F.col("_position")
+    out = known.join(users.select("user_id", "username", "image"), "user_id").join(provinces, "province_id", "left")
     return out.select(
         "exam_id", position.alias("position"), "user_id", "username", "track",
         F.coalesce("total", F.lit(0.0)).alias("total"),
