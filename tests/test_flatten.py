@@ -117,3 +117,17 @@ def test_audit_verdicts(spark):
     exams = spark.createDataFrame([(10, "tka"), (11, None), (12, ""), (13, "skd")], schemas.EXAMS)
     got = {r.exam_id: (r.n_latest, r.n_valid, r.verdict) for r in FL.audit_sheets(sheets, exams).collect()}
     assert got == {10: (1, 1, "ok"), 11: (2, 0, "no_valid_answers"), 12: (1, 1, "ok"), 13: (0, 0, "no_data")}
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_validate_matches_python(spark, folder):
+    sheets = TableFolder(spark, data_dir(folder))["sheets"]
+    got = {r.id: (r.payload_state, r.n_elements, r.n_usable, r.is_latest)
+           for r in FL.validate_sheets(sheets).collect()}
+    pdf = sheets.toPandas()
+    latest_ids = set(latest_sheets(sheets).toPandas().id)
+    for r in pdf.itertuples():
+        state, v = brute.payload_state(r.answers_json)
+        usable = None if v is None else len([e for e in v if isinstance(e, dict)
+                                             and brute.integral(e.get("no_soal")) is not None])
+        assert got[r.id] == (state, None if v is None else len(v), usable, r.id in latest_ids), r.id

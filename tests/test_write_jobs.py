@@ -1,5 +1,6 @@
 """Jobs that write the store, checked against plain DuckDB/pandas statements."""
 
+import pandas as pd
 import pytest
 
 from examrank import jobs
@@ -187,3 +188,57 @@ def test_process_exam_rerun_equals_clean_run(spark, d):
         B.process_exam(store, store["exams"])
         out = store["standings"].join(store["exams"].select("exam_id"), "exam_id", "left_semi").toPandas()
         assert same_rows(rows(out, out.columns), rows(clean, out.columns)) is None
+
+
+def _expected_statuses(d):
+    """Statuses of refresh requests from the written rules, in plain Python."""
+    from tests import brute
+    req = duck("SELECT * FROM refresh_requests", d)
+    sheets = duck(V.LATEST_SHEETS_SQL, d)
+    all_pairs = set(map(tuple, duck("SELECT DISTINCT exam_id, user_id FROM sheets", d).values.tolist()))
+    users = set(duck("SELECT user_id FROM users", d).user_id)
+    parsed, rejected = set(), set()
+    for r in sheets.itertuples():
+        state, v = brute.payload_state(r.answers_json)
+        if state == "invalid":
+            rejected.add((r.exam_id, r.user_id))
+        if state == "array" and any(isinstance(e, dict) and brute.integral(e.get("no_soal")) is not None
+                                    for e in v):
+            parsed.add((r.exam_id, r.user_id))
+    out = {}
+    for r in req.itertuples():
+        e, u = r.exam_id, r.user_id
+        if pd.isna(e) or pd.isna(u):
+            out[r.request_id] = "invalid_request"
+        elif (e, u) not in all_pairs:
+            out[r.request_id] = "not_attempted"
+        elif (e, u) not in parsed and (e, u) in rejected:
+            out[r.request_id] = "invalid_answers"
+        elif (e, u) not in parsed:
+            out[r.request_id] = "not_attempted"
+        else:
+            out[r.request_id] = None  # scored or not, known user or not: checked below
+    return out
+
+
+def test_refresh_statuses_follow_the_rules(spark, d):
+    store = jobs.open_store(spark, d)
+    report = RF.refresh_users(store, store["refresh_requests"]).toPandas()
+    expected = _expected_statuses(d)
+    users = set(duck("SELECT user_id FROM users", d).user_id)
+    for r in report.itertuples():
+        want = expected[r.request_id]
+        if want is not None:
+            assert r.status == want, (r.request_id, r.status, want)
+        else:
+            assert r.status in ("ok", "not_attempted", "user_not_found")
+            if r.status == "user_not_found":
+                assert r.user_id not in users
+            if r.status == "ok":
+                assert r.user_id in users
+    # ranks: 1 + rows of the exam's standings, after the upserts, with a greater total
+    st = store["standings"].toPandas()
+    for r in report[report.status == "ok"].itertuples():
+        ex = st[st.exam_id == r.exam_id]
+        assert r.rank == 1 + int((ex.total > r.total).sum())
+        assert len(ex[ex.user_id == r.user_id]) == 1
