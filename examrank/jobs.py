@@ -99,31 +99,37 @@ def resolve_scheme(spark, tables_dir):
 
 
 def score_weighted(spark, tables_dir):
+    """Default scheme: weights of correctly answered items × 100, summed, over 7."""
     t = tables(spark, tables_dir)
     return SC.score_weighted(t["exams"], t["answer_rows"], t["questions"])
 
 
 def score_subject_mean(spark, tables_dir):
+    """umptkin scheme: the weighted sum divided by the subjects each candidate took."""
     t = tables(spark, tables_dir)
     return SC.score_subject_mean(t["exams"], t["answer_rows"], t["questions"])
 
 
 def score_flat(spark, tables_dir):
+    """tka scheme: five points per correct answer to a known item."""
     t = tables(spark, tables_dir)
     return SC.score_flat(t["exams"], t["answer_rows"], t["questions"])
 
 
 def score_negative_marking(spark, tables_dir):
+    """um ugm scheme: answers in the candidate's track re-marked +4 / 0 / -1 against the key."""
     t = tables(spark, tables_dir)
     return SC.score_negative_marking(t["exams"], t["answer_rows"], t["questions"], t["subjects"])
 
 
 def score_civil_service(spark, tables_dir):
+    """Civil-service scheme: five per correct answer from the sheet counters."""
     t = tables(spark, tables_dir)
     return SC.score_civil_service(t["exams"], t["sheets"])
 
 
 def score_clamped(spark, tables_dir):
+    """simak ui scheme: 4 × correct − wrong from the counters, scaled to 1000 and clamped."""
     t = tables(spark, tables_dir)
     return SC.score_clamped(t["exams"], t["sheets"])
 
@@ -141,40 +147,48 @@ def score_users_single(spark, tables_dir):
 
 
 def attach_items(spark, tables_dir):
+    """Latest answers with their answer key, weight and aptitude flag."""
     t = tables(spark, tables_dir)
     return SC.attach_items_latest(t["answer_rows"], t["questions"], t["subjects"])
 
 
 def resolve_track(spark, tables_dir):
+    """Each candidate's study track per exam: the greatest non-empty track."""
     return SC.resolve_track(tables(spark, tables_dir)["answer_rows"])
 
 
 def restrict_to_track(spark, tables_dir):
+    """Latest answers given in the candidate's own track."""
     return SC.restrict_to_track(tables(spark, tables_dir)["answer_rows"])
 
 
 # --- weighting -------------------------------------------------------------------------
 
 def items_per_subject(spark, tables_dir):
+    """Question rows per exam and subject."""
     return WT.items_per_subject(tables(spark, tables_dir)["questions"])
 
 
 def weighting_plan(spark, tables_dir):
+    """Per exam: recompute weights, or the reason to skip."""
     t = tables(spark, tables_dir)
     return WT.weighting_plan(t["questions"], t["exams"])
 
 
 def item_stats(spark, tables_dir):
+    """Per question: latest answers that were correct and attempted."""
     t = tables(spark, tables_dir)
     return WT.item_stats(t["questions"], t["answer_rows"])
 
 
 def subject_difficulty(spark, tables_dir):
+    """Per exam subject: item count and the mean and sum of difficulty."""
     t = tables(spark, tables_dir)
     return WT.subject_difficulty(WT.item_stats(t["questions"], t["answer_rows"]))
 
 
 def item_weights(spark, tables_dir):
+    """New weights of every question of the exams due for reweighting."""
     t = tables(spark, tables_dir)
     return WT.item_weights(t["questions"], t["answer_rows"], t["exams"])
 
@@ -182,18 +196,21 @@ def item_weights(spark, tables_dir):
 # --- profiles and ranks ----------------------------------------------------------------
 
 def attach_profile(spark, tables_dir):
+    """Whole-exam scores with name, institution and province."""
     t = tables(spark, tables_dir)
     scores = SC.score_exams(t["exams"], t["sheets"], t["answer_rows"], t["questions"], t["subjects"])
     return RK.attach_profile(scores, t["users"], t["profiles"])
 
 
 def attach_profile_single(spark, tables_dir):
+    """Single-candidate scores with profile, blanks and zeros read as missing."""
     t = tables(spark, tables_dir)
     scores = RF.score_users_single(t["refresh_requests"], t["sheets"], t["questions"], t["subjects"])
     return RK.attach_profile_single(scores, t["users"], t["profiles"])
 
 
 def rank_exam(spark, tables_dir):
+    """Each exam's candidates numbered 1..n by total, ties by user id."""
     t = tables(spark, tables_dir)
     scores = SC.score_exams(t["exams"], t["sheets"], t["answer_rows"], t["questions"], t["subjects"])
     return RK.rank_exam(RK.attach_profile(scores, t["users"], t["profiles"])).select(
@@ -201,6 +218,7 @@ def rank_exam(spark, tables_dir):
 
 
 def rank_users(spark, tables_dir):
+    """Competition rank of requested candidates against stored standings."""
     t = tables(spark, tables_dir)
     return RK.rank_users(t["refresh_requests"], t["standings"])
 
@@ -263,12 +281,14 @@ def publish_review_sheets(spark, tables_dir):
 
 
 def append_review_answers(spark, tables_dir, exam_ids):
+    """Copy every stored answer version of the exams into the review table."""
     store = open_store(spark, tables_dir)
     PB.append_review_answers(store, exam_ids)
     return store["review_answers"]
 
 
 def delete_review_answers(spark, tables_dir, exam_ids):
+    """Remove the exams' review answers; review sheets stay."""
     store = open_store(spark, tables_dir)
     PB.delete_review_answers(store, exam_ids)
     return store["review_answers"]
