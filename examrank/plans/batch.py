@@ -41,7 +41,7 @@ def ingest_exam(store: ExamStore, exams: DataFrame) -> DataFrame:
     inserted: dict[int, int] = {}
     if ok:
         flat = flattened_exam_answers(store["sheets"], ok).checkpoint()
-        rows = number_flat_rows(flat, store.max_id("answer_rows") + 1)
+        rows = number_flat_rows(flat, store, "answer_rows")
         store.replace_exams("answer_rows", rows, ok)
         inserted = {int(r[0]): int(r[1]) for r in flat.groupBy("exam_id").count().collect()}
     report = [(int(r.exam_id), r.verdict, int(r.n_latest), int(r.n_valid),
@@ -107,7 +107,7 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     new_questions = weights_after_process(questions, answers, exams, latest=True)
     rankings = exam_rankings(exams, sheets, answers, new_questions, store["subjects"],
                              store["users"], store["profiles"], year, reweight=False, latest=True)
-    review_answers = review_answer_rows(answers, ids, store.max_id("review_answers") + 1, latest=True)
+    review_answers = review_answer_rows(answers, ids, store, latest=True)
     review_sheets = review_sheet_rows(sheets, ids, latest=True)
 
     staged = [

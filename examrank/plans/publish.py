@@ -27,25 +27,34 @@ def exam_id_list(exams: DataFrame) -> list[int]:
     return sorted({int(r[0]) for r in exams.select("exam_id").distinct().collect() if r[0] is not None})
 
 
-def number_flat_rows(flat: DataFrame, first_id: int) -> DataFrame:
-    """Give flattened answers fresh ids ``first_id + (sheet - min sheet) *
-    stride + position``: unique, and increasing with sheet id then position.
+ID_LIMIT = 2 ** 63 - 1
 
-    ``flat`` should be persisted or checkpointed, since it is read twice."""
-    lo, hi = flat.agg(F.min("sheet_id"), F.max("position")).first()
+
+def number_flat_rows(flat: DataFrame, store: ExamStore, table: str) -> DataFrame:
+    """Give flattened answers fresh ids of ``table``: ``first + (sheet - min
+    sheet) * stride + position``, unique and increasing with sheet id then
+    position.  The id range is reserved in the store before it is used.
+
+    ``flat`` should be checkpointed, since it is read twice."""
+    lo, hi_sheet, hi = flat.agg(F.min("sheet_id"), F.max("sheet_id"), F.max("position")).first()
     if lo is None:
         return flat.select(F.lit(None).cast("bigint").alias("id"), *ANSWER_COLUMNS[1:])
     stride = int(hi) + 1
+    span = (int(hi_sheet) - int(lo)) * stride + stride
+    first_id = store.reserve_ids(table, span)
+    if first_id + span > ID_LIMIT:
+        raise OverflowError(f"{table}: {span} new ids do not fit after {first_id}")
     new_id = (F.lit(first_id) + (F.col("sheet_id") - F.lit(int(lo))) * F.lit(stride)
               + F.col("position")).cast("bigint")
     return flat.select(new_id.alias("id"), *ANSWER_COLUMNS[1:])
 
 
-def renumber(rows: DataFrame, first_id: int) -> DataFrame:
-    """Copies of answer rows with fresh ids ``first_id + (id - min id)``."""
-    lo = rows.agg(F.min("id")).first()[0]
+def renumber(rows: DataFrame, store: ExamStore, table: str) -> DataFrame:
+    """Copies of answer rows with fresh ids of ``table``: ``first + (id - min id)``."""
+    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
     if lo is None:
         return rows.select(*ANSWER_COLUMNS)
+    first_id = store.reserve_ids(table, int(hi) - int(lo) + 1)
     return rows.withColumn("id", (F.lit(first_id) + F.col("id") - F.lit(int(lo))).cast("bigint")) \
         .select(*ANSWER_COLUMNS)
 
@@ -63,13 +72,13 @@ def replace_exam(store: ExamStore, exam_ids: Iterable[int]) -> None:
     valid sheets (no audit: an exam without usable answers ends with none)."""
     exam_ids = sorted({int(e) for e in exam_ids})
     flat = flattened_exam_answers(store["sheets"], exam_ids).checkpoint()
-    rows = number_flat_rows(flat, store.max_id("answer_rows") + 1)
+    rows = number_flat_rows(flat, store, "answer_rows")
     store.replace_exams("answer_rows", rows, exam_ids)
 
 
 def single_answer_rows(sheets: DataFrame, keys: DataFrame) -> DataFrame:
     """Single-candidate parsed answers of each key's latest sheets."""
-    return explode_answers_single(latest_sheets(sheets.join(keys, list(PAIR), "left_semi")))
+    return explode_answers_single(latest_sheets(sheets.join(keys.select(*PAIR), list(PAIR), "left_semi")))
 
 
 class Upsert:
@@ -101,26 +110,24 @@ def upsert_pairs(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFra
 def replace_users(store: ExamStore, keys: DataFrame) -> None:
     """Upsert answer rows for (exam, user) keys from their parsed sheets."""
     keys = keys.select(*PAIR).where(F.col("exam_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
-    flat = single_answer_rows(store["sheets"], keys).checkpoint()
-    rows = number_flat_rows(flat, store.max_id("answer_rows") + 1)
+    flat = single_answer_rows(store.read_for_users("sheets", keys), keys).checkpoint()
+    rows = number_flat_rows(flat, store, "answer_rows")
     upsert_pairs(store, "answer_rows", keys, rows)
 
 
 # --- review copies -------------------------------------------------------------
 
-def review_answer_rows(answers: DataFrame, exam_ids: list[int], first_id: int,
+def review_answer_rows(answers: DataFrame, exam_ids: list[int], store: ExamStore,
                        latest: bool = False) -> DataFrame:
     """Latest answer per item of each exam, with fresh review ids
     (``latest=True`` when ``answers`` are already the latest versions)."""
     sel = answers.where(F.col("exam_id").isin(exam_ids) if exam_ids else F.lit(False))
-    lo = answers.agg(F.min("id")).first()[0] or 0
-    return (sel if latest else latest_answers(sel)).withColumn(
-        "id", (F.lit(first_id) + F.col("id") - F.lit(int(lo))).cast("bigint")).select(*ANSWER_COLUMNS)
+    return renumber(sel if latest else latest_answers(sel), store, "review_answers")
 
 
 def publish_review_answers(store: ExamStore, exam_ids: Iterable[int]) -> None:
     exam_ids = sorted({int(e) for e in exam_ids})
-    rows = review_answer_rows(store["answer_rows"], exam_ids, store.max_id("review_answers") + 1)
+    rows = review_answer_rows(store["answer_rows"], exam_ids, store)
     store.replace_exams("review_answers", rows, exam_ids)
 
 
@@ -140,7 +147,7 @@ def append_review_answers(store: ExamStore, exam_ids: Iterable[int]) -> None:
     deleting nothing; a second call adds the copies again."""
     exam_ids = sorted({int(e) for e in exam_ids})
     sel = store["answer_rows"].where(F.col("exam_id").isin(exam_ids) if exam_ids else F.lit(False))
-    store.append("review_answers", renumber(sel, store.max_id("review_answers") + 1))
+    store.append("review_answers", renumber(sel, store, "review_answers"))
 
 
 def delete_review_answers(store: ExamStore, exam_ids: Iterable[int]) -> None:

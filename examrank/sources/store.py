@@ -94,12 +94,23 @@ class ExamStore:
 
     def read_buckets(self, name: str, parts: DataFrame) -> DataFrame:
         """Rows of ``name`` in the (exam_id, user_bucket) partitions listed in
-        ``parts``; the semi join on partition columns prunes the scan."""
-        self._materialize(name)
+        ``parts``; on the store's own copy the semi join on partition columns
+        prunes the scan to those partitions."""
+        parts = parts.select(PARTITION, BUCKET).distinct()
+        if not self.has(name):
+            rows = self.read(name)
+            return rows.join(parts, (rows[PARTITION] == parts[PARTITION])
+                             & (self.bucket_of(rows["user_id"]) == parts[BUCKET]), "left_semi")
         schema = T.StructType(schemas.TABLES[name].fields + [T.StructField(BUCKET, T.IntegerType())])
         raw = self.spark.read.schema(schema).parquet(self.path(name))
-        return raw.join(parts.select(PARTITION, BUCKET).distinct(), [PARTITION, BUCKET], "left_semi") \
-            .select(*schemas.TABLES[name].fieldNames())
+        return raw.join(parts, [PARTITION, BUCKET], "left_semi").select(*schemas.TABLES[name].fieldNames())
+
+    def read_for_users(self, name: str, keys: DataFrame) -> DataFrame:
+        """Rows of ``name`` in the user buckets of the (exam_id, user_id)
+        ``keys``: every row of those candidates, read without scanning the
+        rest of the table."""
+        parts = keys.select(PARTITION, self.bucket_of(F.col("user_id")).alias(BUCKET))
+        return self.read_buckets(name, parts)
 
     def bucket_of(self, user_id: Column) -> Column:
         return user_bucket(user_id, self.user_buckets)
@@ -158,10 +169,30 @@ class ExamStore:
         self.stage(name, rows).add_files()
 
     def max_id(self, name: str, col: str = "id") -> int:
-        """Highest id in a table, 0 when empty."""
+        """Highest id in a table, 0 when empty (a scan of the id column)."""
         v = self.read(name).agg(F.max(col)).first()[0]
         return int(v or 0)
 
+    def reserve_ids(self, name: str, span: int) -> int:
+        """Reserve ``span`` fresh ids for table ``name``; returns the first.
+
+        The highest reserved id is kept as the name of a small marker file,
+        created before the ids are used, so a job that dies after reserving
+        only leaves a gap and a later job never reuses an id.  Only the first
+        reservation of a table scans its id column."""
+        folder = f"{self.root}/_ids/{name}"
+        marks = [int(n.split("-", 1)[1]) for n in self._list_files(folder) if n.startswith("upto-")]
+        last = max(marks) if marks else self.max_id(name)
+        upto = last + max(int(span), 0)
+        out = self._fs.create(self._Path(f"{folder}/upto-{upto:020d}"), False)
+        out.close()
+        return last + 1
+
+    def _list_files(self, p: str) -> list[str]:
+        if not self._exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(p)) if s.isFile()]
+
 
 class Staged:
     """New partitions of one table, written but not yet visible."""

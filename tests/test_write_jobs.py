@@ -52,10 +52,13 @@ def test_replace_ids_follow_positions(spark, d):
     store = jobs.open_store(spark, d)
     sheets = store["sheets"]
     flat = FL.flatten_sheets(V.latest_sheets(sheets)).checkpoint()
-    numbered = PB.number_flat_rows(flat, 1000)
+    top = store.max_id("answer_rows")
+    numbered = PB.number_flat_rows(flat, store, "answer_rows")
     pdf = flat.toPandas().assign(id=numbered.toPandas()["id"].values)
-    assert pdf.id.is_unique and pdf.id.min() >= 1000
+    assert pdf.id.is_unique and pdf.id.min() > top
     assert (pdf.sort_values(["sheet_id", "position"]).id.diff().dropna() > 0).all()
+    again = PB.number_flat_rows(flat, store, "answer_rows").toPandas()
+    assert again.id.min() > pdf.id.max()
 
 
 def test_ingest_exam(spark, d):
