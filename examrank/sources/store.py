@@ -9,8 +9,12 @@ keeping stale files (a dynamic partition overwrite would leave them).
 Replacing an exam swaps its whole ``exam_id=`` folder; upserting a few
 candidates swaps only the ``user_bucket=`` folders they hash to, so a refresh
 of a handful of candidates in a very large exam rewrites a small slice of it.
-Tables not yet written are read from an optional source folder of
-``<name>.parquet`` files, which is never modified.
+The store can sit on top of a read-only source folder of ``<name>.parquet``
+files.  A partitioned table then holds only the partitions jobs have
+rewritten (copy on write); every other partition is read from the source,
+so opening a store costs nothing and a job writes only what it changes.
+Partition folders that exist in the store, even empty ones, hide the
+source's rows of that partition.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from examrank.sources.tables import read_table, table_file
 
 PARTITION = "exam_id"
 BUCKET = "user_bucket"
+COMPLETE = "_COMPLETE"
 USER_TABLES = ("sheets", "answer_rows", "review_answers", "review_sheets", "standings", "refresh_results")
 EXAM_TABLES = ("questions",)
 DEFAULT_USER_BUCKETS = 16
@@ -69,41 +74,74 @@ class ExamStore:
         return [s.getPath().getName() for s in self._fs.listStatus(self._Path(p))
                 if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
-    def _data_files(self, p: str) -> list[str]:
-        """Paths, relative to ``p``, of every Parquet file below it."""
-        out, it = [], self._fs.listFiles(self._Path(p), True)
-        base = self._Path(p).toUri().getPath().rstrip("/") + "/"
-        while it.hasNext():
-            f = it.next().getPath()
-            if f.getName().endswith(".parquet"):
-                out.append(f.toUri().getPath()[len(base):])
-        return out
-
     # -- reading ------------------------------------------------------------
     def has(self, name: str) -> bool:
         return self._exists(self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        if self.has(name):
-            return read_table(self.spark, self.path(name), name)
+    def _source(self, name: str) -> DataFrame | None:
         if self.source is not None and self._exists(table_file(self.source, name)):
             return read_table(self.spark, table_file(self.source, name), name)
-        return self.spark.createDataFrame([], schemas.TABLES[name])
+        return None
+
+    def _partitioned(self, name: str) -> bool:
+        return name in USER_TABLES or name in EXAM_TABLES
+
+    def _complete(self, name: str) -> bool:
+        return self._exists(f"{self.path(name)}/{COMPLETE}")
+
+    def _overridden(self, name: str) -> DataFrame:
+        """(exam_id[, user_bucket]) of every partition folder in the store."""
+        table = self.path(name)
+        if name in USER_TABLES:
+            found = self._fs.globStatus(self._Path(f"{table}/{PARTITION}=*/{BUCKET}=*"))
+            rows = []
+            for st in (found or []):
+                p = st.getPath()
+                rows.append((int(p.getParent().getName().split("=", 1)[1]), int(p.getName().split("=", 1)[1])))
+            return self.spark.createDataFrame(rows, f"{PARTITION} bigint, {BUCKET} int")
+        rows = [(int(n.split("=", 1)[1]),) for n in self._list_dirs(table, f"{PARTITION}=")]
+        return self.spark.createDataFrame(rows, f"{PARTITION} bigint")
+
+    def _source_rest(self, name: str) -> DataFrame | None:
+        """Source rows of the partitions the store has not rewritten."""
+        src = self._source(name)
+        if src is None or self._complete(name):
+            return None
+        over = self._overridden(name)
+        if name in USER_TABLES:
+            cond = (src[PARTITION] == over[PARTITION]) & (self.bucket_of(src["user_id"]) == over[BUCKET])
+            return src.join(over, cond, "left_anti")
+        return src.join(over, PARTITION, "left_anti")
+
+    def read(self, name: str) -> DataFrame:
+        if not self.has(name):
+            src = self._source(name)
+            return src if src is not None else self.spark.createDataFrame([], schemas.TABLES[name])
+        own = read_table(self.spark, self.path(name), name)
+        if not self._partitioned(name):
+            return own
+        rest = self._source_rest(name)
+        return own if rest is None else own.unionByName(rest)
 
     __getitem__ = read
 
     def read_buckets(self, name: str, parts: DataFrame) -> DataFrame:
         """Rows of ``name`` in the (exam_id, user_bucket) partitions listed in
-        ``parts``; on the store's own copy the semi join on partition columns
-        prunes the scan to those partitions."""
+        ``parts``; on the store's own files the semi join on partition
+        columns prunes the scan to those partitions."""
         parts = parts.select(PARTITION, BUCKET).distinct()
-        if not self.has(name):
-            rows = self.read(name)
+
+        def from_source(rows):
             return rows.join(parts, (rows[PARTITION] == parts[PARTITION])
                              & (self.bucket_of(rows["user_id"]) == parts[BUCKET]), "left_semi")
+
+        if not self.has(name):
+            return from_source(self.read(name))
         schema = T.StructType(schemas.TABLES[name].fields + [T.StructField(BUCKET, T.IntegerType())])
         raw = self.spark.read.schema(schema).parquet(self.path(name))
-        return raw.join(parts, [PARTITION, BUCKET], "left_semi").select(*schemas.TABLES[name].fieldNames())
+        own = raw.join(parts, [PARTITION, BUCKET], "left_semi").select(*schemas.TABLES[name].fieldNames())
+        rest = self._source_rest(name)
+        return own if rest is None else own.unionByName(from_source(rest))
 
     def read_for_users(self, name: str, keys: DataFrame) -> DataFrame:
         """Rows of ``name`` in the user buckets of the (exam_id, user_id)
@@ -117,8 +155,13 @@ class ExamStore:
 
     # -- writing ------------------------------------------------------------
     def _materialize(self, name: str) -> None:
-        """Give the store its own copy of a table before the first swap."""
-        if not self.has(name):
+        """Prepare a table for its first write: a partitioned table starts as
+        an empty folder over the source; any other table is copied whole."""
+        if self.has(name):
+            return
+        if self._partitioned(name):
+            self._fs.mkdirs(self._Path(self.path(name)))
+        else:
             self._write_whole(name, self.read(name))
 
     def _write_whole(self, name: str, rows: DataFrame) -> None:
@@ -160,13 +203,20 @@ class ExamStore:
         self.stage(name, rows).commit(exam_ids)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table; the source no longer shows through."""
         self._write_whole(name, rows)
+        if self._partitioned(name):
+            self._fs.create(self._Path(f"{self.path(name)}/{COMPLETE}"), True).close()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without touching the existing ones: they are staged, then
-        each new file is moved next to its partition's rows."""
-        self.stage(name, rows).add_files()
+        """Add rows to a table keyed by candidate: the user-bucket partitions
+        the rows fall in are rewritten with their old rows and the new ones,
+        so a failure leaves them as they were."""
+        rows = rows.checkpoint()
+        parts = rows.select(PARTITION, self.bucket_of(F.col("user_id")).alias(BUCKET)).distinct()
+        keys = [(int(r[0]), int(r[1])) for r in parts.collect()]
+        old = self.read_buckets(name, parts)
+        self.stage(name, old.unionByName(rows.select(*old.columns))).commit_buckets(keys)
 
     def max_id(self, name: str, col: str = "id") -> int:
         """Highest id in a table, 0 when empty (a scan of the id column)."""
@@ -200,7 +250,9 @@ class Staged:
     def __init__(self, store: ExamStore, name: str, folder: str):
         self.store, self.name, self.folder = store, name, folder
 
-    def _swap(self, parts: list[str]) -> None:
+    def _swap(self, parts: list[str], fill=()) -> None:
+        """Swap partition folders in; a partition without new rows becomes an
+        empty folder, and so do the sub-folders in ``fill`` of each."""
         s = self.store
         table = s.path(self.name)
         trash = f"{s.root}/_trash/{self.name}-{uuid.uuid4().hex}"
@@ -209,25 +261,19 @@ class Staged:
                 s._rename(f"{table}/{part}", f"{trash}/{part}")
             if s._exists(f"{self.folder}/{part}"):
                 s._rename(f"{self.folder}/{part}", f"{table}/{part}")
+            else:
+                s._fs.mkdirs(s._Path(f"{table}/{part}"))
+            for sub in fill:
+                s._fs.mkdirs(s._Path(f"{table}/{part}/{sub}"))
         if s._exists(trash):
             s._delete(trash)
         s._delete(self.folder)
 
     def commit(self, exam_ids: Iterable[int]) -> None:
         """Make the staged rows of ``exam_ids`` the exams' only rows."""
-        self._swap([f"{PARTITION}={e}" for e in sorted({int(e) for e in exam_ids})])
+        fill = [f"{BUCKET}={b}" for b in range(self.store.user_buckets)] if self.name in USER_TABLES else []
+        self._swap([f"{PARTITION}={e}" for e in sorted({int(e) for e in exam_ids})], fill)
 
     def commit_buckets(self, parts: Iterable[tuple[int, int]]) -> None:
         """Make the staged rows of each (exam_id, user_bucket) its only rows."""
         self._swap([f"{PARTITION}={e}/{BUCKET}={b}" for e, b in sorted({(int(e), int(b)) for e, b in parts})])
-
-    def add_files(self) -> None:
-        """Move every staged data file into the table, next to its rows."""
-        s = self.store
-        table = s.path(self.name)
-        tag = uuid.uuid4().hex[:12]
-        for rel in s._data_files(self.folder):
-            head, _, fname = rel.rpartition("/")
-            dst = f"{table}/{head}/{tag}-{fname}" if head else f"{table}/{tag}-{fname}"
-            s._rename(f"{self.folder}/{rel}", dst)
-        s._delete(self.folder)
