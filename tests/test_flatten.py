@@ -110,6 +110,7 @@ def test_single_explode_takes_element_subject(spark, folder):
 
 
 def test_audit_verdicts(spark):
+    # Sheets and exams made up for the test, one per verdict.
     sheets = spark.createDataFrame([
         (1, 1, 10, 1, "[]", "", 0, 0, 0), (2, 1, 11, 1, "[{", "", 0, 0, 0),
         (3, 1, 11, 2, None, "", 0, 0, 0), (4, 2, 12, 1, "{}", "", 0, 0, 0),
