@@ -173,3 +173,18 @@ def merge_sheet_arrivals(store: ExamStore, arrivals: DataFrame) -> None:
     """Upsert arriving sheets by id: replays and repeats add nothing, late
     older versions are kept.  Merging again changes nothing."""
     store.append("sheets", new_arrivals(store["sheets"], arrivals))
+
+
+# DuckDB statements of the same results, over tables registered by name.
+MERGE_SHEET_ARRIVALS_SQL = """
+SELECT * FROM sheets
+UNION ALL
+SELECT * FROM (SELECT DISTINCT ON (id) * FROM sheet_arrivals ORDER BY id)
+WHERE id NOT IN (SELECT id FROM sheets)
+"""
+
+PUBLISH_REVIEW_SHEETS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, exam_id, subject_id ORDER BY id DESC) AS rn
+  FROM sheets WHERE exam_id IN (SELECT exam_id FROM exams)) WHERE rn = 1
+"""

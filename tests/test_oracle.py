@@ -4,7 +4,7 @@ import pytest
 
 from examrank import jobs
 from examrank.operators import ranking, scoring, versions, weighting
-from examrank.plans import batch
+from examrank.plans import batch, publish
 from tests.compare import duck, rows, same_rows
 from tests.conftest import data_dir
 
@@ -34,6 +34,8 @@ CASES = {
     "rank_exam": (jobs.rank_exam, batch.RANK_EXAM_SQL),
     "exam_rankings": (jobs.exam_rankings, batch.EXAM_RANKINGS_SQL),
     "civil_service_leaders": (jobs.civil_service_leaders, batch.CIVIL_SERVICE_LEADERS_SQL),
+    "merge_sheet_arrivals": (jobs.merge_sheet_arrivals, publish.MERGE_SHEET_ARRIVALS_SQL),
+    "publish_review_sheets": (jobs.publish_review_sheets, publish.PUBLISH_REVIEW_SHEETS_SQL),
 }
 
 
