@@ -63,3 +63,14 @@ def test_results_ignore_row_order_and_partitioning(spark, partitions):
     a = latest_sheets(shuffled(t["sheets"])).toPandas()
     b = latest_sheets(t["sheets"]).toPandas()
     assert same_rows(rows(a, a.columns), rows(b, b.columns)) is None
+
+
+def test_scan_exam_lists(spark):
+    sheets = TableFolder(spark, data_dir("odd"))["sheets"]
+    assert scan_exam(sheets, []).count() == 0
+    assert scan_exam(sheets, [None]).count() == 0
+    some_user = sheets.where("exam_id = 500").select("user_id").first()[0]
+    got = scan_exam(sheets, [500], [some_user, None]).toPandas()
+    assert len(got) > 0 and set(got.exam_id) == {500} and set(got.user_id) == {some_user}
+    assert scan_exam(sheets, [500], []).count() == 0
+    assert scan_exam(sheets, [500]).count() == sheets.where("exam_id = 500").count()
