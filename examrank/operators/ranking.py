@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from examrank.session import checkpoint_dir
+
 PAIR = ("exam_id", "user_id")
 RANKING_YEAR = 2026
 STANDINGS_COLUMNS = ("user_id", "username", "track", "total", "institution",
@@ -68,6 +70,7 @@ def ordered_number(rows: DataFrame, out: str = "rank", part: str = "exam_id", va
     plain table scan) they are first checkpointed: one narrow row per
     candidate, written once instead of recomputed."""
     if materialize:
+        checkpoint_dir(rows.sparkSession)
         rows = rows.checkpoint()
     probs = [i / buckets for i in range(1, buckets)]
     v, t = F.col(value), F.col(tie)
