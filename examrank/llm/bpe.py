@@ -1,28 +1,25 @@
 """Byte-level BPE encoding and decoding by a table of merge ranks.
 
-Blocks of documents are cut into words by the split pattern.  Each distinct
-word of a block is encoded once: Spark's higher-order functions fold the ranked
-merges over its bytes, looking pieces up in a literal rank map.  The words' ids
-then replace the words.  No data is shuffled.
+A text is cut into words by the split pattern.  Each distinct word is encoded
+once, by folding the ranked merges over its bytes; a text's ids are those of
+its words.  Decoding concatenates the pieces that the ids stand for.  Nothing
+is shuffled or collected.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK = 6_000_000  # code points of text whose words are encoded together; a longer text is a block of its own
+KNOWN = 400_000  # distinct words that a worker remembers, about 60 MB; it starts anew beyond that
 _NONE = 2**31 - 1
 
 
@@ -32,94 +29,64 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in f if line.strip())}
 
 
-def _rank_map(ranks: dict[bytes, int]):
-    """A function from a piece (bytes as ISO-8859-1 text) to its rank, or NULL.
-
-    Spark searches a map entry by entry, so the literal is an array of small
-    maps, and the piece's CRC-32 says which one to look in."""
-    n = max(1, 2 * len(ranks))
-    maps: list[dict[str, int]] = [{} for _ in range(n)]
-    for piece, rank in ranks.items():
-        maps[zlib.crc32(piece.decode("latin-1").encode()) % n][piece.decode("latin-1")] = rank
-    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-    return lambda piece: F.try_element_at(F.get(table, F.pmod(F.crc32(piece), F.lit(n)).cast("int")), piece)
-
-
-def merge_word(word: Column, rank) -> Column:
-    """Ids of one word (binary): the adjacent pair with the lowest rank is merged until none has one."""
-    pair = lambda a, b: F.coalesce(rank(F.concat(a, b)), F.lit(_NONE))
-    letters = F.split(F.decode(word, "ISO-8859-1"), "")
-    one = F.transform(F.sequence(F.lit(1), F.size(letters) - 1), lambda i: pair(F.get(letters, i - 1), F.get(letters, i)))
-    start = F.struct(letters.alias("parts"), F.when(F.size(letters) > 1, one).otherwise(F.expr("cast(array() as array<int>)")).alias("ranks"))
-
-    def merge(s, _):
-        parts, ranks = s["parts"], s["ranks"]
-        at = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        whole = F.concat(F.get(parts, at - 1), F.get(parts, at))
-        left = F.when(at > 1, F.array(pair(F.get(parts, at - 2), whole))).otherwise(F.slice(ranks, 1, 0))
-        right = F.when(at < F.size(ranks), F.array(pair(whole, F.get(parts, at + 1)))).otherwise(F.slice(ranks, 1, 0))
-        merged = F.struct(
-            F.concat(F.slice(parts, F.lit(1), at - 1), F.array(whole), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-            F.concat(F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right, F.slice(ranks, at + 2, F.size(ranks))).alias("ranks"))
-        return F.when(F.coalesce(F.array_min(ranks), F.lit(_NONE)) < _NONE, merged).otherwise(s)
-    folded = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(letters) - 1, F.lit(1))), start, merge,
-                         lambda s: F.transform(s["parts"], rank))
-    known = rank(F.decode(word, "ISO-8859-1"))
-    return F.when(known.isNotNull(), F.array(known)).otherwise(folded)
-
-
-def _blocks(text: str, others: list[str], pattern: str):
-    cut = regex.compile(pattern)
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.StructArray.from_arrays([batch[c] for c in others], fields=[batch.schema.field(c) for c in others]) \
-                if others else pa.array([{}] * batch.num_rows, pa.struct([]))
-            numbers: defaultdict[str, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            codes, size, first = [], 0, 0
-            for i in range(batch.num_rows):
-                words = cut.findall(batch[text][i].as_py() or "")
-                codes.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                size += sum(map(len, words))
-                if size >= BLOCK or i == batch.num_rows - 1:
-                    ends = np.cumsum([0, *map(len, codes)]).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(codes)))
-                    docs = pa.StructArray.from_arrays([rows.slice(first, len(codes)), lists], ["row", "codes"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-                         pa.array([[w.encode("utf-8", "surrogatepass") for w in numbers]], pa.list_(pa.binary()))], ["docs", "words"])
-                    numbers.clear()
-                    codes, size, first = [], 0, i + 1
-    return blocks
-
-
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
-    """``docs`` with the ids of each whole text instead of the text.
-
-    NULL counts as empty, and an empty text has no ids.  Other columns stay;
-    one named ``to`` is replaced.  There are no special tokens."""
-    others = [c for c in docs.columns if c not in (text, to)]
-    row = StructType([docs.schema[c] for c in others])
-    schema = StructType([
-        StructField("docs", ArrayType(StructType([StructField("row", row), StructField("codes", ArrayType(IntegerType()))]))),
-        StructField("words", ArrayType(BinaryType()))])
-    blocks = docs.select(text, *others).mapInArrow(_blocks(text, others, pattern), schema)
-    rank = _rank_map(ranks)
-    ids = F.transform("words", lambda w: merge_word(w, rank))
-    # The ids are bound to a variable, so that they are computed once a block.
-    done = F.flatten(F.transform(F.array(ids), lambda known: F.transform("docs", lambda d: F.struct(
-        d["row"].alias("row"), F.flatten(F.transform(d["codes"], lambda c: F.get(known, c))).alias(to)))))
-    out = blocks.select(F.inline(done))
-    return out.select(*[F.col("row")[c].alias(c) for c in others], to)
-
-
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A function from a column of ids to the bytes they stand for: their pieces, concatenated."""
-    shared = spark.sparkContext.broadcast({i: piece for piece, i in ranks.items()})
-
-    @F.arrow_udf(BinaryType())
-    def decode(ids: pa.Array) -> pa.Array:
-        pieces = shared.value
-        return pa.array([b"".join(map(pieces.__getitem__, x.values.to_pylist())) if x.is_valid else None for x in ids], pa.binary())
-    return decode
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: the adjacent pair with the lowest rank is merged until no pair has one."""
+    if word in ranks:
+        return [ranks[word]]
+    parts = [word[i:i + 1] for i in range(len(word))]
+    order = [ranks.get(word[i:i + 2], _NONE) for i in range(len(word) - 1)]
+    while order and (least := min(order)) < _NONE:
+        at = order.index(least)
+        parts[at:at + 2] = [whole := parts[at] + parts[at + 1]]
+        del order[at]
+        if at:
+            order[at - 1] = ranks.get(parts[at - 1] + whole, _NONE)
+        if at < len(order):
+            order[at] = ranks.get(whole + parts[at + 1], _NONE)
+    return [ranks[part] for part in parts]
+
+
+class Encoder(dict):
+    """Ranks and split pattern; maps the words met so far to their ids as 32-bit integers."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+        super().__init__()
+        self.ranks, self.pattern = ranks, pattern
+
+    def __reduce__(self):
+        return Encoder, (self.ranks, self.pattern)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN:
+            self.clear()
+        self[word] = ids = np.array(merge_word(word.encode(), self.ranks), "<i4").tobytes()
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, regex.findall(self.pattern, text or "")))
+
+
+def encode(docs: DataFrame, encoder: Encoder, text: str = "text", to: str = "token_ids") -> DataFrame:
+    """``docs`` with the ids of each whole text in ``to``; a column of that name is replaced.
+
+    NULL counts as empty, and an empty text has no ids.  There are no special
+    tokens: their strings are ordinary text."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def ids(texts: pa.Array) -> pa.Array:
+        known = shared.value
+        found = [known.encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+    return docs.withColumn(to, ids(F.col(text)))
+
+
+class Decoder:
+    """The bytes behind ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.pieces = {i: piece for piece, i in ranks.items()}
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, ids))

@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from examrank.llm import bpe, language_id, mixing, pivot_search, quality, simhash, url_trust
+from examrank.llm import bpe, language_id, mixing, ngram_lm, pivot_search, quality, simhash, url_trust
 
 # Allowed and blocked parts of the web: verdict, host, start of the path.
 URL_RULES = [
@@ -72,17 +71,25 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-@F.arrow_udf(StringType())
-def ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
-    data, ends = np.asarray(ids.values).astype("<u4"), np.asarray(ids.offsets)
-    return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])], pa.string())
-
-
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the text decoded from them."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    docs = bpe.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    docs = docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_digest("token_ids").alias("ids_sha256"),
-                       bpe.decoder(spark, ranks)("token_ids").alias("decoded"))
-    return docs.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = bpe.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), bpe.Encoder(ranks))
+    decoder = spark.sparkContext.broadcast(bpe.Decoder(ranks))
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: pa.Array) -> pa.Array:
+        values, ends = np.asarray(ids.values).astype("<u4"), np.asarray(ids.offsets)
+        lists = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        return pa.StructArray.from_arrays([
+            pa.array([len(x) for x in lists], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in lists], pa.string()),
+            pa.array([hashlib.sha256(decoder.value.decode(x.tolist())).hexdigest() for x in lists], pa.string()),
+        ], ["n_tokens", "ids_sha256", "decoded_sha256"])
+    return docs.select("doc_id", digests("token_ids").alias("digests")).select("doc_id", "digests.*")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scores = ngram_lm.score_texts(docs.withColumn("held_out", split(7, 2)), docs.where(~split(7, 2)))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
