@@ -20,6 +20,7 @@ from examrank.llm.words import text_bytes
 
 LETTERS = 64       # symbols of an automaton: the most frequent letters, one for all others, one for the gaps between words
 PIECE = 1024       # symbols parsed in one go; a phrase ends where a piece does
+TEXTS = 1 << 22    # bytes of text parsed side by side
 UNKNOWN = "und"
 
 _LETTER = np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(1 << 16)])
@@ -157,7 +158,7 @@ def add_language(docs: DataFrame, model: CrossParser, text: str = "text") -> Dat
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for first, _, starts in text_bytes(texts):
+        for first, _, starts in text_bytes(texts, TEXTS):
             some = shared.value.predict(texts[first:first + len(starts) - 1].to_pylist())
             langs.append(some[0])
             scores.append(some[1])

@@ -30,6 +30,7 @@ END = np.uint64(0x5E7D0F7E47)  # the token that ends a text, and stands before i
 
 LEVELS = np.unique(np.round(1.5 ** np.arange(1, 100))[:75]).astype(np.int64)  # smallest count of each level: 2, 3, 5, 8, ...
 LEVELS = np.append(1, LEVELS)
+_BIT = (128 >> np.arange(8)).astype(np.uint8)
 _MEAN = np.append(0.0, np.sqrt(LEVELS * (np.append(LEVELS[1:], 2 * LEVELS[-1]) - 1.0)))
 
 
@@ -80,11 +81,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _positions(keys: np.ndarray, level: np.ndarray | int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    h = mix(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    a, b = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32) | np.uint64(1)
-    for i in range(PROBES):
-        yield ((a + np.uint64(i) * b) % np.asarray(bits, np.uint64)).astype(np.int64)
+def _hash(keys: np.ndarray, level: int) -> np.ndarray:
+    return mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+
+
+def _position(hashes: np.ndarray, probe: int, bits: np.ndarray | int) -> np.ndarray:
+    """Where one of an entry's probes falls among ``bits`` bits (less than 2^32)."""
+    at = (hashes + np.uint64(probe) * (hashes >> np.uint64(32) | np.uint64(1))) & np.uint64(0xFFFFFFFF)
+    return (at * np.asarray(bits, np.uint64) >> np.uint64(32)).view(np.int64)
 
 
 def _shard_filter(max_bits: int):
@@ -100,8 +104,9 @@ def _shard_filter(max_bits: int):
             keys, levels = keys[keep], levels[keep]
         bits = np.zeros(max(64, -(-int(BITS_PER_ENTRY * levels.sum()) // 8) * 8), bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in _positions(keys[levels >= level], level, len(bits)):
-                bits[at] = True
+            hashes = _hash(keys[levels >= level], level)
+            for probe in range(PROBES):
+                bits[_position(hashes, probe, len(bits))] = True
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
                          "least": pa.array([int(LEVELS[least - 1])], pa.int64())})
     return build
@@ -121,19 +126,18 @@ class LogCountFilter:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Estimated counts: the mean of the level up to which all probes find their bits."""
         shard, short = _split(keys)
-        start, size = self.starts[shard], self.sizes[shard]
-        level = np.zeros(len(keys), np.int64)
+        found = np.zeros(len(keys), np.int64)
         left = np.arange(len(keys))
-        while len(left) and level[left[0]] < len(LEVELS):
-            for i in range(PROBES):  # most misses show at the first probe
-                if i == 0:
-                    probes = _positions(short[left], level[left] + 1, size[left])
-                    alive = np.ones(len(left), bool)
-                at = start[left] + next(probes)
-                alive &= (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-            left = left[alive]
-            level[left] += 1
-        return _MEAN[level]
+        for level in range(1, len(LEVELS) + 1):
+            hashes = _hash(short[left], level)
+            for probe in range(PROBES):  # keys that miss one probe need no other
+                at = _position(hashes, probe, self.sizes[shard[left]]) + self.starts[shard[left]]
+                hit = np.flatnonzero(self.bits[at >> 3] & _BIT[at & 7])
+                left, hashes = left[hit], hashes[hit]
+            if not len(left):
+                break
+            found[left] = level
+        return _MEAN[found]
 
 
 def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
