@@ -87,7 +87,7 @@ def _blocks(texts: pa.Array):
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "quality",
-                per_label: int = 1500, dims: int = 48, neighbours: int = 15) -> NeighbourVote:
+                per_label: int = 1000, dims: int = 48, neighbours: int = 15) -> NeighbourVote:
     """Learns from up to ``per_label`` pseudo-randomly chosen rows of each label (0 and 1).
 
     The labels are balanced: each votes with the same number of rows as far as
