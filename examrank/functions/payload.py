@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 # Payload states, in the order a payload is checked.
 MISSING, INVALID, NOT_ARRAY, ARRAY = "missing", "invalid", "not_array", "array"
 
-_INT_TEXT = r"^-?[0-9]+$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_FRACTION = r"^-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
 _JSON_NUMBER_START = r"^-?[0-9]"
 
 
@@ -33,10 +34,20 @@ def allow_repeated_keys(spark: SparkSession | None = None) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+# Spark's parser refuses longer numbers and strings unless told.  Its limit of 1,000 nested levels stays:
+# deeper values overflow the stack of the task, which ends the executor.
+_STRICT = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1),
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parse(text: Column) -> Column:
+    return F.from_json(text, "variant", _STRICT)
+
+
 def parsed(payload: Column) -> Column:
     """The payload as a VARIANT, NULL when it is not valid JSON."""
     allow_repeated_keys()
-    return F.try_parse_json(payload)
+    return _parse(payload)
 
 
 def is_valid(payload: Column, variant: Column | None = None) -> Column:
@@ -48,8 +59,8 @@ def is_valid(payload: Column, variant: Column | None = None) -> Column:
     variant = parsed(payload) if variant is None else variant
     return F.coalesce(
         variant.isNotNull()
-        & F.try_parse_json(as_member).isNotNull()
-        & F.try_parse_json(as_element).isNotNull(),
+        & _parse(as_member).isNotNull()
+        & _parse(as_element).isNotNull(),
         F.lit(False),
     )
 
@@ -105,6 +116,7 @@ def integral(value: Column, target: str = "int") -> Column:
     return (
         F.when(js.startswith('"'),
                F.when(as_text.rlike(_INT_TEXT), as_text.try_cast(target)))
+        .when(js.rlike(_FRACTION), F.lit(None).cast(target))  # a double would round a long fraction away
         .when(js.rlike(_JSON_NUMBER_START) & (as_double == F.floor(as_double)),
               F.try_variant_get(value, "$", target))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examrank.session import checkpoint_dir
+from examrank.session import checkpoint_dir, stored
 
 PAIR = ("exam_id", "user_id")
 RANKING_YEAR = 2026
@@ -61,14 +61,16 @@ def ordered_number(rows: DataFrame, out: str = "rank", part: str = "exam_id", va
 
     Each part is cut into buckets of value at approximate quantiles, so equal
     values always share a bucket.  A value that fills more than one quantile
-    step (a heavy tie) is cut again at quantiles of ``tie``.  Rows are
+    step (a heavy tie), and NULL, are cut again at quantiles of ``tie``.  Rows are
     numbered inside each (part, bucket, sub-bucket) and shifted by the rows
     of the buckets before it, counted in a table of a few rows per part.
     The numbers equal one window over the whole part.
 
     The rows are read four times, so unless ``materialize`` is off (for a
     plain table scan) they are first checkpointed: one narrow row per
-    candidate, written once instead of recomputed."""
+    candidate, written once instead of recomputed.  The cut points are always
+    stored: approximate quantiles can differ between two runs of a plan, and
+    all steps must cut alike."""
     if materialize:
         checkpoint_dir(rows.sparkSession)
         rows = rows.checkpoint()
@@ -79,14 +81,15 @@ def ordered_number(rows: DataFrame, out: str = "rank", part: str = "exam_id", va
     bounds = bounds.select(
         part, F.array_distinct("_q").alias("_b"),
         F.array_distinct(F.filter("_q", lambda x: F.size(F.filter("_q", lambda y: y == x)) > 1)).alias("_heavy"))
-    r = rows.join(bounds, part, "left").withColumn(
+    r = rows.join(stored(bounds), part, "left").withColumn(
         "_vb", F.when(v.isNull(), F.lit(buckets + 1)).otherwise(F.size(F.filter("_b", lambda b: b > v))))
-    r = r.withColumn("_h", F.coalesce(F.array_contains("_heavy", v), F.lit(False))).drop("_b", "_heavy")
+    r = r.withColumn("_h", v.isNull() | F.coalesce(F.array_contains("_heavy", v), F.lit(False))).drop("_b", "_heavy")
 
-    heavy = r.where("_h").groupBy(part, value).agg(F.percentile_approx(tie, probs, QUANTILE_ACCURACY).alias("_ub"))
-    r = r.join(heavy, [part, value], "left").withColumn(
+    heavy = stored(r.where("_h").groupBy(F.col(part).alias("_part"), v.alias("_value"))
+                   .agg(F.percentile_approx(tie, probs, QUANTILE_ACCURACY).alias("_ub")))
+    r = r.join(heavy, (r[part] == heavy["_part"]) & r[value].eqNullSafe(heavy["_value"]), "left").withColumn(
         "_sub", F.when(F.col("_h"), F.size(F.filter(F.array_distinct("_ub"), lambda u: u < t))).otherwise(-1)
-    ).drop("_ub", "_h")
+    ).drop("_ub", "_h", "_part", "_value")
 
     counts = r.groupBy(part, "_vb", "_sub").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(part).orderBy("_vb", "_sub").rowsBetween(Window.unboundedPreceding, -1)

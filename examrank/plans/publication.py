@@ -67,10 +67,14 @@ def current_versions(store: ExamStore) -> dict[int, str]:
     return out
 
 
-def read_published(store: ExamStore, name: str) -> DataFrame:
-    """Table ``name`` as readers see it: each exam's current version."""
+def read_published(store: ExamStore, name: str, versions: dict[int, str] | None = None) -> DataFrame:
+    """Table ``name`` as readers see it: each exam's current version.
+
+    To read several tables of the same versions, take `current_versions` once
+    and pass it to every read; later publications then don't show."""
     schema = schemas.TABLES[name]
-    paths = [f"{v}/{name}" for v in current_versions(store).values() if store._exists(f"{v}/{name}")]
+    versions = current_versions(store) if versions is None else versions
+    paths = [f"{v}/{name}" for v in versions.values() if store._exists(f"{v}/{name}")]
     if not paths:
         return store.spark.createDataFrame([], schema)
     return store.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
@@ -114,11 +118,12 @@ def publish_exam_atomically(store: ExamStore, exams: DataFrame) -> DataFrame:
     B.process_exam(store, exams)
     ids = exam_id_list(exams)
     publish_exams(store, ids)
+    snapshot = current_versions(store)
     counts = None
     for name in PUBLISHED_TABLES:
-        c = read_published(store, name).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")) \
+        c = read_published(store, name, snapshot).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")) \
             .withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     versions = store.spark.createDataFrame(
-        [(e, v.rsplit("v=", 1)[-1]) for e, v in current_versions(store).items()], "exam_id bigint, version string")
+        [(e, v.rsplit("v=", 1)[-1]) for e, v in snapshot.items()], "exam_id bigint, version string")
     return versions.join(counts, PARTITION, "left").select(PARTITION, "version", "table_name", "rows")

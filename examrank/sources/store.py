@@ -2,10 +2,11 @@
 keyed by candidate, also by a hash bucket of ``user_id``.
 
 Every write is staged first: Spark writes the new rows to a fresh folder, and
-only then are the affected partition folders swapped in by renames.  A job
-that dies while writing leaves the table as it was, a rerun recomputes the
-same rows, and a partition whose new row set is empty is removed instead of
-keeping stale files (a dynamic partition overwrite would leave them).
+only then are the affected partition folders swapped in by renames.  The
+renames are noted in one file first.  A job that dies before that leaves the
+table as it was; after it, the next one to open the store finishes them, so no
+row is lost either way.  A partition whose new row set is empty becomes an empty folder
+instead of keeping stale files (a dynamic partition overwrite would leave them).
 Replacing an exam swaps its whole ``exam_id=`` folder; upserting a few
 candidates swaps only the ``user_bucket=`` folders they hash to, so a refresh
 of a handful of candidates in a very large exam rewrites a small slice of it.
@@ -19,6 +20,7 @@ source's rows of that partition.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -52,6 +54,8 @@ class ExamStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._fs.mkdirs(self._Path(self.root))
+        self._made: set[str] = set()  # folders put in place by this object
+        self.recover()
 
     # -- paths --------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -166,13 +170,52 @@ class ExamStore:
 
     def _write_whole(self, name: str, rows: DataFrame) -> None:
         staged = self._stage(name, rows)
-        target = self.path(name)
-        old = f"{self.root}/_trash/{name}-{uuid.uuid4().hex}"
-        if self._exists(target):
-            self._rename(target, old)
-        self._rename(staged, target)
-        if self._exists(old):
-            self._delete(old)
+        if self._partitioned(name):
+            self._fs.create(self._Path(f"{staged}/{COMPLETE}"), True).close()
+        self._commit([(staged, self.path(name))])
+
+    def _commit(self, moves: list[tuple[str, str]]) -> None:
+        """Put each new folder in the place of an old one, all or nothing.
+
+        The moves are first noted in one file.  Once it exists the commit
+        counts, and `recover` finishes it if this job stops on the way."""
+        note = f"{self.root}/_pending/{uuid.uuid4().hex}"
+        out = self._fs.create(self._Path(f"{note}.part"), False)
+        out.write(bytearray(json.dumps(moves).encode()))
+        out.close()
+        self._rename(f"{note}.part", note)
+        self._finish(note)
+        self._delete(note)
+
+    def _finish(self, note: str) -> None:
+        """Carry out the moves of a noted commit that are still to be done.
+
+        Replaced folders go to ``_trash``; only those that this object made
+        are deleted there, as others may still be wanted."""
+        trash = f"{self.root}/_trash/{note.rsplit('/', 1)[1]}"
+        for i, (new, old) in enumerate(json.loads(self._read_text(note))):
+            if self._exists(new):
+                if self._exists(old):
+                    self._rename(old, f"{trash}/{i}")
+                    if old in self._made:
+                        self._delete(f"{trash}/{i}")
+                self._rename(new, old)
+                self._made.add(old)
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def recover(self) -> None:
+        """Finish commits of a job that stopped half-way; done when a store is
+        opened.  A store has one writer at a time."""
+        for name in self._list_files(f"{self.root}/_pending"):
+            if "." not in name:
+                self._finish(f"{self.root}/_pending/{name}")
+                self._rename(f"{self.root}/_pending/{name}", f"{self.root}/_pending/{name}.done")
 
     def _stage(self, name: str, rows: DataFrame) -> str:
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
@@ -205,8 +248,6 @@ class ExamStore:
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table; the source no longer shows through."""
         self._write_whole(name, rows)
-        if self._partitioned(name):
-            self._fs.create(self._Path(f"{self.path(name)}/{COMPLETE}"), True).close()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table keyed by candidate: the user-bucket partitions
@@ -254,19 +295,11 @@ class Staged:
         """Swap partition folders in; a partition without new rows becomes an
         empty folder, and so do the sub-folders in ``fill`` of each."""
         s = self.store
-        table = s.path(self.name)
-        trash = f"{s.root}/_trash/{self.name}-{uuid.uuid4().hex}"
         for part in parts:
-            if s._exists(f"{table}/{part}"):
-                s._rename(f"{table}/{part}", f"{trash}/{part}")
-            if s._exists(f"{self.folder}/{part}"):
-                s._rename(f"{self.folder}/{part}", f"{table}/{part}")
-            else:
-                s._fs.mkdirs(s._Path(f"{table}/{part}"))
+            s._fs.mkdirs(s._Path(f"{self.folder}/{part}"))
             for sub in fill:
-                s._fs.mkdirs(s._Path(f"{table}/{part}/{sub}"))
-        if s._exists(trash):
-            s._delete(trash)
+                s._fs.mkdirs(s._Path(f"{self.folder}/{part}/{sub}"))
+        s._commit([(f"{self.folder}/{part}", f"{s.path(self.name)}/{part}") for part in parts])
         s._delete(self.folder)
 
     def commit(self, exam_ids: Iterable[int]) -> None:
