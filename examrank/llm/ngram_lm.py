@@ -25,6 +25,7 @@ from examrank.session import stored
 SHARDS, PROBES, BITS_PER_ENTRY = 256, 4, 8
 MAX_BITS = 1 << 30    # of the whole filter: 128 MB
 FREQUENT = 400_000    # words whose exact counts are broadcast: 6 MB; the others' are joined
+TOGETHER = 1 << 22    # bytes of text scored at once; each distinct word in them is looked up once
 HELD = 1 << 21        # keys gathered before equal ones are added up
 END = np.uint64(0x5E7D0F7E47)  # the token that ends a text, and stands before its first word
 
@@ -191,7 +192,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", weight
     def score(texts: pa.Array) -> pa.Array:
         model, known, exact = shared.value
         out = []
-        for _, data, starts in text_bytes(texts):
+        for _, data, starts in text_bytes(texts, TOGETHER):
             words, before, sizes = tokens(data, starts)
             row = np.repeat(np.arange(len(sizes)), sizes)
             each, place = np.unique(words, return_inverse=True)
