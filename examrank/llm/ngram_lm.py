@@ -31,6 +31,7 @@ END = np.uint64(0x5E7D0F7E47)  # the token that ends a text, and stands before i
 
 LEVELS = np.unique(np.round(1.5 ** np.arange(1, 100))[:75]).astype(np.int64)  # smallest count of each level: 2, 3, 5, 8, ...
 LEVELS = np.append(1, LEVELS)
+_LOW, _LOW_BITS = np.uint64(24), np.uint64((1 << 24) - 1)
 _BIT = (128 >> np.arange(8)).astype(np.uint8)
 _MEAN = np.append(0.0, np.sqrt(LEVELS * (np.append(LEVELS[1:], 2 * LEVELS[-1]) - 1.0)))
 
@@ -46,26 +47,30 @@ def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + words)
 
 
+def _add(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adds sorted distinct keys with their counts to others of the kind."""
+    if not len(keys):
+        return more, n
+    at = np.searchsorted(keys, more)
+    known = keys[np.minimum(at, len(keys) - 1)] == more
+    counts[at[known]] += n[known]
+    return np.insert(keys, at[~known], more[~known]), np.insert(counts, at[~known], n[~known])
+
+
 def _tally(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted distinct keys with their counts, in few large portions."""
     keys, counts, new, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
-
-    def together():
-        every, place = np.unique(np.concatenate([keys, *new]), return_inverse=True)
-        n = np.bincount(place[len(keys):], minlength=len(every))
-        n[place[:len(keys)]] += counts
-        return every, n
     for part in parts:
         new.append(part)
         size += len(part)
         if size >= HELD:
-            keys, counts = together()
+            keys, counts = _add(keys, counts, *np.unique(np.concatenate(new), return_counts=True))
             new, size = [], 0
             if len(keys) >= HELD:
                 yield keys, counts
                 keys, counts = keys[:0], counts[:0]
     if new or len(keys):
-        yield together()
+        yield _add(keys, counts, *np.unique(np.concatenate([keys[:0], *new]), return_counts=True))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]):
@@ -95,8 +100,15 @@ def _position(hashes: np.ndarray, probe: int, bits: np.ndarray | int) -> np.ndar
 def _shard_filter(max_bits: int):
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         short = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8).reshape(-1, 5)
-        keys, place = np.unique(np.pad(short, ((0, 0), (0, 3))).view("<u8").ravel(), return_inverse=True)
-        counts = np.bincount(place, np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4"), len(keys))
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4").astype(np.uint64)
+        # A key and the low bits of its count in one number: sorting plain numbers is the fastest way to bring equal keys together.
+        keys = np.pad(short, ((0, 0), (0, 3))).view("<u8").ravel()
+        both = np.sort(keys << _LOW | counts & _LOW_BITS)
+        high = counts > _LOW_BITS
+        first = np.flatnonzero(np.append(True, (both[1:] ^ both[:-1]) > _LOW_BITS)[:len(both)])
+        high_keys, high_counts = keys[high], counts[high] & ~_LOW_BITS
+        keys, counts = both[first] >> _LOW, np.add.reduceat(both & _LOW_BITS, first)
+        np.add.at(counts, np.searchsorted(keys, high_keys), high_counts)
         levels = np.searchsorted(LEVELS, counts, "right")
         least = 1
         while BITS_PER_ENTRY * levels.sum() > max_bits:
@@ -146,20 +158,31 @@ def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(56)).astype(np.int64), (keys >> np.uint64(16)) & np.uint64((1 << 40) - 1)
 
 
-def count_filter(texts: DataFrame, max_bits: int = MAX_BITS) -> LogCountFilter:
-    """Counts all words and pairs of ``texts`` (one column) into a filter, one shard per task."""
-    def count(batches):
-        every = (keys for words, before, _ in _chunks(batches) for keys in (mix(words), pair_keys(before, words)))
-        for keys, counts in _tally(every):
-            shard, short = _split(keys)
-            ends = np.searchsorted(shard, np.arange(SHARDS + 1))
-            short = short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-            counts = np.minimum(counts, 2**32 - 1).astype("<u4")
-            spans = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([i for i, _, _ in spans], pa.int32()), pa.array([short[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())], ["shard", "keys", "counts"])
-    parts = texts.mapInArrow(count, "shard int, keys binary, counts binary")
+def _by_shard(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their counts, packed into one row per shard."""
+    shard, short = _split(keys)
+    ends = np.searchsorted(shard, np.arange(SHARDS + 1))
+    short = short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    counts = np.minimum(counts, 2**32 - 1).astype("<u4")
+    spans = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
+    return pa.RecordBatch.from_arrays([
+        pa.array([i for i, _, _ in spans], pa.int32()), pa.array([short[a:b].tobytes() for _, a, b in spans], pa.binary()),
+        pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())], ["shard", "keys", "counts"])
+
+
+def count_filter(texts: DataFrame, words: DataFrame, max_bits: int = MAX_BITS) -> LogCountFilter:
+    """A filter of all word pairs of ``texts`` (one column) and of its `word_counts`, built one shard per task."""
+    def pairs(batches):
+        for keys, counts in _tally(pair_keys(before, words) for words, before, _ in _chunks(batches)):
+            yield _by_shard(keys, counts)
+
+    def singles(batches):
+        rows = pa.Table.from_batches(batches, pa.schema([("word", pa.int64()), ("n", pa.int64())]))
+        keys = mix(rows["word"].to_numpy().view(np.uint64))
+        order = np.argsort(keys)
+        yield _by_shard(keys[order], rows["n"].to_numpy()[order])
+    row = "shard int, keys binary, counts binary"
+    parts = texts.mapInArrow(pairs, row).unionByName(words.select("word", "n").mapInArrow(singles, row))
     built = parts.groupBy("shard").applyInArrow(_shard_filter(max_bits // SHARDS), "shard int, bits binary, least long")
     return LogCountFilter(stored(built).toArrow())
 
@@ -185,7 +208,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", weight
     top = words.where(F.col("n") >= least).orderBy(F.desc("n")).limit(FREQUENT).toArrow()
     keys, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((count_filter(training.select(text), max_bits), keys[order], n[order]))
+    shared = spark.sparkContext.broadcast((count_filter(training.select(text), words, max_bits), keys[order], n[order]))
     size = total + distinct + 1
 
     @F.arrow_udf("n_tokens long, n_known long, logs double, score double, rare array<long>")
