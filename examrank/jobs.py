@@ -22,6 +22,7 @@ from examrank.plans import batch as B
 from examrank.plans import publication as PUB
 from examrank.plans import publish as PB
 from examrank.plans import refresh as RF
+from examrank.plans import reports as RP
 from examrank.session import checkpoint_dir
 from examrank.sources.store import ExamStore
 from examrank.sources.tables import TableFolder, scan_exam as _scan_exam
@@ -242,6 +243,41 @@ def civil_service_leaders(spark, tables_dir):
     return B.civil_service_leaders(t["exams"], t["sheets"], t["users"], t["profiles"], t["provinces"])
 
 
+# --- reports -----------------------------------------------------------------------------
+
+def stale_standings(spark, tables_dir):
+    """Stored ranks that no longer fit their totals."""
+    return RP.stale_standings(tables(spark, tables_dir)["standings"])
+
+
+def exam_score_distribution(spark, tables_dir):
+    """Candidate count and quartiles of the totals that publishing now would give."""
+    return RP.exam_score_distribution(tables(spark, tables_dir)["exams"], exam_rankings(spark, tables_dir))
+
+
+def reconcile_sheet_counters(spark, tables_dir):
+    """Latest sheets whose counters disagree with their answers."""
+    return RP.reconcile_sheet_counters(tables(spark, tables_dir)["sheets"])
+
+
+def item_analysis(spark, tables_dir):
+    """Questions with the signs of a wrong answer key."""
+    t = tables(spark, tables_dir)
+    return RP.item_analysis(t["questions"], t["answer_rows"])
+
+
+def remark_impact(spark, tables_dir):
+    """Totals and ranks before and after marking all answers again."""
+    t = tables(spark, tables_dir)
+    return RP.remark_impact(t["exams"], t["sheets"], t["answer_rows"], t["questions"], t["subjects"], t["users"], t["profiles"])
+
+
+def score_reports(spark, tables_dir):
+    """Points per subject of every ranked candidate."""
+    t = tables(spark, tables_dir)
+    return RP.score_reports(t["exams"], t["sheets"], t["answer_rows"], t["questions"], t["subjects"], t["users"], t["profiles"])
+
+
 # --- jobs that write ----------------------------------------------------------------
 
 def apply_item_weights(spark, tables_dir):
@@ -342,3 +378,27 @@ def publish_exam_atomically(spark, tables_dir):
     exam's new tables together; returns published row counts per table."""
     store = open_store(spark, tables_dir)
     return PUB.publish_exam_atomically(store, store["exams"])
+
+
+def announce_exams(spark, tables_dir, exam_ids):
+    """Ingest and process only the chosen exams; returns their leaderboard."""
+    store = open_store(spark, tables_dir)
+    chosen = store["exams"].where(F.col("exam_id").isin([int(e) for e in exam_ids]))
+    ids = PB.exam_id_list(chosen)
+    if ids:
+        B.ingest_exam(store, chosen)
+        B.process_exam(store, chosen)
+    return RK.leaderboard(store["standings"], store["users"], store["provinces"], ids)
+
+
+def published_standings(spark, tables_dir):
+    """Standings as seen by a reader from before a new publication, and by one from after it."""
+    store = open_store(spark, tables_dir)
+    exams = store["exams"]
+    PUB.publish_exams(store, PB.exam_id_list(exams.select("exam_id").union(store["standings"].select("exam_id"))))
+    before = PUB.current_versions(store)
+    B.ingest_and_process(store, exams)
+    PUB.publish_exams(store, PB.exam_id_list(exams))
+    seen = [PUB.read_published(store, "standings", versions).select(F.lit(reader).alias("reader"), "*")
+            for reader, versions in (("before", before), ("after", PUB.current_versions(store)))]
+    return seen[0].unionByName(seen[1])

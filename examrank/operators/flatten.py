@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examrank.functions import payload as P
-from examrank.operators.versions import is_latest_flag, latest_sheets
+from examrank.operators.versions import SHEET_KEY, is_latest_flag, latest_sheets
 
 FLAT_COLUMNS = ("sheet_id", "position", "user_id", "exam_id", "subject_id",
                 "item_no", "status", "answer", "track")
@@ -130,31 +130,25 @@ def rejected_sheets(latest: DataFrame) -> DataFrame:
 
 
 def validate_sheets(sheets: DataFrame) -> DataFrame:
-    """Every sheet row: payload state, element counts and currency."""
+    """Every sheet row: payload state, element counts and currency.
+
+    Payloads are read before the sheets are shuffled, so only the findings travel."""
     pj = F.col("answers_json")
-    st = P.state(pj)
     elems = P.elements(pj)
     usable = F.filter(elems, lambda e: P.integral(P.field(e, "no_soal"), "int").isNotNull())
-    return (
-        is_latest_flag(sheets)
-        .withColumn("payload_state", st)
-        .select(
-            "id", "payload_state",
-            F.when(F.col("payload_state") == P.ARRAY, F.size(elems)).alias("n_elements"),
-            F.when(F.col("payload_state") == P.ARRAY, F.size(usable)).alias("n_usable"),
-            "is_latest",
-        )
-    )
+    is_array = F.col("payload_state") == P.ARRAY
+    found = sheets.withColumn("payload_state", P.state(pj)).select(
+        "id", *SHEET_KEY, "payload_state", F.when(is_array, F.size(elems)).alias("n_elements"),
+        F.when(is_array, F.size(usable)).alias("n_usable"))
+    return is_latest_flag(found).select("id", "payload_state", "n_elements", "n_usable", "is_latest")
 
 
 def audit_sheets(sheets: DataFrame, exams: DataFrame) -> DataFrame:
     """Per exam in ``exams``: latest sheets, valid payloads and a verdict."""
     listed = exams.select("exam_id").distinct()
-    latest = latest_sheets(sheets.join(listed, "exam_id", "left_semi"))
-    counts = latest.groupBy("exam_id").agg(
-        F.count(F.lit(1)).alias("n_latest"),
-        F.count_if(P.is_valid(F.col("answers_json"))).alias("n_valid"),
-    )
+    checked = sheets.join(listed, "exam_id", "left_semi").select("id", *SHEET_KEY, P.is_valid(F.col("answers_json")).alias("valid"))
+    counts = latest_sheets(checked).groupBy("exam_id").agg(
+        F.count(F.lit(1)).alias("n_latest"), F.count_if("valid").alias("n_valid"))
     out = listed.join(counts, "exam_id", "left").select(
         "exam_id",
         F.coalesce("n_latest", F.lit(0)).cast("bigint").alias("n_latest"),

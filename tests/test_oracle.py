@@ -4,7 +4,7 @@ import pytest
 
 from examrank import jobs
 from examrank.operators import ranking, scoring, versions, weighting
-from examrank.plans import batch, publish
+from examrank.plans import batch, publish, reports
 from tests.compare import duck, rows, same_rows
 from tests.conftest import data_dir
 
@@ -36,6 +36,9 @@ CASES = {
     "civil_service_leaders": (jobs.civil_service_leaders, batch.CIVIL_SERVICE_LEADERS_SQL),
     "merge_sheet_arrivals": (jobs.merge_sheet_arrivals, publish.MERGE_SHEET_ARRIVALS_SQL),
     "publish_review_sheets": (jobs.publish_review_sheets, publish.PUBLISH_REVIEW_SHEETS_SQL),
+    "stale_standings": (jobs.stale_standings, reports.STALE_STANDINGS_SQL),
+    "exam_score_distribution": (jobs.exam_score_distribution, reports.EXAM_SCORE_DISTRIBUTION_SQL),
+    "item_analysis": (jobs.item_analysis, reports.ITEM_ANALYSIS_SQL),
 }
 
 
