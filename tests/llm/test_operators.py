@@ -178,14 +178,28 @@ def test_language_model_counts_exactly(odd):
     assert ngram_lm.score_texts(odd.select("text"), odd.limit(0)).where("n_known = 0").count() == len(ODD) + 1
 
 
-def test_count_filter_keeps_to_its_size():
-    keys = np.random.PCG64(1).random_raw(20000).astype(np.uint64)
-    shard, short = ngram_lm._split(keys)
-    short = short[shard == 0] if (shard == 0).any() else short[:50]
-    rows = pa.table({"keys": [np.repeat(short, 1).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()],
-                     "counts": [np.arange(1, len(short) + 1).astype("<u4").tobytes()]})
-    whole, cut = (ngram_lm._shard_filter(bits)((pa.scalar(0),), rows) for bits in (1 << 20, 2048))
-    assert whole["least"][0].as_py() == 1 and cut["least"][0].as_py() > 1 and len(cut["bits"][0].as_py()) * 8 <= 2048
+def test_count_filter_keeps_every_entry_in_slices_of_bounded_size(spark):
+    """Made-up texts; a filter of many slices scores them like one that fits in a single slice."""
+    rnd = random.Random(8)
+    texts = [" ".join(f"w{int(rnd.paretovariate(0.6)) % 5000}" for _ in range(rnd.randint(0, 80))) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = ngram_lm.word_counts(docs.select("text"))
+    hot = np.array([ngram_lm.END])
+    shards = ngram_lm.count_filter(docs.select("text"), counts, hot, 8)
+    parts = ngram_lm.slices(shards, 8, 1 << 15)
+    assert len(parts) > 2 and parts[0][0] == 0 and parts[-1][1] == 256 and all(a[1] == b[0] for a, b in zip(parts, parts[1:]))
+    seen = collections.Counter(ngram_lm.tokens(*next(ngram_lm.text_bytes(pa.array(texts)))[1:])[0].tolist())
+    each, found = np.array(list(seen), np.uint64), 0
+    for first, end in parts:
+        part = ngram_lm.LogCountFilter(shards.where(F.col("shard").between(first, end - 1)).toArrow(), first, end, 8)
+        assert len(part.bits) * 8 <= 1 << 15
+        mine = part.holds(ngram_lm.word_keys(each))
+        found += np.count_nonzero(part.counts(ngram_lm.word_keys(each[mine])))
+    assert found == len(each)
+    one, many = ({r.doc_id: r for r in ngram_lm.score_texts(docs, docs, max_bits=bits).collect()} for bits in (1 << 30, 1 << 15))
+    assert len(many) == len(texts)
+    for i, r in one.items():
+        assert many[i][1:-1] == pytest.approx(r[1:-1]) and many[i].score == pytest.approx(r.score)
 
 
 def test_languages_and_quality_on_held_out_texts(spark, odd):
