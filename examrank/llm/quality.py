@@ -34,6 +34,9 @@ def term_vectors(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     code = np.zeros(len(data), np.int64)
     if len(data) > 2:
         code[2:] = (kind[:-2] * 16129 + kind[1:-1] * 127 + kind[2:]) * 2654435761 % (1 << 32) >> 20
+        first = starts[:-1]
+        for at in (first, first + 1):  # runs that would begin in the text before
+            code[at[at < len(data)]] = 0
     row = np.repeat(np.arange(rows), np.diff(starts))
     counts = np.bincount(row * TERMS + code, minlength=rows * TERMS).reshape(rows, TERMS).astype(np.float32)
     words, sizes = word_hashes(data, starts)

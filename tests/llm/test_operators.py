@@ -202,6 +202,13 @@ def test_count_filter_keeps_every_entry_in_slices_of_bounded_size(spark):
         assert many[i][1:-1] == pytest.approx(r[1:-1]) and many[i].score == pytest.approx(r.score)
 
 
+def test_terms_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["$$$ 12", "Ok, go", "", "a", "Ok, go", "!!"]
+    block = quality.term_vectors(*next(ngram_lm.text_bytes(pa.array(texts)))[1:])
+    for row, text in zip(block, texts):
+        assert (row == quality.term_vectors(*next(ngram_lm.text_bytes(pa.array([text])))[1:])[0]).all()
+
+
 def test_languages_and_quality_on_held_out_texts(spark, odd):
     """Two made-up languages; bad texts shout or repeat themselves."""
     rnd = random.Random(4)
