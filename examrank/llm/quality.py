@@ -1,8 +1,9 @@
 """Quality classifier: labelled neighbours vote in a latent-semantic space.
 
-The terms of a text are runs of three characters, where letters and digits
-stand for their kind and other ASCII characters for themselves, and words that
-repeat the word before.  A truncated singular value decomposition of labelled
+The terms of a text are its words, hashed, and beside them its shape: runs of
+three characters, where letters and digits stand for their kind and other ASCII
+characters for themselves, and words that repeat the word before.  Both halves
+weigh the same.  A truncated singular value decomposition of labelled
 texts gives the latent space.  All labelled vectors are broadcast; each text's
 cosines with them are computed exactly, in blocks, and the nearest ones vote
 with their similarity.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from examrank.llm.words import text_bytes, word_hashes
 from examrank.session import stored
 
-TERMS = 4096
+SHAPES, WORDS = 4096, 4096
+TERMS = SHAPES + WORDS
 ROWS = 128  # texts whose term counts are held at once
 
 _KIND = np.arange(256)
@@ -28,7 +30,7 @@ _KIND[48:58], _KIND[65:91], _KIND[97:123], _KIND[128:] = 48, 65, 97, 97
 
 
 def term_vectors(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Square roots of term frequencies, one row of length 1 (or 0) per text."""
+    """Square roots of term frequencies, one row per text: shapes, then words, each half of equal length (or 0)."""
     rows = len(starts) - 1
     kind = _KIND[data]
     code = np.zeros(len(data), np.int64)
@@ -38,15 +40,16 @@ def term_vectors(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         for at in (first, first + 1):  # runs that would begin in the text before
             code[at[at < len(data)]] = 0
     row = np.repeat(np.arange(rows), np.diff(starts))
-    counts = np.bincount(row * TERMS + code, minlength=rows * TERMS).reshape(rows, TERMS).astype(np.float32)
+    counts = np.bincount(row * SHAPES + code, minlength=rows * SHAPES).reshape(rows, SHAPES).astype(np.float32)
     words, sizes = word_hashes(data, starts)
+    text = np.repeat(np.arange(rows), sizes)
     again = np.append(False, words[1:] == words[:-1])[:len(words)]
     ends = np.cumsum(sizes)
     first = (ends - sizes)[sizes > 0]
     again[first] = False
-    counts[:, 0] = 6.0 * np.bincount(np.repeat(np.arange(rows), sizes), again, rows)  # a word has about six characters
-    counts = np.sqrt(counts)
-    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
+    counts[:, 0] = 6.0 * np.bincount(text, again, rows)  # a word has about six characters
+    used = np.bincount(text * WORDS + (words >> np.uint64(52)).astype(np.int64), minlength=rows * WORDS).reshape(rows, WORDS).astype(np.float32)
+    return _unit(np.concatenate([_unit(np.sqrt(counts)), _unit(np.sqrt(used))], 1))
 
 
 class NeighbourVote:

@@ -209,6 +209,16 @@ def test_terms_of_a_text_do_not_depend_on_its_neighbours():
         assert (row == quality.term_vectors(*next(ngram_lm.text_bytes(pa.array([text])))[1:])[0]).all()
 
 
+def test_quality_hears_the_wording():
+    """Made-up good and bad texts that differ in some of their words and not in their shape."""
+    rnd = random.Random(3)
+    common, bad, good = (["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=2 + i % 6)) for i in range(300)] for _ in range(3))
+    texts = [" ".join(rnd.choice((bad, good)[i % 2] if rnd.random() < 0.3 else common) for _ in range(60)) for i in range(600)]
+    terms, labels = np.concatenate([*quality._blocks(pa.array(texts))]), np.arange(600) % 2
+    scores = quality.NeighbourVote(terms[:400], labels[:400], 48, 15).scores(terms[400:])
+    assert np.mean((scores >= 0.5) == labels[400:]) > 0.9
+
+
 def test_languages_and_quality_on_held_out_texts(spark, odd):
     """Two made-up languages; bad texts shout or repeat themselves."""
     rnd = random.Random(4)
