@@ -135,14 +135,17 @@ class CrossParser:
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = 64,
                   max_symbols: int = 40_000) -> CrossParser:
-    """Learns from ``max_texts`` pseudo-randomly chosen texts of each language.
+    """Learns from ``max_texts`` pseudo-randomly chosen different texts of each language.
 
-    Of each text the first 4,000 code points, and of each language
+    Of each text 4,000 code points from a pseudo-random place, and of each language
     ``max_symbols`` letters and gaps, go into the automaton.  Rows with a NULL
     text or language teach nothing."""
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(text), text)
-    few = rows.select(lang, F.substring(text, 1, 4000).alias(text)).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_texts)
+    rows = rows.select(lang, text, F.xxhash64(text).alias("_hash"))
+    order = Window.partitionBy(lang).orderBy("_hash")
+    few = rows.select(lang, "_hash").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_texts)
+    start = F.pmod(F.xxhash64(F.lit(1), text), F.greatest(F.lit(1), F.length(text) - 3999)).cast("int") + 1
+    few = rows.join(F.broadcast(few), [lang, "_hash"]).groupBy(lang, "_n").agg(F.min(F.substring(F.col(text), start, F.lit(4000))).alias(text))
     samples: dict[str, list[str]] = {}
     for row in few.orderBy(lang, "_n").select(lang, text).toLocalIterator():
         samples.setdefault(row[0], []).append(row[1])

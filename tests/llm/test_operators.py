@@ -219,6 +219,16 @@ def test_quality_hears_the_wording():
     assert np.mean((scores >= 0.5) == labels[400:]) > 0.9
 
 
+def test_languages_are_learned_from_different_texts_and_places(spark):
+    """Made-up random letters: copies of short texts in one language, long texts in the other."""
+    rnd = random.Random(6)
+    short, long = (["".join(rnd.choices("abcdefghij", k=k)) for _ in range(8)] for k in (300, 20000))
+    docs = spark.createDataFrame([("aa", t) for t in short * 100] + [("bb", t) for t in long], "lang string, text string")
+    model = language_id.fit_languages(docs)
+    assert model.phrases(short)[0][0].max() <= 3
+    assert model.phrases([t[at:at + 300] for t in long for at in range(4000, 20000, 500)])[0][1].min() <= 3
+
+
 def test_languages_and_quality_on_held_out_texts(spark, odd):
     """Two made-up languages; bad texts shout or repeat themselves."""
     rnd = random.Random(4)
