@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from examrank.llm import bpe, chat, language_id, merkle, mixing, ngram_lm, pivot_search, quality, simhash, url_trust
 from examrank.llm.components import components
 
@@ -229,6 +230,13 @@ def test_languages_are_learned_from_different_texts_and_places(spark):
     assert model.phrases([t[at:at + 300] for t in long for at in range(4000, 20000, 500)])[0][1].min() <= 3
 
 
+def test_pipeline_keeps_short_texts_of_several_languages(spark):
+    """Made-up languages that share a phrase."""
+    rows = [(lang, f"A. {word * 20}") for lang, word in (("aa", "balo "), ("bb", "schung "), ("cc", "tirne "))]
+    docs = spark.createDataFrame([*rows, ("aa", "A."), ("aa", "12 !!")], "lang string, text string")
+    assert {r.text for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {"A.", *(t for _, t in rows)}
+
+
 def test_languages_and_quality_on_held_out_texts(spark, odd):
     """Two made-up languages; bad texts shout or repeat themselves."""
     rnd = random.Random(4)
