@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examrank.llm import bpe, language_id, mixing, ngram_lm, pivot_search, quality, simhash, url_trust
+from examrank.llm import bpe, language_id, mixing, ngram_lm, packing, pivot_search, quality, simhash, url_trust
 
 # Allowed and blocked parts of the web: verdict, host, start of the path.
 URL_RULES = [
@@ -93,3 +93,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     scores = ngram_lm.score_texts(docs.withColumn("held_out", split(7, 2)), docs.where(~split(7, 2)))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of training sequences of 4096 tokens, with a checksum of each piece's ids."""
+    encoder = packing.read_encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packing.pack(read(spark, tables_dir, "documents"), encoder, end=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -30,9 +30,14 @@ PAIRS = 1 << 19  # node pairs compared at once
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def lower(text: Column) -> Column:
+    """Text with A-Z in lower case; other letters stay."""
+    return F.translate(text, _UPPER, _LOWER)
+
+
 def text_words(text: Column) -> Column:
     """Words ``[^\\x20\\x09-\\x0D]+`` with A-Z in lower case; none for NULL."""
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), r"[\x20\x09-\x0D]+")
+    words = F.split(lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
     return F.filter(words, lambda w: w != "")
 
 
