@@ -13,9 +13,9 @@ whose lengths are powers of two, so there is no padding at all.
 
 from __future__ import annotations
 
-import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,61 +25,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 BLOCK = 1 << 20   # tokens packed together: 4 MB, 256 sequences of 4096
+DOCS = 128        # documents encoded together
+WORDS = 100       # words that the library gets in one text
 KNOWN = 600_000   # words that a worker remembers; it starts anew beyond that
 LONGEST = 64      # characters of a word that is remembered
 
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_WORD = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Bytes as characters: printable ones stand for themselves, the others for those from 256 on.
-_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_ALPHABET = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PLAIN)))}
-
-
-def _words(text: str) -> list[str]:
-    """Lower-cased words, as the library cuts them: each character by itself, without a special sigma at the end."""
-    text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-    return [text] if text.isalpha() else _WORD.findall(text)
+_BYTES = np.arange(256, dtype="<u2")
+_OTHERS = [*range(33), 127, *range(128, 161), 173]
+_BYTES[_OTHERS] = range(256, 256 + len(_OTHERS))
+_BYTES[[10, 32]] = 10, 32  # they stand between words
 
 
 class WordEncoder:
     """Ids of a lower-casing BPE vocabulary with word ends, without special tokens.
 
     ``spec`` is the text of a file of the tokenizers library, which merges the
-    words; a word that was met before is looked up.  White space has no ids."""
+    words; what stood between two spaces before is looked up.  White space has no ids."""
 
     def __init__(self, spec: str):
         self.spec, self.bpe = spec, Tokenizer(Tokenizer.from_str(spec).model)
+        self.bpe.pre_tokenizer = WhitespaceSplit()
+        self.ends_word = np.zeros(self.bpe.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.bpe.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return WordEncoder, (self.spec,)
-
-    def _merge(self, words: list[str]) -> None:
-        spelled = [w if w.isascii() and w.isprintable() else w.encode("utf-8", "replace").decode("latin-1").translate(_ALPHABET)
-                   for w in words]
-        for word, found in zip(words, self.bpe.encode_batch_fast(spelled, add_special_tokens=False)):
-            self.words[word] = struct.pack(f"<{len(found)}I", *found.ids)
+        return _kept, (self.spec,)
+
+    def _learn(self, parts: list[str]) -> None:
+        text = unicodedata.normalize("NFC", "\n".join(parts))
+        # The library lower-cases each character by itself, without a special sigma at the end of words.
+        words = _WORD.findall(text.replace("Σ", "σ").lower())
+        some = (" ".join(words[i:i + WORDS]).encode("utf-8", "replace") for i in range(0, len(words), WORDS))
+        spelled = [_BYTES[np.frombuffer(x, np.uint8)].tobytes().decode("utf-16-le") for x in some]
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in self.bpe.encode_batch_fast(spelled, add_special_tokens=False)] or [np.zeros(0, "<u4")])
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)  # after so many words come so many ids
+        breaks = np.flatnonzero(np.fromiter((w == "\n" for w in words), bool, len(words)))
+        at = (4 * ends[[0, *(breaks - np.arange(len(breaks))), -1]]).tolist()
+        data = ids.tobytes()
+        self.known.update((part, data[a:b]) for part, a, b in zip(parts, at, at[1:]))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit integers; NULL has none."""
-        if len(self.known) > KNOWN or len(self.words) > KNOWN:
-            self.known, self.words = {}, {}
+        if len(self.known) > KNOWN:
+            self.known = {}
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        fresh = list(set().union(*parts).difference(self.known))
-        cut = [_words(p) for p in fresh]
-        self._merge(list(set().union(*cut).difference(self.words)))
-        self.known.update((p, self.words[words[0]] if len(words) == 1 else b"".join(map(self.words.__getitem__, words)))
-                          for p, words in zip(fresh, cut))
+        if fresh := list(set().union(*parts).difference(self.known)):
+            self._learn(fresh)
         found = [b"".join(map(self.known.__getitem__, text)) for text in parts]
         for long in (x for x in fresh if len(x) > LONGEST):
             del self.known[long]
-        for long in {w for words in cut for w in words if len(w) > LONGEST}:
-            del self.words[long]
         return found
 
 
+@lru_cache(1)
+def _kept(spec: str) -> WordEncoder:
+    """One encoder per Python worker, which keeps its words from task to task."""
+    return WordEncoder(spec)
+
+
 # A part of a document: (document, first token, length).  A piece: (*part, sequence, offset).
 Part = tuple[int, int, int]
 
@@ -152,6 +161,7 @@ def pack(docs: DataFrame, encoder: WordEncoder, end: int, size: int = 4096, widt
                            *(T.StructField(c, T.LongType()) for c in numbers)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value
         first = TaskContext.get().partitionId() << 33
         names, tokens, parts = [], [], []  # of the documents that are not packed yet
 
@@ -171,8 +181,8 @@ def pack(docs: DataFrame, encoder: WordEncoder, end: int, size: int = 4096, widt
         for batch in batches:
             batch_type = batch.schema.field(0).type
             ids, texts = batch.column(0), batch.column(1)
-            for at in range(0, batch.num_rows, 64):
-                for name, found in zip(ids[at:at + 64].to_pylist(), shared.value.encode(texts[at:at + 64].to_pylist())):
+            for at in range(0, batch.num_rows, DOCS):
+                for name, found in zip(ids[at:at + DOCS].to_pylist(), encoder.encode(texts[at:at + DOCS].to_pylist())):
                     names.append(name)
                     tokens.append(found + stop)
                     parts.append((len(names) - 1, 0, len(tokens[-1]) // 4))
