@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN = 400_000  # distinct words that a worker remembers, about 60 MB; it starts anew beyond that
-_NONE = 2**31 - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,17 +33,21 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: the adjacent pair with the lowest rank is merged until no pair has one."""
     if word in ranks:
         return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    order = [ranks.get(word[i:i + 2], _NONE) for i in range(len(word) - 1)]
-    while order and (least := min(order)) < _NONE:
-        at = order.index(least)
-        parts[at:at + 2] = [whole := parts[at] + parts[at + 1]]
-        del order[at]
-        if at:
-            order[at - 1] = ranks.get(parts[at - 1] + whole, _NONE)
-        if at < len(order):
-            order[at] = ranks.get(whole + parts[at + 1], _NONE)
-    return [ranks[part] for part in parts]
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the part that starts at a byte; 0 ends none
+    pairs = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+    heapify(pairs)
+    while pairs:
+        _, at, end = heappop(pairs)
+        middle = ends[at]
+        if not middle or middle >= size or ends[middle] != end:
+            continue  # one of the two parts was merged with another
+        ends[at], ends[middle], before[end] = end, 0, at
+        if end < size and (rank := ranks.get(word[at:ends[end]])) is not None:
+            heappush(pairs, (rank, at, ends[end]))
+        if at and (rank := ranks.get(word[before[at]:end])) is not None:
+            heappush(pairs, (rank, before[at], end))
+    return [ranks[word[i:end]] for i, end in enumerate(ends) if end]
 
 
 class Encoder(dict):

@@ -23,14 +23,15 @@ PIECE = 1024       # symbols parsed in one go; a phrase ends where a piece does
 TEXTS = 1 << 22    # bytes of text parsed side by side
 UNKNOWN = "und"
 
-_LETTER = np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(1 << 16)])
+# Letters are 2 and marks 1; no letter lies beyond the end of the table.
+_KIND = np.array([{"L": 2, "M": 1}.get(unicodedata.category(chr(i))[0], 0) for i in range(0x34000)], np.uint8)
 
 
 def letters(text: str) -> np.ndarray:
-    """Code points of the lower-cased text, with 0 for each gap between words."""
+    """Code points of the letters and marks of the lower-cased text, with 0 for each gap between words."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    small = np.minimum(codes, 65535)
-    codes = np.where(_LETTER[small] | (codes > 65535), codes, 0)
+    codes = np.where(codes < len(_KIND), codes, 0)
+    codes = np.where(_KIND[codes] > 0, codes, 0)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
     return codes[keep]
@@ -80,23 +81,25 @@ class CrossParser:
         for x in texts.values():
             counts.update(dict(zip(*(y.tolist() for y in np.unique(x[x > 0], return_counts=True)))))
         common = sorted(counts, key=lambda c: (-counts[c], c))[:LETTERS - 2]
-        self.symbol = np.where(_LETTER, 1, 0).astype(np.uint8)
-        self.symbol[[c for c in common if c < 65536]] = [i + 2 for i, c in enumerate(common) if c < 65536]
-        tables = [suffix_automaton(self.code(texts[lang]), LETTERS) for lang in self.languages]
-        starts = np.cumsum([0, *(len(t) for t in tables[:-1])]) if tables else np.zeros(0, int)
+        self.symbol = np.minimum(_KIND, 1)
+        self.symbol[common] = np.arange(len(common)) + 2
         # All automata in one table; each language's states follow those of the one before.
-        self.start = starts.astype(np.int32)[:, None]
-        self.table = np.concatenate([np.where(t > 0, t + s, -1) for t, s in zip(tables, starts)]).astype(np.int32).ravel() if tables else None
+        starts, tables = [], []
+        for lang in self.languages:
+            starts.append(sum(map(len, tables)))
+            tables.append(suffix_automaton(self.symbol[texts[lang]], LETTERS))
+            tables[-1][tables[-1] == 0] = -1 - starts[-1]
+            tables[-1] += np.int32(starts[-1])
+        self.start = np.array(starts, np.int32)[:, None]
+        self.table = np.concatenate(tables).ravel() if tables else None
         self.cost = np.array([np.log(max(2, len(texts[lang]))) for lang in self.languages])
 
-    def code(self, points: np.ndarray) -> np.ndarray:
-        return np.where(points > 65535, 1, self.symbol[np.minimum(points, 65535)]).astype(np.uint8)
-
     def phrases(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases (language, text) and letters per text."""
-        coded = [self.code(letters(t)) if t else np.zeros(0, np.uint8) for t in texts]
+        points = [letters(t or "") for t in texts]
+        coded = [self.symbol[x] for x in points]
         sizes = np.array([len(c) for c in coded])
-        n_letters = np.array([np.count_nonzero(c) for c in coded])
+        n_letters = np.array([np.count_nonzero(_KIND[x] == 2) for x in points])
         data = np.concatenate([*coded, np.zeros(1, np.uint8)])
         pieces = -(-sizes // PIECE)
         row = np.repeat(np.arange(len(texts)), pieces)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from examrank.session import stored
 
-BLOCKS = 64
+BLOCKS = 64        # of a source, at least
+ROWS = 100_000     # rows of a block, about, in a source that holds them all
 STEPS = 50
 
 
@@ -81,13 +82,14 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", max
     Returns all columns and ``copy`` (from 1; a column of that name is
     replaced).  Without a ``budget`` every row is used at least once.  A NULL
     source is a source of its own; rows without words go along with the whole
-    passes over their source.  Order within a block is pseudo-random by text,
-    so equal rows stand together and a rerun draws the same rows.  No group of
-    rows meets in one task except the one block per source that the budget cuts."""
-    key = F.xxhash64(F.col(text), F.lit(seed))
+    passes over their source.  Rows are ordered by a hash of all their columns, so
+    a rerun draws the same rows from any order of the table.  No group of rows
+    meets in one task except the one block per source that the budget cuts."""
+    key = F.xxhash64(*[c for c in docs.columns if c != "copy"], F.lit(seed))
+    n_blocks = max(BLOCKS, docs.count() // ROWS)
     rows = docs.drop("copy").withColumns({
         "_source": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null")),
-        "_words": count_words(F.col(text)), "_key": key, "_block": F.pmod(key, F.lit(BLOCKS)).cast("int")})
+        "_words": count_words(F.col(text)), "_key": key, "_block": F.pmod(key, F.lit(n_blocks)).cast("int")})
     blocks = stored(rows.groupBy("_source", "_block").agg(F.sum("_words").alias("_n")))
     totals = blocks.groupBy(F.col("_source").alias("source")).agg(F.sum("_n").alias("tokens"))
     weights = source_weights(totals, max_repeats, entropy, budget)

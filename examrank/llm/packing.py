@@ -13,6 +13,7 @@ whose lengths are powers of two, so there is no padding at all.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -86,6 +87,7 @@ class WordEncoder:
 @lru_cache(1)
 def _kept(spec: str) -> WordEncoder:
     """One encoder per Python worker, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordEncoder(spec)
 
 

@@ -85,7 +85,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     A query is not its own candidate; ties go to the smaller id.  Rows with a
     NULL id, or a vector that is NULL, holds NULL or non-finite components, or
     has another length than most, take no part; of rows with equal ids and
-    vectors one does.  Queries and candidates meet in blocks of bounded size."""
+    vectors one does.  Queries and candidates meet in blocks of bounded size.
+    Scores are exact up to 2^53, and must stay below 2^63."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), quantise(F.col(vector), scale).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("query")).where("id is not null and vector is not null")
     rows = stored(rows.distinct())
@@ -93,7 +94,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     if size is None or not size[0]:
         return rows.selectExpr("id as query_id", "1 as rank", "id", "0L as score").where("false")
     rows = rows.where(F.size("vector") == size[0])
-    norm = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
+    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     length, total, asked = rows.agg(F.max(norm), F.count("*"), F.count_if("query")).first()
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(16 * n_pivots).select("vector").collect()], float)
     pivots = _spread(np.column_stack([sample, np.sqrt(np.maximum(length - (sample ** 2).sum(1), 0))]), n_pivots)

@@ -22,6 +22,7 @@ from examrank.session import stored
 SHAPES, WORDS = 4096, 4096
 TERMS = SHAPES + WORDS
 ROWS = 128  # texts whose term counts are held at once
+NO_VOTE = 0.5
 
 _KIND = np.arange(256)
 _KIND[:32] = 32
@@ -58,7 +59,6 @@ class NeighbourVote:
     def __init__(self, terms: np.ndarray, labels: np.ndarray, dims: int, neighbours: int):
         self.neighbours = neighbours
         self.labels = labels.astype(np.float32)
-        self.prior = float(labels.mean()) if len(labels) else 0.5
         dims = min(dims, *terms.shape) if len(labels) else 0
         rng = np.random.Generator(np.random.PCG64(3))
         side = rng.standard_normal((terms.shape[1], min(dims + 16, *terms.shape))).astype(np.float32) if dims else None
@@ -70,15 +70,15 @@ class NeighbourVote:
             self.vectors = _unit(terms @ self.axes)
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
-        """Share of label 1 among the votes; the labels' mean where no neighbour has one."""
+        """Share of label 1 among the votes; `NO_VOTE` where no neighbour has one."""
         if not len(self.labels):
-            return np.full(len(terms), self.prior)
+            return np.full(len(terms), NO_VOTE)
         near = _unit(terms @ self.axes) @ self.vectors.T
         k = min(self.neighbours, near.shape[1])
         best = np.argpartition(-near, k - 1, 1)[:, :k]
         weight = np.maximum(np.take_along_axis(near, best, 1), 0).astype(float) ** 8
         total = weight.sum(1)
-        return np.where(total > 0, (weight * self.labels[best]).sum(1) / np.maximum(total, 1e-300), self.prior)
+        return np.where(total > 0, (weight * self.labels[best]).sum(1) / np.maximum(total, 1e-300), NO_VOTE)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -107,14 +107,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         return pa.array([row.tobytes() for block in _blocks(texts) for row in block.astype(np.float16)], pa.binary())
     rows = docs.where(F.col(text).isNotNull()).select(id_col, text).join(some, id_col)
     rows = stored(rows.select(id_col, label, terms(F.col(text)).alias("terms"))).orderBy(id_col, label).toArrow()
-    matrix = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
+    matrix = np.empty((rows.num_rows, TERMS), np.float32)
+    for i, row in enumerate(rows["terms"]):
+        matrix[i] = np.frombuffer(row.as_buffer(), np.float16)
     return NeighbourVote(matrix, rows[label].to_numpy(), dims, neighbours)
 
 
 def add_quality(docs: DataFrame, model: NeighbourVote, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher: label 1 is likelier); a column of that name is replaced.
 
-    NULL and empty texts have no neighbours and get the labels' mean."""
+    NULL and empty texts have no neighbours and get `NO_VOTE`, at every table size."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -194,8 +194,9 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size:
     Of rows that share that id one stays.  Rows without an id can't be named
     as members of a group, so they all stay."""
     near = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text, size, max_bits)
-    keep = near.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("_keep")).agg(F.count("*").alias("_rows"))
-    keep = stored(keep)
-    of = lambda ids: docs.join(ids, docs[id_col] == ids["_keep"], "left_semi")
-    repeated = of(keep.where("_rows > 1")).dropDuplicates([id_col])
-    return of(keep.where("_rows = 1")).unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull()))
+    keep = stored(near.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_keep")).distinct())
+    # A merge join at every size: the ids may be too many to broadcast, and texts move once.
+    kept = docs.join(keep.hint("merge"), docs[id_col] == keep["_keep"], "left_semi")
+    one = Window.partitionBy(id_col).orderBy(id_col)
+    kept = kept.withColumn("_copy", F.row_number().over(one)).where("_copy = 1").drop("_copy")
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -57,21 +57,26 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("src <> dst and src <> '' and dst <> ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.7, steps: int = 8) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 0.01) -> DataFrame:
     """Personalised PageRank (host, score) from ``seeds`` (host, weight summing to 1).
 
     A host passes ``damping`` of its score on in equal parts.  What hosts
-    without links would pass on leaves the walk, so scores sum to 1 at most."""
+    without links would pass on leaves the walk, so scores sum to 1 at most.
+    Four steps at a time are taken, until they reach no new host and change the
+    scores by less than ``tolerance`` in all."""
     degree = links.groupBy("src").agg(F.count("*").alias("degree"))
     links = stored(links.join(degree, "src").select("src", "dst", (damping / F.col("degree")).alias("part")))
-    start = seeds.select("host", ((1 - damping) * F.col("weight")).alias("score"))
-    scores = start
-    for step in range(1, steps + 1):
-        passed = links.join(scores, links.src == scores.host).select(F.col("dst").alias("host"), (F.col("part") * F.col("score")).alias("score"))
-        scores = passed.unionByName(start).groupBy("host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = stored(scores)
-    return scores
+    start = stored(seeds.select("host", ((1 - damping) * F.col("weight")).alias("score")))
+    scores = start.withColumn("old", F.lit(None).cast("double"))
+    while True:
+        new = scores.select("host", "score")
+        for _ in range(4):
+            passed = links.join(new, links.src == new.host).select(F.col("dst").alias("host"), (F.col("part") * F.col("score")).alias("score"))
+            new = passed.unionByName(start).groupBy("host").agg(F.sum("score").alias("score"))
+        scores = stored(new.join(scores.select("host", F.col("score").alias("old")), "host", "left"))
+        reached, change = scores.agg(F.count_if(F.col("old").isNull()), F.sum(F.abs(F.col("score") - F.col("old")))).first()
+        if not reached and (change or 0) < tolerance:
+            return scores.drop("old")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0) -> DataFrame:

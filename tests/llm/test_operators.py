@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -260,3 +261,63 @@ def test_languages_and_quality_on_held_out_texts(spark, odd):
     assert wrong <= 2
     assert quality.add_quality(odd, model).where("score between 0 and 1").count() == len(ODD) + 1
     assert quality.add_quality(odd, quality.fit_quality(docs.limit(0), docs)).where("score = 0.5").count() == len(ODD) + 1
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    model = language_id.CrossParser({"aa": ["balo mitu"], "bb": ["schung keit"]}, 100)
+    assert model.predict(["😀", "́", "१२", "𝒷", "漢"])[0].tolist()[:3] == [language_id.UNKNOWN] * 3
+    assert language_id.UNKNOWN not in model.predict(["𝒷", "漢"])[0].tolist()
+
+
+def test_very_long_words_are_encoded_in_seconds():
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    public = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    word = "".join(random.Random(2).choices("etaoin", k=400_000))
+    start = time.monotonic()
+    assert bpe.merge_word(word.encode(), ranks) == public.encode_ordinary(word)
+    assert time.monotonic() - start < 30
+
+
+def test_mixing_draws_the_same_rows_from_any_order(spark):
+    docs = spark.range(2000).selectExpr("id", "if(id < 1500, 'big', 'small') as source", "concat('same text ', id % 50) as text")
+    draw = lambda df: sorted((r.id, r["copy"]) for r in mixing.mix_sources(df, max_repeats=None, entropy=0.9, budget=2500).collect())
+    assert draw(docs) == draw(docs.repartition(7).orderBy(F.desc("id")))
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.range(30).selectExpr("concat('h', id) as src", "concat('h', id + 1) as dst")
+    seeds = spark.createDataFrame([("h0", 1.0)], "host string, weight double")
+    got = {r.host: r.score for r in url_trust.spread(links, seeds).collect()}
+    assert len(got) == 31 and got["h30"] == pytest.approx(0.3 * 0.7 ** 30)
+
+
+def test_pivot_search_survives_an_outlier(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(50)] + [(50, [2e7, 0.0])]
+    found = pivot_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 6, k=2).orderBy("rank").collect()
+    assert [(r.id, r.score) for r in found] == [(50, 6 * 256 * int(2e7) * 256), (13, 37 * 256 * 256)]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (2, text), (2, text), (3, "something else entirely, said by no one before"), (3, "a third row with the id of the second"), (None, text)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
+
+
+def test_corpus_pipeline_from_end_to_end(spark, tmp_path):
+    """Made-up texts: two languages, copies, junk, an empty text and a NULL."""
+    rnd = random.Random(9)
+    parts = {"aa": ["ba", "lo", "mi", "tu", "ren"], "bb": ["sch", "ung", "keit", "ver", "zu"]}
+    rows = []
+    for i in range(120):
+        lang = ("aa", "bb")[i % 2]
+        text = " ".join("".join(rnd.choices(parts[lang], k=rnd.randint(1, 4))) for _ in range(40))
+        rows.append((i, "$$$ 99 !! " * 30 if i % 4 == 3 else text, lang, ("web", None)[i % 3 == 0]))
+    rows += [(200 + i, rows[0][1], "aa", "web") for i in range(5)] + [(300, "", None, "web"), (301, None, "aa", None)]
+    docs = [(i, t, lang, source, len(t or "")) for i, t, lang, source in rows]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 4 != 3), 0) for i in range(0, 120)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in out} == {i for i in range(120) if i % 4 != 3}
+    assert all(r.token_ids for r in out)
