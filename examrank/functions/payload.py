@@ -1,14 +1,17 @@
 """Reading the JSON answer payload of a sheet, entirely with Spark built-ins.
 
 A payload is *valid* when it is strict JSON text (RFC 8259) with optional
-surrounding JSON white space.  Spark's ``try_parse_json`` is strict about the
-grammar but stops after the first complete value, so ``[1] x`` would pass.
-Wrapping the text once as an object member (``{"a": <text>}``) and once as an
-array element (``[<text>]``) closes that gap: trailing text after the value
-must then start with ``,`` or ``}`` in the first form and ``,`` or ``]`` in the
-second, and no continuation is legal in both.  Strict JSON allows repeated
-object keys, so the session must let the parser accept them (last one wins,
-see :func:`allow_repeated_keys`).
+surrounding JSON white space.  Spark's parser stops after the first complete
+value, so ``[1] x`` would pass.  The payload is therefore parsed as the first of
+two elements of an array, ``[<payload>,"<hash of the payload>"]``.  Text after
+the value would change the number of elements or cut the hash off, and a payload
+can't hold its own hash.  Strict JSON allows repeated object keys, so the session
+must let the parser accept them (last one wins, see :func:`allow_repeated_keys`).
+
+The parser would turn ``7.0`` into ``7``.  So each number is wrapped before the
+parse, as ``{"_number":"7.0"}``, and keeps its text; a payload that itself uses
+the key ``_number`` for a text is read as if that were a number.  Each payload is
+parsed once.
 
 Elements of an answer array are read with ``variant_get``; an element is
 *usable* when it is an object whose ``no_soal`` is an integral number or a
@@ -25,7 +28,9 @@ MISSING, INVALID, NOT_ARRAY, ARRAY = "missing", "invalid", "not_array", "array"
 
 _INT_TEXT = r"^-?[0-9]+\z"
 _FRACTION = r"^-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
-_JSON_NUMBER_START = r"^-?[0-9]"
+# The next number after whatever is not one: white space, punctuation, words and whole strings.
+_NEXT_NUMBER = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)')
 
 
 def allow_repeated_keys(spark: SparkSession | None = None) -> None:
@@ -34,58 +39,53 @@ def allow_repeated_keys(spark: SparkSession | None = None) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-# Spark's parser refuses longer numbers and strings unless told.  Its limit of 1,000 nested levels stays:
-# deeper values overflow the stack of the task, which ends the executor.
-_STRICT = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1),
+# Spark's parser refuses longer numbers and strings unless told.  Payloads may have 1,000 nested levels, beside
+# the two added here: deeper values overflow the stack of the task, which ends the executor.
+_STRICT = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1), "maxNestingDepth": "1002",
            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse(text: Column) -> Column:
-    return F.from_json(text, "variant", _STRICT)
-
-
-def parsed(payload: Column) -> Column:
-    """The payload as a VARIANT, NULL when it is not valid JSON."""
+def opened(payload: Column) -> Column:
+    """array<variant>: the payload's value alone; NULL when the payload is NULL or not valid JSON."""
     allow_repeated_keys()
-    return _parse(payload)
+    seal = F.lpad(F.hex(F.xxhash64(payload)), 16, "0")
+    numbers = F.regexp_replace(payload, _NEXT_NUMBER, r'$1{"_number":"$2"}')
+    both = array_of(F.from_json(F.concat(F.lit("["), numbers, F.lit(',"'), seal, F.lit('"]')), "variant", _STRICT))
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == seal)
+    return F.when(whole, F.slice(both, 1, 1))
 
 
-def is_valid(payload: Column, variant: Column | None = None) -> Column:
-    """True when the payload is strict JSON text; NULL and '' are not valid.
-
-    ``variant`` is the payload already parsed, when the caller keeps it."""
-    as_member = F.concat(F.lit('{"a":'), payload, F.lit("}"))
-    as_element = F.concat(F.lit("["), payload, F.lit("]"))
-    variant = parsed(payload) if variant is None else variant
-    return F.coalesce(
-        variant.isNotNull()
-        & _parse(as_member).isNotNull()
-        & _parse(as_element).isNotNull(),
-        F.lit(False),
-    )
+def is_valid(payload: Column) -> Column:
+    """True when the payload is strict JSON text; NULL and '' are not valid."""
+    return opened(payload).isNotNull()
 
 
 def is_blank(payload: Column) -> Column:
     return payload.isNull() | (payload == F.lit(""))
 
 
-def state(payload: Column) -> Column:
-    """One of 'missing', 'invalid', 'not_array', 'array'."""
+def state(payload: Column, value: Column | None = None) -> Column:
+    """One of 'missing', 'invalid', 'not_array', 'array'; ``value`` is the payload :func:`opened`, when the caller keeps it."""
+    value = opened(payload) if value is None else value
     return (
         F.when(is_blank(payload), F.lit(MISSING))
-        .when(~is_valid(payload), F.lit(INVALID))
-        .when(elements(payload).isNull(), F.lit(NOT_ARRAY))
+        .when(value.isNull(), F.lit(INVALID))
+        .when(elements_of(value).isNull(), F.lit(NOT_ARRAY))
         .otherwise(F.lit(ARRAY))
     )
 
 
 def elements(payload: Column) -> Column:
     """The top-level array as ``array<variant>``; NULL for any other value."""
-    return array_of(parsed(payload))
+    return elements_of(opened(payload))
+
+
+def elements_of(value: Column) -> Column:
+    """The elements of an :func:`opened` payload; NULL unless it is an array."""
+    return array_of(F.get(value, F.lit(0)))
 
 
 def array_of(variant: Column) -> Column:
-    """A parsed payload's top-level array as ``array<variant>``, else NULL."""
     return F.try_variant_get(variant, "$", "array<variant>")
 
 
@@ -94,29 +94,29 @@ def field(element: Column, name: str) -> Column:
     return F.try_variant_get(element, f"$.{name}", "variant")
 
 
+def _number(value: Column) -> Column:
+    """Text of a JSON number as the payload had it, else NULL."""
+    return F.try_variant_get(value, "$._number", "string")
+
+
 def scalar_text(value: Column) -> Column:
     """Decoded text of a JSON string, JSON text of a number or boolean, and
     NULL for a missing member, ``null``, an object or an array."""
     js = F.to_json(value)
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(js.startswith('"'), F.try_variant_get(value, "$", "string"))
-        .when((js == F.lit("null")) | js.startswith("{") | js.startswith("["),
-              F.lit(None).cast("string"))
-        .otherwise(js)
+        F.when(js.startswith('"') | js.isin("true", "false"), F.try_variant_get(value, "$", "string"))
+        .otherwise(_number(value))
     )
 
 
 def integral(value: Column, target: str = "int") -> Column:
     """Integer held by a JSON number with an integral value or by a string of
     decimal digits; NULL for anything else or out of range of ``target``."""
-    js = F.to_json(value)
-    as_double = F.try_variant_get(value, "$", "double")
-    as_text = F.try_variant_get(value, "$", "string")
+    number = _number(value)
+    text = F.when(F.to_json(value).startswith('"'), F.try_variant_get(value, "$", "string"))
+    as_double = number.try_cast("double")
     return (
-        F.when(js.startswith('"'),
-               F.when(as_text.rlike(_INT_TEXT), as_text.try_cast(target)))
-        .when(js.rlike(_FRACTION), F.lit(None).cast(target))  # a double would round a long fraction away
-        .when(js.rlike(_JSON_NUMBER_START) & (as_double == F.floor(as_double)),
-              F.try_variant_get(value, "$", target))
+        F.when(text.isNotNull(), F.when(text.rlike(_INT_TEXT), text.try_cast(target)))
+        .when(number.rlike(_FRACTION), F.lit(None).cast(target))  # a double would round a long fraction away
+        .when(as_double == F.floor(as_double), number.try_cast("decimal(38,0)").try_cast(target))
     )

@@ -18,27 +18,6 @@ FLAT_COLUMNS = ("sheet_id", "position", "user_id", "exam_id", "subject_id",
                 "item_no", "status", "answer", "track")
 
 
-def _elements(sheets: DataFrame) -> DataFrame:
-    """(sheet columns, position, element) for every element of valid arrays."""
-    pj = F.col("answers_json")
-    # One projection holds the strict check and the elements, so the payload
-    # is parsed once for both (common subexpression).  The outer explode keeps
-    # Catalyst from copying that projection into an inferred filter; the NULL
-    # rows it gives for invalid payloads have no item and are dropped later.
-    v = P.parsed(pj)
-    return (
-        sheets.select(
-            F.col("id").alias("sheet_id"), "user_id", "exam_id", "subject_id",
-            F.col("track").alias("sheet_track"),
-            F.when(P.is_valid(pj, v), P.array_of(v)).alias("_elements"),
-        )
-        .select(
-            "sheet_id", "user_id", "exam_id", "subject_id", "sheet_track",
-            F.posexplode_outer("_elements").alias("position", "element"),
-        )
-    )
-
-
 def _element_values(element: Column):
     return dict(
         item_no=P.integral(P.field(element, "no_soal"), "int"),
@@ -48,28 +27,33 @@ def _element_values(element: Column):
     )
 
 
-def _raw_rows(latest: DataFrame, element_subject: bool = False) -> DataFrame:
-    """Usable elements with their raw values; with ``element_subject`` the
-    subject is the element's ``id_mapel`` when integral."""
+def read_payloads(latest: DataFrame, element_subject: bool = False) -> DataFrame:
+    """Every element of each sheet's array with its raw values, and ``valid``: is the payload JSON?
+
+    A sheet without elements has one row, so a sheet's first row (``position``
+    NULL or 0) stands for the sheet.  ``item_no`` is NULL where the element is
+    not usable.  With ``element_subject`` the subject is the element's
+    ``id_mapel`` when integral."""
+    opened = latest.select(
+        F.col("id").alias("sheet_id"), "user_id", "exam_id", "subject_id", F.col("track").alias("sheet_track"),
+        P.opened(F.col("answers_json")).alias("_value"))
+    # The outer explode keeps Catalyst from copying the parse into an inferred filter.
+    each = opened.select("sheet_id", "user_id", "exam_id", "subject_id", "sheet_track", F.col("_value").isNotNull().alias("valid"),
+                         F.posexplode_outer(P.elements_of(F.col("_value"))).alias("position", "element"))
     e = F.col("element")
-    vals = _element_values(e)
     subject = F.col("subject_id")
     if element_subject:
         subject = F.coalesce(P.integral(P.field(e, "id_mapel"), "bigint"), subject)
-    return (
-        _elements(latest)
-        .select(
-            "sheet_id", F.col("position").cast("int").alias("position"),
-            "user_id", "exam_id", subject.alias("subject_id"),
-            vals["item_no"].alias("item_no"), vals["status"].alias("status"),
-            vals["answer"].alias("answer"), vals["track"].alias("track"),
-            "sheet_track",
-        )
-        .where(F.col("item_no").isNotNull())
-    )
+    return each.select("sheet_id", F.col("position").cast("int").alias("position"), "user_id", "exam_id", subject.alias("subject_id"),
+                       *(v.alias(name) for name, v in _element_values(e).items()), "sheet_track", "valid")
+
 
+def _raw_rows(latest: DataFrame, element_subject: bool = False) -> DataFrame:
+    """Usable elements with their raw values."""
+    return read_payloads(latest, element_subject).where(F.col("item_no").isNotNull())
 
-def _cleaned(raw: DataFrame) -> DataFrame:
+
+def cleaned(raw: DataFrame) -> DataFrame:
     """Blanks for missing status and answer, inherited track, no quotes."""
     element_track = F.col("track")
     track = (
@@ -104,20 +88,20 @@ def clean_answers(raw: DataFrame, sheets: DataFrame) -> DataFrame:
     :func:`flatten_sheets`, which does the same without a join."""
     sheet_tracks = sheets.select(F.col("id").alias("sheet_id"),
                                  F.col("track").alias("sheet_track"))
-    return _cleaned(raw.join(sheet_tracks, "sheet_id", "left"))
+    return cleaned(raw.join(sheet_tracks, "sheet_id", "left"))
 
 
 def flatten_sheets(latest: DataFrame) -> DataFrame:
     """Cleaned answer rows of the valid sheets in ``latest`` (batch rules):
     explode and clean fused, with no join back to the sheets."""
-    return _cleaned(_raw_rows(latest))
+    return cleaned(_raw_rows(latest))
 
 
 def explode_answers_single(latest: DataFrame) -> DataFrame:
     """Single-candidate flattening: the subject is the element's ``id_mapel``
     when integral, else the sheet's; rows come out cleaned.  NULL and ''
     payloads read as empty arrays, invalid ones give no rows."""
-    return _cleaned(_raw_rows(latest, element_subject=True))
+    return cleaned(_raw_rows(latest, element_subject=True))
 
 
 def rejected_sheets(latest: DataFrame) -> DataFrame:
@@ -133,13 +117,12 @@ def validate_sheets(sheets: DataFrame) -> DataFrame:
     """Every sheet row: payload state, element counts and currency.
 
     Payloads are read before the sheets are shuffled, so only the findings travel."""
-    pj = F.col("answers_json")
-    elems = P.elements(pj)
-    usable = F.filter(elems, lambda e: P.integral(P.field(e, "no_soal"), "int").isNotNull())
+    read = sheets.withColumn("_value", P.opened(F.col("answers_json"))).select(
+        "id", *SHEET_KEY, P.state(F.col("answers_json"), F.col("_value")).alias("payload_state"), P.elements_of(F.col("_value")).alias("_elements"))
+    usable = F.filter("_elements", lambda e: P.integral(P.field(e, "no_soal"), "int").isNotNull())
     is_array = F.col("payload_state") == P.ARRAY
-    found = sheets.withColumn("payload_state", P.state(pj)).select(
-        "id", *SHEET_KEY, "payload_state", F.when(is_array, F.size(elems)).alias("n_elements"),
-        F.when(is_array, F.size(usable)).alias("n_usable"))
+    found = read.select("id", *SHEET_KEY, "payload_state", F.when(is_array, F.size("_elements")).alias("n_elements"),
+                        F.when(is_array, F.size(usable)).alias("n_usable"))
     return is_latest_flag(found).select("id", "payload_state", "n_elements", "n_usable", "is_latest")
 
 

@@ -2,10 +2,15 @@
 
 import json
 import re
+from decimal import Decimal
 
 INT_TEXT = re.compile(r"-?[0-9]+")
 
 
+class Number(str):
+    """A JSON number, as its text."""
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -15,7 +20,7 @@ def payload_state(p):
     if p is None or p == "":
         return "missing", None
     try:
-        v = json.loads(p, parse_constant=_reject_constant)
+        v = json.loads(p, parse_constant=_reject_constant, parse_int=Number, parse_float=Number)
     except ValueError:
         return "invalid", None
     return ("array", v) if isinstance(v, list) else ("not_array", None)
@@ -24,15 +29,15 @@ def payload_state(p):
 def integral(x, bits=32):
     if isinstance(x, bool) or x is None:
         return None
-    if isinstance(x, float):
-        if x != x or x in (float("inf"), float("-inf")) or x != int(x):
+    if isinstance(x, Number):
+        if Decimal(x) != int(Decimal(x)):
             return None
-        x = int(x)
+        x = int(Decimal(x))
     elif isinstance(x, str):
         if not INT_TEXT.fullmatch(x):
             return None
         x = int(x)
-    elif not isinstance(x, int):
+    else:
         return None
     return x if -(2 ** (bits - 1)) <= x < 2 ** (bits - 1) else None
 
@@ -40,7 +45,7 @@ def integral(x, bits=32):
 def text(x):
     if x is None or isinstance(x, (dict, list)):
         return None
-    return x if isinstance(x, str) else json.dumps(x)
+    return str(x) if isinstance(x, str) else json.dumps(x)
 
 
 def explode(sheet_id, user_id, exam_id, subject_id, payload):

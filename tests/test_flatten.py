@@ -24,6 +24,9 @@ EDGE_PAYLOADS = [
     '[{"no_soal":1,"jawaban":"say \\"hi\\"","status":"Benar","peminatan":null}]',
     '[{"no_soal":1,"jawaban":{"x":1},"status":[1],"peminatan":""}]',
     '[{"no_soal":"01"},{"no_soal":" 3"},{"no_soal":-4},{"no_soal":99999999999}]',
+    '[{"no_soal":1,"status":7.0,"jawaban":1.50,"peminatan":1e2},{"no_soal":2,"jawaban":-0.0,"status":' + "9" * 50 + "}]",
+    '[{"no_soal":3,"jawaban":"C7 \\\\","status":"-1 \\" 2","peminatan":true}]', '[{"no_soal":4,"jawaban":"' + "\\n" * 50000 + '","status":0}]',
+    "[01]", "[1.]", "[-]", "[1 2]", "[.5]", "[+1]", "[1e]", "-5", '"7"', '[1],["', '["', "[" * 900 + "1" + "]" * 900,
     '[NaN]', ' []', '[{"no_soal":1e0}]',
 ]
 
@@ -68,6 +71,15 @@ def test_edge_specific_values(spark, edge_sheets):
     assert {11, 12, 13, 15, 16, 17, 18} <= rej and not {9, 10, 14} & rej
 
 
+def test_numbers_keep_their_text(spark):
+    """Made-up answers that are numbers."""
+    texts = ["7.0", "1.50", "1e2", "-0.0", "9" * 50]
+    payload = "[" + ",".join(f'{{"no_soal":{i}.0,"jawaban":{t},"status":"{t}"}}' for i, t in enumerate(texts)) + "]"
+    sheet = spark.createDataFrame([(1, 1, 1, 1, payload, "", 0, 0, 0)], schemas.SHEETS)
+    assert [(r.item_no, r.answer, r.status) for r in FL.explode_answers(sheet).orderBy("position").collect()] == \
+        [(i, t, t) for i, t in enumerate(texts)]
+
+
 def test_clean_answers(spark, edge_sheets):
     cleaned = {(r.sheet_id, r.position): r for r in FL.flatten_sheets(edge_sheets).collect()}
     r = cleaned[(20, 0)]
