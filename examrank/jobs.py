@@ -353,8 +353,7 @@ def ingest_and_process(spark, tables_dir):
     """Ingest, then process every exam; returns the listed exams' standings."""
     store = open_store(spark, tables_dir)
     exams = store["exams"]
-    B.ingest_exam(store, exams)
-    B.process_exam(store, exams)
+    B.ingest_and_process(store, exams)
     return store["standings"].join(exams.select("exam_id"), "exam_id", "left_semi")
 
 
@@ -386,19 +385,14 @@ def announce_exams(spark, tables_dir, exam_ids):
     chosen = store["exams"].where(F.col("exam_id").isin([int(e) for e in exam_ids]))
     ids = PB.exam_id_list(chosen)
     if ids:
-        B.ingest_exam(store, chosen)
-        B.process_exam(store, chosen)
+        B.ingest_and_process(store, chosen)
     return RK.leaderboard(store["standings"], store["users"], store["provinces"], ids)
 
 
 def published_standings(spark, tables_dir):
     """Standings as seen by a reader from before a new publication, and by one from after it."""
     store = open_store(spark, tables_dir)
-    exams = store["exams"]
-    PUB.publish_exams(store, PB.exam_id_list(exams.select("exam_id").union(store["standings"].select("exam_id"))))
-    before = PUB.current_versions(store)
-    B.ingest_and_process(store, exams)
-    PUB.publish_exams(store, PB.exam_id_list(exams))
-    seen = [PUB.read_published(store, "standings", versions).select(F.lit(reader).alias("reader"), "*")
-            for reader, versions in (("before", before), ("after", PUB.current_versions(store)))]
+    before = PUB.open_reader(store)
+    B.ingest_and_process(store, store["exams"])
+    seen = [store["standings"].select(F.lit(name).alias("reader"), "*") for name, store in (("before", before), ("after", PUB.open_reader(store)))]
     return seen[0].unionByName(seen[1])

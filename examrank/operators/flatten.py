@@ -128,10 +128,15 @@ def validate_sheets(sheets: DataFrame) -> DataFrame:
 
 def audit_sheets(sheets: DataFrame, exams: DataFrame) -> DataFrame:
     """Per exam in ``exams``: latest sheets, valid payloads and a verdict."""
+    checked = sheets.join(exams.select("exam_id"), "exam_id", "left_semi").select(
+        "id", *SHEET_KEY, P.is_valid(F.col("answers_json")).alias("valid"))
+    return audit_counts(latest_sheets(checked), exams)
+
+
+def audit_counts(latest: DataFrame, exams: DataFrame) -> DataFrame:
+    """The audit from one row per latest sheet: ``exam_id`` and ``valid``."""
     listed = exams.select("exam_id").distinct()
-    checked = sheets.join(listed, "exam_id", "left_semi").select("id", *SHEET_KEY, P.is_valid(F.col("answers_json")).alias("valid"))
-    counts = latest_sheets(checked).groupBy("exam_id").agg(
-        F.count(F.lit(1)).alias("n_latest"), F.count_if("valid").alias("n_valid"))
+    counts = latest.groupBy("exam_id").agg(F.count(F.lit(1)).alias("n_latest"), F.count_if("valid").alias("n_valid"))
     out = listed.join(counts, "exam_id", "left").select(
         "exam_id",
         F.coalesce("n_latest", F.lit(0)).cast("bigint").alias("n_latest"),

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from examrank.operators.flatten import audit_sheets
+from examrank.operators.flatten import audit_counts, cleaned, read_payloads
 from examrank.operators.ranking import (STANDINGS_COLUMNS, RANKING_YEAR, attach_profile,
                                         leaderboard_rows, rank_exam)
 from examrank.operators.scoring import exams_with_scheme, score_civil_service, score_exams
 from examrank.operators.versions import latest_answers, latest_sheets
 from examrank.operators.weighting import (REWEIGHT, apply_item_weights, item_weights,
                                           weighting_plan)
-from examrank.plans.publish import (exam_id_list, flattened_exam_answers, number_flat_rows,
-                                    review_answer_rows, review_sheet_rows)
+from examrank.plans.publish import exam_id_list, number_flat_rows, review_answer_rows, review_sheet_rows
+from examrank.session import stored
 from examrank.sources.store import ExamStore
 
 INGEST_REPORT = T.StructType([
@@ -35,18 +35,18 @@ def ingest_exam(store: ExamStore, exams: DataFrame) -> DataFrame:
     """Rebuild the answer rows of every exam whose audit is 'ok' from its
     latest valid sheets; other exams keep theirs.  Returns one report row
     per exam: verdict, latest sheets, valid payloads and rows inserted."""
-    spark = store.spark
-    audit = audit_sheets(store["sheets"], exams).collect()
+    # One pass over the payloads yields both the audit's counts and the answers.
+    read = stored(read_payloads(latest_sheets(store["sheets"].join(exams.select("exam_id"), "exam_id", "left_semi"))))
+    audit = audit_counts(read.where("coalesce(position, 0) = 0"), exams).collect()
     ok = sorted(int(r.exam_id) for r in audit if r.verdict == "ok")
     inserted: dict[int, int] = {}
     if ok:
-        flat = flattened_exam_answers(store["sheets"], ok).checkpoint()
-        rows = number_flat_rows(flat, store, "answer_rows")
-        store.replace_exams("answer_rows", rows, ok)
+        flat = cleaned(read.where(F.col("item_no").isNotNull() & F.col("exam_id").isin(ok)))
+        store.replace_exams("answer_rows", number_flat_rows(flat, store, "answer_rows"), ok)
         inserted = {int(r[0]): int(r[1]) for r in flat.groupBy("exam_id").count().collect()}
     report = [(int(r.exam_id), r.verdict, int(r.n_latest), int(r.n_valid),
                inserted.get(int(r.exam_id), 0) if r.verdict == "ok" else 0) for r in audit]
-    return spark.createDataFrame(report, INGEST_REPORT)
+    return store.spark.createDataFrame(report, INGEST_REPORT)
 
 
 def weights_after_process(questions: DataFrame, answers: DataFrame, exams: DataFrame,
@@ -80,18 +80,18 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
 
     Reweights the questions of exams that are due, scores each exam under its
     scheme, and replaces the exams' standings, review answers and review
-    sheets.  All new rows are staged before the first table changes, then the
-    partitions are swapped in, standings last; a rerun after any swap ends
-    with the same tables.  Answers are used as stored (no ingest)."""
+    sheets.  All four tables change at once at the end, so a run that stops
+    before leaves them as they were; ``after_write`` is called when a table's new
+    rows are written.  Answers are used as stored (no ingest)."""
     spark = store.spark
     exams = exams.select("exam_id", "exam_type").checkpoint()
     ids = exam_id_list(exams)
     questions = store["questions"]
     # Latest sheets and answers of the listed exams feed the weights, every
-    # scheme and both review tables.
+    # scheme and both review tables; each is worked out once.
     listed = F.col("exam_id").isin(ids) if ids else F.lit(False)
-    sheets = latest_sheets(store["sheets"].where(listed))
-    answers = latest_answers(store["answer_rows"].where(listed))
+    sheets = stored(latest_sheets(store["sheets"].where(listed)))
+    answers = stored(latest_answers(store["answer_rows"].where(listed)))
 
     plan = weighting_plan(questions, exams).join(exams_with_scheme(exams), "exam_id")
     subjects_per_exam = questions.groupBy("exam_id").agg(F.countDistinct("subject_id").alias("n_subjects"))
@@ -104,30 +104,31 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     ).checkpoint()
     reweighted = [int(r.exam_id) for r in report.where(F.col("skip_reason").isNull()).select("exam_id").collect()]
 
-    new_questions = weights_after_process(questions, answers, exams, latest=True)
+    new_questions = stored(weights_after_process(questions, answers, exams, latest=True))
     rankings = exam_rankings(exams, sheets, answers, new_questions, store["subjects"],
                              store["users"], store["profiles"], year, reweight=False, latest=True)
     review_answers = review_answer_rows(answers, ids, store, latest=True)
     review_sheets = review_sheet_rows(sheets, ids, latest=True)
 
-    staged = [
-        ("questions", store.stage("questions", new_questions.where(F.col("exam_id").isin(reweighted)
-                                                                   if reweighted else F.lit(False))), reweighted),
-        ("review_answers", store.stage("review_answers", review_answers), ids),
-        ("review_sheets", store.stage("review_sheets", review_sheets), ids),
-        ("standings", store.stage("standings", rankings), ids),
-    ]
-    for name, st, exam_ids in staged:
-        st.commit(exam_ids)
+    staged = []
+    for name, rows, exam_ids in (
+            ("questions", new_questions.where(F.col("exam_id").isin(reweighted) if reweighted else F.lit(False)), reweighted),
+            ("review_answers", review_answers, ids), ("review_sheets", review_sheets, ids), ("standings", rankings, ids)):
+        staged.append(store.stage(name, rows, exam_ids=exam_ids))
         if after_write is not None:
             after_write(name)
+    store.commit(*staged)
     return spark.createDataFrame(report.collect(), PROCESS_REPORT)
 
 
 def ingest_and_process(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR) -> DataFrame:
-    """Ingest every ready exam, then process every exam; returns the reports."""
-    ingest = ingest_exam(store, exams)
-    process = process_exam(store, exams, year)
+    """Ingest every ready exam, then process every exam; returns the reports.
+
+    All tables change at once at the end, so a reader sees an exam's new
+    answers, weights, standings and review tables together, or none of them."""
+    with store.together():
+        ingest = ingest_exam(store, exams)
+        process = process_exam(store, exams, year)
     return ingest.join(process, "exam_id", "outer")
 
 

@@ -1,129 +1,34 @@
 """Atomic publication: readers see all of an exam's new tables or all old ones.
 
-The working store swaps one table at a time, so a reader between two swaps
-could see new standings next to old review answers.  Publication adds a
-read-only view on top: each run writes the exam's answers, weights,
-standings and review tables into a fresh version folder
-``published/exam_id=<e>/v=<version>/<table>``, and only then creates the
-exam's next pointer file ``_POINTER-<seq>`` naming that version.  Creating a
-file by rename is atomic, and readers follow the highest pointer of each
-exam, so they never mix versions.  Older versions stay until removed by a
-retention job.
+A store changes by versions.  `ingest_and_process` makes one version of all its
+writes, and a reader stays with the version it opened, however many follow.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examrank import schemas
-from examrank.plans import batch as B
-from examrank.plans.publish import exam_id_list
-from examrank.sources.store import PARTITION, ExamStore
+from examrank.plans.batch import ingest_and_process
+from examrank.sources.store import ExamStore
 
 PUBLISHED_TABLES = ("answer_rows", "questions", "standings", "review_answers", "review_sheets")
-POINTER = "_POINTER-"
 
 
-def _root(store: ExamStore) -> str:
-    return f"{store.root}/published"
-
-
-def _pointers(store: ExamStore, exam_dir: str) -> list[str]:
-    if not store._exists(exam_dir):
-        return []
-    return sorted(s.getPath().getName() for s in store._fs.listStatus(store._Path(exam_dir))
-                  if s.isFile() and s.getPath().getName().startswith(POINTER))
-
-
-def _read_text(store: ExamStore, path: str) -> str:
-    stream = store._fs.open(store._Path(path))
-    try:
-        reader = store.spark.sparkContext._jvm.java.io.BufferedReader(
-            store.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _write_text(store: ExamStore, path: str, text: str) -> None:
-    out = store._fs.create(store._Path(path), False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def current_versions(store: ExamStore) -> dict[int, str]:
-    """The published version folder of every exam (one small file per exam)."""
-    root = _root(store)
-    out = {}
-    for d in store._list_dirs(root, f"{PARTITION}="):
-        pointers = _pointers(store, f"{root}/{d}")
-        if pointers:
-            out[int(d.split("=", 1)[1])] = _read_text(store, f"{root}/{d}/{pointers[-1]}")
-    return out
-
-
-def read_published(store: ExamStore, name: str, versions: dict[int, str] | None = None) -> DataFrame:
-    """Table ``name`` as readers see it: each exam's current version.
-
-    To read several tables of the same versions, take `current_versions` once
-    and pass it to every read; later publications then don't show."""
-    schema = schemas.TABLES[name]
-    versions = current_versions(store) if versions is None else versions
-    paths = [f"{v}/{name}" for v in versions.values() if store._exists(f"{v}/{name}")]
-    if not paths:
-        return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-
-
-def publish_exams(store: ExamStore, exam_ids: list[int]) -> dict[int, str]:
-    """Publish the store's current tables of ``exam_ids`` as new versions.
-
-    One Spark write per table covers every exam; then, per exam, its folders
-    are moved under a new version and its next pointer is created."""
-    version = uuid.uuid4().hex
-    root = _root(store)
-    staging = f"{root}/_staging/{version}"
-    listed = F.col(PARTITION).isin(exam_ids) if exam_ids else F.lit(False)
-    for name in PUBLISHED_TABLES:
-        rows = store[name].where(listed).select(*schemas.TABLES[name].fieldNames())
-        rows.withColumn("_exam", F.col(PARTITION)).hint("rebalance", "_exam").write \
-            .partitionBy("_exam").parquet(f"{staging}/{name}")
-    published = {}
-    for e in exam_ids:
-        target = f"{root}/{PARTITION}={e}/v={version}"
-        store._fs.mkdirs(store._Path(target))
-        for name in PUBLISHED_TABLES:
-            src = f"{staging}/{name}/_exam={e}"
-            if store._exists(src):
-                store._rename(src, f"{target}/{name}")
-        seq = len(_pointers(store, f"{root}/{PARTITION}={e}")) + 1
-        tmp = f"{root}/_staging/{version}-{e}.pointer"
-        _write_text(store, tmp, store._fs.makeQualified(store._Path(target)).toString())
-        store._rename(tmp, f"{root}/{PARTITION}={e}/{POINTER}{seq:08d}")
-        published[e] = target
-    store._delete(staging)
-    return published
+def open_reader(store: ExamStore) -> ExamStore:
+    """The store as it is now; later publications don't show in it."""
+    return store.at(store.version())
 
 
 def publish_exam_atomically(store: ExamStore, exams: DataFrame) -> DataFrame:
-    """Ingest and process the exams on the working store, then publish each
-    exam's answers, weights, rankings and review tables as one version.
-    Returns, per exam and table, the published row count as readers see it."""
-    B.ingest_exam(store, exams)
-    B.process_exam(store, exams)
-    ids = exam_id_list(exams)
-    publish_exams(store, ids)
-    snapshot = current_versions(store)
-    counts = None
-    for name in PUBLISHED_TABLES:
-        c = read_published(store, name, snapshot).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")) \
-            .withColumn("table_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    versions = store.spark.createDataFrame(
-        [(e, v.rsplit("v=", 1)[-1]) for e, v in snapshot.items()], "exam_id bigint, version string")
-    return versions.join(counts, PARTITION, "left").select(PARTITION, "version", "table_name", "rows")
+    """Ingest and process the exams, and publish the result as one version.
+
+    Returns the row count of each exam and table as a new reader sees them, with
+    the version; a table without rows of an exam has none here."""
+    ingest_and_process(store, exams)
+    reader = open_reader(store)
+    counts = [reader[name].join(exams.select("exam_id"), "exam_id", "left_semi").groupBy("exam_id").agg(F.count("*").alias("rows"))
+              .select("exam_id", F.lit(str(reader.version())).alias("version"), F.lit(name).alias("table_name"), "rows") for name in PUBLISHED_TABLES]
+    return reduce(DataFrame.unionByName, counts)

@@ -1,8 +1,7 @@
 """Table updates: answer rows, review copies and the question bank.
 
 Each function computes the new rows with DataFrame operations and hands them
-to :class:`~examrank.sources.store.ExamStore`, which stages and swaps whole
-``exam_id`` partitions.  New ids are derived from the data (sheet id and
+to :class:`~examrank.sources.store.ExamStore`, which replaces whole partitions.  New ids are derived from the data (sheet id and
 array position, or the source row id) plus the table's current maximum, so
 a retried task or a rerun produces the same ids.
 """
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from examrank.operators.flatten import explode_answers_single, flatten_sheets
 from examrank.operators.versions import latest_answers, latest_sheets
-from examrank.sources.store import BUCKET, ExamStore
+from examrank.sources.store import ExamStore, Staged
 
 ANSWER_COLUMNS = ("id", "user_id", "exam_id", "subject_id", "item_no", "status", "answer", "track")
 PAIR = ("exam_id", "user_id")
@@ -81,30 +80,14 @@ def single_answer_rows(sheets: DataFrame, keys: DataFrame) -> DataFrame:
     return explode_answers_single(latest_sheets(sheets.join(keys.select(*PAIR), list(PAIR), "left_semi")))
 
 
-class Upsert:
-    """Staged rows of one table for an upsert, with the partitions to swap."""
-
-    def __init__(self, staged, parts):
-        self.staged, self.parts = staged, parts
-
-    def commit(self) -> None:
-        self.staged.commit_buckets(self.parts)
-
-
-def stage_upsert(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFrame) -> Upsert:
+def stage_upsert(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFrame) -> Staged:
     """Stage table ``name`` with every row of the (exam, user) ``keys``
     replaced by ``new_rows``; other pairs keep their rows.  Only the
-    (exam, user bucket) partitions the keys fall in are rewritten."""
-    keyed = keys.select(*PAIR).distinct().withColumn(BUCKET, store.bucket_of(F.col("user_id")))
-    parts = [(int(r[0]), int(r[1])) for r in keyed.select("exam_id", BUCKET).distinct().collect()]
-    old = store.read_buckets(name, keyed)
-    kept = old.join(keyed.select(*PAIR), list(PAIR), "left_anti")
-    staged = store.stage(name, kept.unionByName(new_rows.select(*kept.columns)))
-    return Upsert(staged, parts)
-
-
-def upsert_pairs(store: ExamStore, name: str, keys: DataFrame, new_rows: DataFrame) -> None:
-    stage_upsert(store, name, keys, new_rows).commit()
+    (exam, user bucket) partitions the keys fall in are read and rewritten."""
+    keys = keys.select(*PAIR).distinct()
+    parts = store.parts_of(keys)
+    kept = store.read_parts(name, parts).join(keys, list(PAIR), "left_anti")
+    return store.stage(name, kept.unionByName(new_rows.select(*kept.columns)), parts)
 
 
 def replace_users(store: ExamStore, keys: DataFrame) -> None:
@@ -112,7 +95,7 @@ def replace_users(store: ExamStore, keys: DataFrame) -> None:
     keys = keys.select(*PAIR).where(F.col("exam_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
     flat = single_answer_rows(store.read_for_users("sheets", keys), keys).checkpoint()
     rows = number_flat_rows(flat, store, "answer_rows")
-    upsert_pairs(store, "answer_rows", keys, rows)
+    stage_upsert(store, "answer_rows", keys, rows).commit()
 
 
 # --- review copies -------------------------------------------------------------

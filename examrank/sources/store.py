@@ -1,28 +1,24 @@
-"""The exam store: Parquet tables partitioned by ``exam_id`` and, for tables
+"""The exam store: versions of tables partitioned by ``exam_id`` and, for tables
 keyed by candidate, also by a hash bucket of ``user_id``.
 
-Every write is staged first: Spark writes the new rows to a fresh folder, and
-only then are the affected partition folders swapped in by renames.  The
-renames are noted in one file first.  A job that dies before that leaves the
-table as it was; after it, the next one to open the store finishes them, so no
-row is lost either way.  A partition whose new row set is empty becomes an empty folder
-instead of keeping stale files (a dynamic partition overwrite would leave them).
-Replacing an exam swaps its whole ``exam_id=`` folder; upserting a few
-candidates swaps only the ``user_bucket=`` folders they hash to, so a refresh
-of a handful of candidates in a very large exam rewrites a small slice of it.
-The store can sit on top of a read-only source folder of ``<name>.parquet``
-files.  A partitioned table then holds only the partitions jobs have
-rewritten (copy on write); every other partition is read from the source,
-so opening a store costs nothing and a job writes only what it changes.
-Partition folders that exist in the store, even empty ones, hide the
-source's rows of that partition.
+A write never changes a file.  Spark writes the new rows of some partitions to a
+*layer*, a folder of its own, beside a list of the partitions that the layer
+replaces.  A small version file then names the layers of every table.  It appears
+at once, so readers see all tables of a commit or none, and a job that stops
+before it leaves the store as it was.  Layers that no version names are waste.
+
+The store lies over a read-only source folder of ``<name>.parquet`` files, the
+lowest layer of each table.  Opening a store costs nothing, and a job writes only
+the partitions that it changes.  A store has one writer at a time; readers may
+come at any moment and keep their version as long as they like.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,231 +29,224 @@ from examrank.sources.tables import read_table, table_file
 
 PARTITION = "exam_id"
 BUCKET = "user_bucket"
-COMPLETE = "_COMPLETE"
+LAYER = "layer"
 USER_TABLES = ("sheets", "answer_rows", "review_answers", "review_sheets", "standings", "refresh_results")
 EXAM_TABLES = ("questions",)
 DEFAULT_USER_BUCKETS = 16
+MOST_LAYERS = 24  # of a table; then they are merged into one
+
+# (exam_id, user_bucket)
+Part = tuple[int, int]
 
 
 def user_bucket(user_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
 
 
+def keys_of(name: str) -> list[str]:
+    """The columns that a table is partitioned by."""
+    return [PARTITION, BUCKET] if name in USER_TABLES else [PARTITION] if name in EXAM_TABLES else []
+
+
 class ExamStore:
     def __init__(self, spark: SparkSession, root: str, source: str | None = None,
-                 user_buckets: int = DEFAULT_USER_BUCKETS):
+                 user_buckets: int = DEFAULT_USER_BUCKETS, version: int | None = None):
+        """``version`` opens the store as it was then, for reading."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.source = source
         self.user_buckets = user_buckets
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fixed = version
+        self._pending: dict | None = None  # tables as the open commit will leave them
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._fs.mkdirs(self._Path(self.root))
-        self._made: set[str] = set()  # folders put in place by this object
-        self.recover()
 
-    # -- paths --------------------------------------------------------------
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # -- files ----------------------------------------------------------------
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
 
-    def _exists(self, p: str) -> bool:
-        return self._fs.exists(self._Path(p))
-
-    def _rename(self, src: str, dst: str) -> None:
-        self._fs.mkdirs(self._Path(dst).getParent())
-        if not self._fs.rename(self._Path(src), self._Path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def _delete(self, p: str) -> None:
-        self._fs.delete(self._Path(p), True)
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
-    def _list_dirs(self, p: str, prefix: str) -> list[str]:
-        if not self._exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(p))
-                if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    def _write_text(self, path: str, text: str) -> None:
+        """Put a whole new file in place at once."""
+        part = f"{self.root}/_parts/{uuid.uuid4().hex}"
+        out = self._fs.create(self._Path(part), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        self._fs.mkdirs(self._Path(path).getParent())
+        if self.exists(path) or not self._fs.rename(self._Path(part), self._Path(path)):
+            raise RuntimeError(f"{path} is there already: another job has changed the store")
+
+    def _names(self, folder: str) -> list[str]:
+        found = self._fs.listStatus(self._Path(folder)) if self.exists(folder) else []
+        return [name for s in found if not (name := s.getPath().getName()).startswith(".")]
+
+    # -- versions ---------------------------------------------------------------
+    def version(self) -> int:
+        """Number of the newest version; 0 is the source alone."""
+        return self._fixed if self._fixed is not None else max(map(int, self._names(f"{self.root}/versions")), default=0)
+
+    def at(self, version: int) -> "ExamStore":
+        """The store as it was at a version."""
+        return ExamStore(self.spark, self.root, self.source, self.user_buckets, version)
+
+    def _tables(self) -> dict[str, dict]:
+        """Per written table: ``base``, a layer in the source's place or NULL, and the ``layers`` above it."""
+        if self._pending is not None:
+            return self._pending
+        number = self.version()
+        return json.loads(self.read_text(f"{self.root}/versions/{number:010d}")) if number else {}
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commits inside make one version at the end.  Until then only this object sees them; an error drops them."""
+        if self._pending is not None:
+            yield
+            return
+        if self._fixed is not None:
+            raise RuntimeError("an old version can't be changed")
+        number, self._pending = self.version(), self._tables()
+        before = json.dumps(self._pending)
+        try:
+            yield
+            after = json.dumps(self._pending)
+        finally:
+            self._pending = None
+        if after != before:
+            self._write_text(f"{self.root}/versions/{number + 1:010d}", after)
 
     # -- reading ------------------------------------------------------------
-    def has(self, name: str) -> bool:
-        return self._exists(self.path(name))
-
-    def _source(self, name: str) -> DataFrame | None:
-        if self.source is not None and self._exists(table_file(self.source, name)):
-            return read_table(self.spark, table_file(self.source, name), name)
-        return None
-
-    def _partitioned(self, name: str) -> bool:
-        return name in USER_TABLES or name in EXAM_TABLES
-
-    def _complete(self, name: str) -> bool:
-        return self._exists(f"{self.path(name)}/{COMPLETE}")
-
-    def _overridden(self, name: str) -> DataFrame:
-        """(exam_id[, user_bucket]) of every partition folder in the store."""
-        table = self.path(name)
-        if name in USER_TABLES:
-            found = self._fs.globStatus(self._Path(f"{table}/{PARTITION}=*/{BUCKET}=*"))
-            rows = []
-            for st in (found or []):
-                p = st.getPath()
-                rows.append((int(p.getParent().getName().split("=", 1)[1]), int(p.getName().split("=", 1)[1])))
-            return self.spark.createDataFrame(rows, f"{PARTITION} bigint, {BUCKET} int")
-        rows = [(int(n.split("=", 1)[1]),) for n in self._list_dirs(table, f"{PARTITION}=")]
-        return self.spark.createDataFrame(rows, f"{PARTITION} bigint")
-
-    def _source_rest(self, name: str) -> DataFrame | None:
-        """Source rows of the partitions the store has not rewritten."""
-        src = self._source(name)
-        if src is None or self._complete(name):
-            return None
-        over = self._overridden(name)
-        if name in USER_TABLES:
-            cond = (src[PARTITION] == over[PARTITION]) & (self.bucket_of(src["user_id"]) == over[BUCKET])
-            return src.join(over, cond, "left_anti")
-        return src.join(over, PARTITION, "left_anti")
+    def _folder(self, kind: str, name: str, layer: str) -> str:
+        return f"{self.root}/{kind}/{name}/{LAYER}={layer}"
+
+    def _rows(self, name: str, layers: list[str]) -> DataFrame:
+        fields = schemas.TABLES[name].fields + [T.StructField(BUCKET, T.IntegerType())] * (name in USER_TABLES)
+        schema = T.StructType([*fields, T.StructField(LAYER, T.StringType())])
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows/{name}").parquet(*[self._folder("rows", name, x) for x in layers])
+
+    def _base(self, name: str, base: str | None) -> DataFrame:
+        if base:
+            rows = self._rows(name, [base]).drop(LAYER)
+        elif self.source is not None and self.exists(table_file(self.source, name)):
+            rows = read_table(self.spark, table_file(self.source, name), name)
+        else:
+            rows = self.spark.createDataFrame([], schemas.TABLES[name])
+        return rows.withColumn(BUCKET, self.bucket_of(F.col("user_id"))) if name in USER_TABLES and not base else rows
+
+    def _replaced(self, name: str, layers: list[str]) -> DataFrame:
+        """The partitions that the layers replace, each with the last layer that does."""
+        keys = keys_of(name)
+        schema = T.StructType([T.StructField(PARTITION, T.LongType()), T.StructField(BUCKET, T.IntegerType())][:len(keys)] + [T.StructField(LAYER, T.StringType())])
+        parts = self.spark.read.schema(schema).option("basePath", f"{self.root}/parts/{name}").parquet(*[self._folder("parts", name, x) for x in layers])
+        place = F.array_position(F.array(*map(F.lit, layers)), F.col(LAYER))
+        return parts.groupBy(*keys).agg(F.max_by(LAYER, place).alias(LAYER))
+
+    def _read(self, name: str, only: Column | None = None) -> DataFrame:
+        """Rows of a table with its partition columns; ``only`` selects partitions and prunes the scans."""
+        table = self._tables().get(name, {"base": None, "layers": []})
+        cut = (lambda rows: rows) if only is None else (lambda rows: rows.where(only))
+        base = cut(self._base(name, table["base"]))
+        if not table["layers"]:
+            return base
+        replaced = cut(self._replaced(name, table["layers"]))
+        keys = keys_of(name)
+        own = cut(self._rows(name, table["layers"])).join(replaced, [*keys, LAYER], "left_semi").drop(LAYER)
+        return own.unionByName(base.join(replaced, keys, "left_anti"))
 
     def read(self, name: str) -> DataFrame:
-        if not self.has(name):
-            src = self._source(name)
-            return src if src is not None else self.spark.createDataFrame([], schemas.TABLES[name])
-        own = read_table(self.spark, self.path(name), name)
-        if not self._partitioned(name):
-            return own
-        rest = self._source_rest(name)
-        return own if rest is None else own.unionByName(rest)
+        return self._read(name).select(*schemas.TABLES[name].fieldNames())
 
     __getitem__ = read
 
-    def read_buckets(self, name: str, parts: DataFrame) -> DataFrame:
-        """Rows of ``name`` in the (exam_id, user_bucket) partitions listed in
-        ``parts``; on the store's own files the semi join on partition
-        columns prunes the scan to those partitions."""
-        parts = parts.select(PARTITION, BUCKET).distinct()
+    def read_parts(self, name: str, parts: Iterable[Part]) -> DataFrame:
+        """Rows of a table keyed by candidate that lie in the given partitions.
 
-        def from_source(rows):
-            return rows.join(parts, (rows[PARTITION] == parts[PARTITION])
-                             & (self.bucket_of(rows["user_id"]) == parts[BUCKET]), "left_semi")
+        The partitions' exams and buckets are literal filters, so the scans skip all other folders."""
+        parts = sorted(set(parts))
+        exams, buckets = sorted({e for e, _ in parts}), sorted({b for _, b in parts})
+        rows = self._read(name, F.col(PARTITION).isin(exams) & F.col(BUCKET).isin(buckets) if parts else F.lit(False))
+        if len(parts) < len(exams) * len(buckets):
+            rows = rows.join(self.spark.createDataFrame(parts, f"{PARTITION} long, {BUCKET} int"), [PARTITION, BUCKET], "left_semi")
+        return rows.select(*schemas.TABLES[name].fieldNames())
 
-        if not self.has(name):
-            return from_source(self.read(name))
-        schema = T.StructType(schemas.TABLES[name].fields + [T.StructField(BUCKET, T.IntegerType())])
-        raw = self.spark.read.schema(schema).parquet(self.path(name))
-        own = raw.join(parts, [PARTITION, BUCKET], "left_semi").select(*schemas.TABLES[name].fieldNames())
-        rest = self._source_rest(name)
-        return own if rest is None else own.unionByName(from_source(rest))
+    def parts_of(self, keys: DataFrame) -> list[Part]:
+        """The partitions of the (exam_id, user_id) ``keys``; there is one entry per exam and bucket at most."""
+        found = keys.where(f"{PARTITION} is not null").select(PARTITION, self.bucket_of(F.col("user_id")).alias(BUCKET)).distinct()
+        return sorted((int(e), int(b)) for e, b in found.collect())
 
     def read_for_users(self, name: str, keys: DataFrame) -> DataFrame:
-        """Rows of ``name`` in the user buckets of the (exam_id, user_id)
-        ``keys``: every row of those candidates, read without scanning the
-        rest of the table."""
-        parts = keys.select(PARTITION, self.bucket_of(F.col("user_id")).alias(BUCKET))
-        return self.read_buckets(name, parts)
+        """Rows of ``name`` in the user buckets of the (exam_id, user_id) ``keys``: every row of
+        those candidates, read without scanning the rest of the table."""
+        return self.read_parts(name, self.parts_of(keys))
 
     def bucket_of(self, user_id: Column) -> Column:
         return user_bucket(user_id, self.user_buckets)
 
     # -- writing ------------------------------------------------------------
-    def _materialize(self, name: str) -> None:
-        """Prepare a table for its first write: a partitioned table starts as
-        an empty folder over the source; any other table is copied whole."""
-        if self.has(name):
-            return
-        if self._partitioned(name):
-            self._fs.mkdirs(self._Path(self.path(name)))
-        else:
-            self._write_whole(name, self.read(name))
-
-    def _write_whole(self, name: str, rows: DataFrame) -> None:
-        staged = self._stage(name, rows)
-        if self._partitioned(name):
-            self._fs.create(self._Path(f"{staged}/{COMPLETE}"), True).close()
-        self._commit([(staged, self.path(name))])
-
-    def _commit(self, moves: list[tuple[str, str]]) -> None:
-        """Put each new folder in the place of an old one, all or nothing.
-
-        The moves are first noted in one file.  Once it exists the commit
-        counts, and `recover` finishes it if this job stops on the way."""
-        note = f"{self.root}/_pending/{uuid.uuid4().hex}"
-        out = self._fs.create(self._Path(f"{note}.part"), False)
-        out.write(bytearray(json.dumps(moves).encode()))
-        out.close()
-        self._rename(f"{note}.part", note)
-        self._finish(note)
-        self._delete(note)
-
-    def _finish(self, note: str) -> None:
-        """Carry out the moves of a noted commit that are still to be done.
-
-        Replaced folders go to ``_trash``; only those that this object made
-        are deleted there, as others may still be wanted."""
-        trash = f"{self.root}/_trash/{note.rsplit('/', 1)[1]}"
-        for i, (new, old) in enumerate(json.loads(self._read_text(note))):
-            if self._exists(new):
-                if self._exists(old):
-                    self._rename(old, f"{trash}/{i}")
-                    if old in self._made:
-                        self._delete(f"{trash}/{i}")
-                self._rename(new, old)
-                self._made.add(old)
-
-    def _read_text(self, path: str) -> str:
-        stream = self._fs.open(self._Path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def recover(self) -> None:
-        """Finish commits of a job that stopped half-way; done when a store is
-        opened.  A store has one writer at a time."""
-        for name in self._list_files(f"{self.root}/_pending"):
-            if "." not in name:
-                self._finish(f"{self.root}/_pending/{name}")
-                self._rename(f"{self.root}/_pending/{name}", f"{self.root}/_pending/{name}.done")
-
-    def _stage(self, name: str, rows: DataFrame) -> str:
-        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+    def _write_rows(self, name: str, rows: DataFrame) -> str:
+        layer = uuid.uuid4().hex
+        keys = keys_of(name)
         out = rows.select(*schemas.TABLES[name].fieldNames())
-        # The rebalance hint gathers each partition's rows into few writers
-        # (AQE splits a skewed partition and merges small ones), so a write
-        # makes about one file per partition instead of one per task and
-        # partition.
-        if name in USER_TABLES:
+        if BUCKET in keys:
             out = out.withColumn(BUCKET, self.bucket_of(F.col("user_id")))
-            out.hint("rebalance", PARTITION, BUCKET).write.mode("errorifexists") \
-                .partitionBy(PARTITION, BUCKET).parquet(staged)
-        elif name in EXAM_TABLES:
-            out.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(staged)
+        # The hint gathers each partition's rows into few writers (AQE splits a skewed partition
+        # and merges small ones), so a write makes about one file per partition.
+        (out.hint("rebalance", *keys) if keys else out).write.partitionBy(*keys).parquet(self._folder("rows", name, layer))
+        return layer
+
+    def stage(self, name: str, rows: DataFrame, parts: Iterable[Part] | None = None, exam_ids: Iterable[int] | None = None) -> "Staged":
+        """Write ``rows`` as the only ones of the partitions ``parts``, or of all of ``exam_ids``.
+
+        Nothing is visible until the returned :class:`Staged` is committed.  A partition without new
+        rows ends empty; rows of other partitions are ignored."""
+        if parts is not None:
+            replaced = self.spark.createDataFrame(sorted(set(parts)), f"{PARTITION} long, {BUCKET} int")
         else:
-            out.write.mode("errorifexists").parquet(staged)
-        return staged
-
-    def stage(self, name: str, rows: DataFrame) -> "Staged":
-        """Write ``rows`` of ``name`` to a staging folder; nothing is visible
-        until the returned :class:`Staged` is committed."""
-        self._materialize(name)
-        return Staged(self, name, self._stage(name, rows))
+            replaced = self.spark.createDataFrame([(e,) for e in sorted({int(e) for e in exam_ids})], f"{PARTITION} long")
+            if name in USER_TABLES:
+                replaced = replaced.withColumn(BUCKET, F.explode(F.sequence(F.lit(0), F.lit(self.user_buckets - 1))))
+        layer = self._write_rows(name, rows)
+        replaced.coalesce(1).write.parquet(self._folder("parts", name, layer))
+        return Staged(self, name, layer)
+
+    def commit(self, *staged: "Staged") -> None:
+        """Make the staged rows of all given tables visible at once."""
+        with self.together():
+            for change in staged:
+                table = self._pending.setdefault(change.name, {"base": None, "layers": []})
+                table["layers"] = [*table["layers"], change.layer]
+                if len(table["layers"]) > MOST_LAYERS:
+                    table["layers"] = [self._merged(change.name, table["layers"])]
+
+    def _merged(self, name: str, layers: list[str]) -> str:
+        """One new layer with the partitions that these replace."""
+        replaced = self._replaced(name, layers)
+        layer = self._write_rows(name, self._rows(name, layers).join(replaced, [*keys_of(name), LAYER], "left_semi"))
+        replaced.drop(LAYER).coalesce(1).write.parquet(self._folder("parts", name, layer))
+        return layer
 
     def replace_exams(self, name: str, rows: DataFrame, exam_ids: Iterable[int]) -> None:
-        """Swap the partitions of ``exam_ids`` for ``rows`` (rows of other
-        exams are ignored); an exam without new rows ends with none."""
-        self.stage(name, rows).commit(exam_ids)
+        """Swap the rows of ``exam_ids`` for ``rows``; an exam without new rows ends with none."""
+        self.commit(self.stage(name, rows, exam_ids=exam_ids))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table; the source no longer shows through."""
-        self._write_whole(name, rows)
+        layer = self._write_rows(name, rows)
+        with self.together():
+            self._pending[name] = {"base": layer, "layers": []}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table keyed by candidate: the user-bucket partitions
-        the rows fall in are rewritten with their old rows and the new ones,
-        so a failure leaves them as they were."""
+        """Add rows to a table keyed by candidate: the partitions the rows fall in are
+        rewritten with their old rows and the new ones."""
         rows = rows.checkpoint()
-        parts = rows.select(PARTITION, self.bucket_of(F.col("user_id")).alias(BUCKET)).distinct()
-        keys = [(int(r[0]), int(r[1])) for r in parts.collect()]
-        old = self.read_buckets(name, parts)
-        self.stage(name, old.unionByName(rows.select(*old.columns))).commit_buckets(keys)
+        parts = self.parts_of(rows)
+        old = self.read_parts(name, parts)
+        self.commit(self.stage(name, old.unionByName(rows.select(*old.columns)), parts))
 
     def max_id(self, name: str, col: str = "id") -> int:
         """Highest id in a table, 0 when empty (a scan of the id column)."""
@@ -272,41 +261,18 @@ class ExamStore:
         only leaves a gap and a later job never reuses an id.  Only the first
         reservation of a table scans its id column."""
         folder = f"{self.root}/_ids/{name}"
-        marks = [int(n.split("-", 1)[1]) for n in self._list_files(folder) if n.startswith("upto-")]
+        marks = [int(n.split("-", 1)[1]) for n in self._names(folder) if n.startswith("upto-")]
         last = max(marks) if marks else self.max_id(name)
         upto = last + max(int(span), 0)
-        out = self._fs.create(self._Path(f"{folder}/upto-{upto:020d}"), False)
-        out.close()
+        self._fs.create(self._Path(f"{folder}/upto-{upto:020d}"), False).close()
         return last + 1
 
-    def _list_files(self, p: str) -> list[str]:
-        if not self._exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(p)) if s.isFile()]
-
 
 class Staged:
-    """New partitions of one table, written but not yet visible."""
-
-    def __init__(self, store: ExamStore, name: str, folder: str):
-        self.store, self.name, self.folder = store, name, folder
-
-    def _swap(self, parts: list[str], fill=()) -> None:
-        """Swap partition folders in; a partition without new rows becomes an
-        empty folder, and so do the sub-folders in ``fill`` of each."""
-        s = self.store
-        for part in parts:
-            s._fs.mkdirs(s._Path(f"{self.folder}/{part}"))
-            for sub in fill:
-                s._fs.mkdirs(s._Path(f"{self.folder}/{part}/{sub}"))
-        s._commit([(f"{self.folder}/{part}", f"{s.path(self.name)}/{part}") for part in parts])
-        s._delete(self.folder)
-
-    def commit(self, exam_ids: Iterable[int]) -> None:
-        """Make the staged rows of ``exam_ids`` the exams' only rows."""
-        fill = [f"{BUCKET}={b}" for b in range(self.store.user_buckets)] if self.name in USER_TABLES else []
-        self._swap([f"{PARTITION}={e}" for e in sorted({int(e) for e in exam_ids})], fill)
-
-    def commit_buckets(self, parts: Iterable[tuple[int, int]]) -> None:
-        """Make the staged rows of each (exam_id, user_bucket) its only rows."""
-        self._swap([f"{PARTITION}={e}/{BUCKET}={b}" for e, b in sorted({(int(e), int(b)) for e, b in parts})])
+    """A layer of one table, written but not yet visible."""
+
+    def __init__(self, store: ExamStore, name: str, layer: str):
+        self.store, self.name, self.layer = store, name, layer
+
+    def commit(self) -> None:
+        self.store.commit(self)

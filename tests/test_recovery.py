@@ -1,5 +1,6 @@
 """Writes that stop half-way, and reads that must not mix versions."""
 
+import re
 import uuid
 
 import pytest
@@ -21,31 +22,97 @@ def rows(spark, version, exams):
         f"'{version}' as status", "'A' as answer", "'' as track").where(F.col("exam_id").isin(exams))
 
 
-@pytest.mark.parametrize("stop_at", range(0, 8))
-def test_a_stopped_commit_loses_no_row(spark, monkeypatch, stop_at):
-    """Exams 0 and 1 are replaced; the job stops at one of the renames."""
-    root = f"{checkpoint_dir(spark)}/store-{uuid.uuid4().hex}"
-    store = ExamStore(spark, root, user_buckets=2)
-    store.overwrite("answer_rows", rows(spark, "old", [0, 1, 2]))
-    real, calls = ExamStore._rename, []
+def seen(store):
+    """Per exam and version of the rows, how many answer and review rows the store has."""
+    return [{(r.exam_id, r.status): r["count"] for r in store[name].groupBy("exam_id", "status").count().collect()}
+            for name in ("answer_rows", "review_answers")]
 
-    def rename(self, src, dst):
-        calls.append(src)
-        if len(calls) > stop_at:
+
+OLD = {(e, "old"): 20 for e in range(3)}
+NEW = {(0, "new"): 20, (2, "old"): 20}  # exam 1 ends empty
+
+
+def fresh_store(spark):
+    store = ExamStore(spark, f"{checkpoint_dir(spark)}/store-{uuid.uuid4().hex}", user_buckets=2)
+    for name in ("answer_rows", "review_answers"):
+        store.overwrite(name, rows(spark, "old", [0, 1, 2]))
+    return store
+
+
+def replace_two_tables(spark, store):
+    with store.together():
+        for name in ("answer_rows", "review_answers"):
+            store.replace_exams(name, rows(spark, "new", [0, 2]), [0, 1])  # rows of exam 2 are ignored
+            assert store[name].where("exam_id = 0 and status = 'new'").count() == 20  # the writer sees its own rows
+
+
+def each_step(monkeypatch, act):
+    """Calls ``act`` before and after every write of the store."""
+    for step in ("_write_rows", "_write_text"):
+        def watched(self, *args, real=getattr(ExamStore, step)):
+            act()
+            result = real(self, *args)
+            act()
+            return result
+        monkeypatch.setattr(ExamStore, step, watched)
+
+
+def test_a_store_can_be_opened_and_read_during_a_write(spark, monkeypatch):
+    store = fresh_store(spark)
+    first, found = store.at(store.version()), []
+    with monkeypatch.context() as patch:
+        each_step(patch, lambda: found.append(seen(ExamStore(spark, store.root, user_buckets=2))))
+        replace_two_tables(spark, store)
+    assert found == [[OLD, OLD]] * 5 + [[NEW, NEW]]
+    assert seen(store) == [NEW, NEW] and seen(first) == [OLD, OLD]
+
+
+@pytest.mark.parametrize("stop_at", range(1, 7))
+def test_a_stopped_write_changes_all_tables_or_none(spark, monkeypatch, stop_at):
+    store, steps = fresh_store(spark), []
+
+    def stop():
+        steps.append(1)
+        if len(steps) == stop_at:
             raise Stop
-        real(self, src, dst)
-    monkeypatch.setattr(ExamStore, "_rename", rename)
-    stopped = False
-    try:
-        store.replace_exams("answer_rows", rows(spark, "new", [0, 1]), [0, 1])
-    except Stop:
-        stopped = True
-    monkeypatch.setattr(ExamStore, "_rename", real)
-    after = ExamStore(spark, root, user_buckets=2)
-    got = {(r.exam_id, r.status): r["count"] for r in after["answer_rows"].groupBy("exam_id", "status").count().collect()}
-    state = "old" if stop_at == 0 else "new"  # the first rename makes the commit count
-    assert got == {(0, state): 20, (1, state): 20, (2, "old"): 20}
-    assert stopped == (stop_at < 5)
+    with monkeypatch.context() as patch:
+        each_step(patch, stop)
+        with pytest.raises(Stop):
+            replace_two_tables(spark, store)
+    assert seen(store) == ([NEW, NEW] if stop_at == 6 else [OLD, OLD])
+    replace_two_tables(spark, store)
+    assert seen(store) == [NEW, NEW]
+
+
+def test_a_second_writer_is_turned_away(spark):
+    store = fresh_store(spark)
+    other = ExamStore(spark, store.root, user_buckets=2)
+    with pytest.raises(RuntimeError, match="another job"):
+        with store.together():
+            store.replace_exams("answer_rows", rows(spark, "lost", [0]), [0])
+            other.replace_exams("answer_rows", rows(spark, "new", [0]), [0, 1])
+    assert seen(store) == [NEW, OLD]
+
+
+def test_many_layers_are_merged(spark, monkeypatch):
+    monkeypatch.setattr("examrank.sources.store.MOST_LAYERS", 2)
+    store = fresh_store(spark)
+    for status, exam in (("a", 0), ("b", 1), ("c", 0), ("d", 2)):
+        store.replace_exams("answer_rows", rows(spark, status, [exam]), [exam])
+    assert seen(store)[0] == {(0, "c"): 20, (1, "b"): 20, (2, "d"): 20}
+    assert len(store._tables()["answer_rows"]["layers"]) <= 2
+
+
+def test_reads_for_candidates_skip_other_folders(spark):
+    """The executed plan filters exams and user buckets in every scan of the store."""
+    store = fresh_store(spark)
+    store.replace_exams("answer_rows", rows(spark, "new", [0]), [0])
+    keys = spark.createDataFrame([(0, 3), (0, 9)], "exam_id long, user_id long")
+    found = store.read_for_users("answer_rows", keys)
+    assert {3, 9} <= {r.user_id for r in found.collect()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scans = [line.split("PartitionFilters: [")[1].split("], PushedFilters")[0] for line in plan.splitlines() if "FileScan" in line and "status" in line]
+    assert scans and all(re.search(r"exam_id#\d+L? (= 0|IN )", s) and re.search(r"user_bucket#\d+ (= \d|IN )", s) for s in scans), scans
 
 
 @pytest.mark.parametrize("total", ["cast(null as double)", "5D", "case when user_id % 3 = 0 then null else user_id % 50 end"])
