@@ -8,10 +8,10 @@ the value would change the number of elements or cut the hash off, and a payload
 can't hold its own hash.  Strict JSON allows repeated object keys, so the session
 must let the parser accept them (last one wins, see :func:`allow_repeated_keys`).
 
-The parser would turn ``7.0`` into ``7``.  So each number is wrapped before the
-parse, as ``{"_number":"7.0"}``, and keeps its text; a payload that itself uses
-the key ``_number`` for a text is read as if that were a number.  Each payload is
-parsed once.
+The parser would turn ``7.0`` into ``7``.  So where a payload may hold such numbers,
+each number is wrapped before the parse, as ``{"_number":"7.0"}``, and keeps its
+text; a payload that itself uses the key ``_number`` for a text is read as if that
+were a number.  Each payload is parsed once.
 
 Elements of an answer array are read with ``variant_get``; an element is
 *usable* when it is an object whose ``no_soal`` is an integral number or a
@@ -28,6 +28,9 @@ MISSING, INVALID, NOT_ARRAY, ARRAY = "missing", "invalid", "not_array", "array"
 
 _INT_TEXT = r"^-?[0-9]+\z"
 _FRACTION = r"^-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
+_WRAPPED = "$._number"
+# Found wherever a number would not keep its text: fractions, exponents, negative zero and very long integers.
+_UNUSUAL = r"[-0-9](?:[.eE]|(?<=-)0|[0-9]{17})"
 # The next number after whatever is not one: white space, punctuation, words and whole strings.
 _NEXT_NUMBER = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
                 r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)')
@@ -49,10 +52,11 @@ def opened(payload: Column) -> Column:
     """array<variant>: the payload's value alone; NULL when the payload is NULL or not valid JSON."""
     allow_repeated_keys()
     seal = F.lpad(F.hex(F.xxhash64(payload)), 16, "0")
-    numbers = F.regexp_replace(payload, _NEXT_NUMBER, r'$1{"_number":"$2"}')
+    numbers = F.when(payload.rlike(_UNUSUAL), F.regexp_replace(payload, _NEXT_NUMBER, r'$1{"_number":"$2"}')).otherwise(payload)
     both = array_of(F.from_json(F.concat(F.lit("["), numbers, F.lit(',"'), seal, F.lit('"]')), "variant", _STRICT))
-    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == seal)
-    return F.when(whole, F.slice(both, 1, 1))
+    # The filter names the parsed array, so that it is worked out once.
+    whole = F.filter(F.array(both), lambda b: (F.size(b) == 2) & (F.try_variant_get(F.get(b, F.lit(1)), "$", "string") == seal))
+    return F.get(F.transform(whole, lambda b: F.slice(b, 1, 1)), F.lit(0))
 
 
 def is_valid(payload: Column) -> Column:
@@ -94,29 +98,27 @@ def field(element: Column, name: str) -> Column:
     return F.try_variant_get(element, f"$.{name}", "variant")
 
 
-def _number(value: Column) -> Column:
-    """Text of a JSON number as the payload had it, else NULL."""
-    return F.try_variant_get(value, "$._number", "string")
-
-
 def scalar_text(value: Column) -> Column:
     """Decoded text of a JSON string, JSON text of a number or boolean, and
     NULL for a missing member, ``null``, an object or an array."""
     js = F.to_json(value)
     return (
-        F.when(js.startswith('"') | js.isin("true", "false"), F.try_variant_get(value, "$", "string"))
-        .otherwise(_number(value))
+        F.when(js.startswith('"'), F.try_variant_get(value, "$", "string"))
+        .when(js.rlike("^[-0-9tf]"), js)
+        .otherwise(F.try_variant_get(value, _WRAPPED, "string"))
     )
 
 
 def integral(value: Column, target: str = "int") -> Column:
     """Integer held by a JSON number with an integral value or by a string of
     decimal digits; NULL for anything else or out of range of ``target``."""
-    number = _number(value)
-    text = F.when(F.to_json(value).startswith('"'), F.try_variant_get(value, "$", "string"))
+    js = F.to_json(value)
+    text = F.try_variant_get(value, "$", "string")
+    number = F.try_variant_get(value, _WRAPPED, "string")
     as_double = number.try_cast("double")
     return (
-        F.when(text.isNotNull(), F.when(text.rlike(_INT_TEXT), text.try_cast(target)))
+        F.when(js.rlike(_INT_TEXT), js.try_cast(target))
+        .when(js.startswith('"'), F.when(text.rlike(_INT_TEXT), text.try_cast(target)))
         .when(number.rlike(_FRACTION), F.lit(None).cast(target))  # a double would round a long fraction away
         .when(as_double == F.floor(as_double), number.try_cast("decimal(38,0)").try_cast(target))
     )
