@@ -231,10 +231,10 @@ def exam_rankings(spark, tables_dir):
                            t["users"], t["profiles"])
 
 
-def leaderboard(spark, tables_dir):
-    """Published ranking lists from stored standings."""
+def leaderboard(spark, tables_dir, exam_ids=None):
+    """Published ranking lists from stored standings, of all exams or the chosen ones."""
     t = tables(spark, tables_dir)
-    return RK.leaderboard(t["standings"], t["users"], t["provinces"])
+    return RK.leaderboard(t["standings"], t["users"], t["provinces"], exam_ids)
 
 
 def civil_service_leaders(spark, tables_dir):
@@ -337,16 +337,22 @@ def merge_sheet_arrivals(spark, tables_dir):
     return store["sheets"]
 
 
-def ingest_exam(spark, tables_dir):
-    """Rebuild the answer rows of every ready exam; returns the report."""
+def chosen_exams(store, exam_ids=None):
+    """The store's exams, or those of the given ids."""
+    exams = store["exams"]
+    return exams if exam_ids is None else exams.where(F.col("exam_id").isin([int(e) for e in exam_ids]))
+
+
+def ingest_exam(spark, tables_dir, exam_ids=None):
+    """Rebuild the answer rows of every ready exam, or of the chosen ones; returns the report."""
     store = open_store(spark, tables_dir)
-    return B.ingest_exam(store, store["exams"])
+    return B.ingest_exam(store, chosen_exams(store, exam_ids))
 
 
-def process_exam(spark, tables_dir):
-    """Whole-exam publication of every listed exam; returns the report."""
+def process_exam(spark, tables_dir, exam_ids=None):
+    """Whole-exam publication of every listed exam, or of the chosen ones; returns the report."""
     store = open_store(spark, tables_dir)
-    return B.process_exam(store, store["exams"])
+    return B.process_exam(store, chosen_exams(store, exam_ids))
 
 
 def ingest_and_process(spark, tables_dir):
@@ -363,6 +369,12 @@ def refresh_users(spark, tables_dir):
     return RF.refresh_users(store, store["refresh_requests"])
 
 
+def refresh_users_batch(spark, tables_dir):
+    """Refresh every requested candidate under whole-exam rules; returns one row per request."""
+    store = open_store(spark, tables_dir)
+    return RF.refresh_users_batch(store, store["refresh_requests"])
+
+
 def stream_refresh(spark, tables_dir, files_per_batch=None):
     """Stream the arriving sheets through the refresh; returns the outcome of
     every touched pair."""
@@ -382,7 +394,7 @@ def publish_exam_atomically(spark, tables_dir):
 def announce_exams(spark, tables_dir, exam_ids):
     """Ingest and process only the chosen exams; returns their leaderboard."""
     store = open_store(spark, tables_dir)
-    chosen = store["exams"].where(F.col("exam_id").isin([int(e) for e in exam_ids]))
+    chosen = chosen_exams(store, exam_ids)
     ids = PB.exam_id_list(chosen)
     if ids:
         B.ingest_and_process(store, chosen)

@@ -5,6 +5,7 @@ import pytest
 
 from examrank import jobs
 from examrank.operators import flatten as FL
+from examrank.operators import scoring as SC
 from examrank.operators import versions as V
 from examrank.plans import batch as B
 from examrank.plans import publish as PB
@@ -245,3 +246,29 @@ def test_refresh_statuses_follow_the_rules(spark, d):
         ex = st[st.exam_id == r.exam_id]
         assert r.rank == 1 + int((ex.total > r.total).sum())
         assert len(ex[ex.user_id == r.user_id]) == 1
+
+
+def test_refresh_under_whole_exam_rules(spark, d):
+    """Totals are those that scoring the exams gives once the pairs' answers are stored."""
+    store = jobs.open_store(spark, d)
+    requests = store["refresh_requests"]
+    before = store["standings"].toPandas()
+    report = RF.refresh_users_batch(store, requests).toPandas()
+    assert sorted(report.request_id) == sorted(requests.toPandas().request_id)
+    missing = report.exam_id.isna() | report.user_id.isna()
+    assert ((report.status == "invalid_request") == missing).all()
+    t = jobs.tables(spark, d)
+    scores = SC.score_exams(t["exams"], t["sheets"], store["answer_rows"], t["questions"], t["subjects"]).toPandas()
+    want = {(r.exam_id, r.user_id): r.total for r in scores.itertuples()}
+    ok = report[report.status == "ok"]
+    assert len(ok) and all(r.total == pytest.approx(want[(r.exam_id, r.user_id)], nan_ok=True) for r in ok.itertuples())
+    users = set(duck("SELECT user_id FROM users", d).user_id)
+    assert set(report[report.status == "user_not_found"].user_id).isdisjoint(users) and set(ok.user_id) <= users
+    after = store["standings"].toPandas()
+    for r in ok.itertuples():
+        exam = after[after.exam_id == r.exam_id]
+        assert r.rank == 1 + (exam.total.notna().sum() if pd.isna(r.total) else (exam.total > r.total).sum())
+    pairs = set(zip(ok.exam_id, ok.user_id))
+    others = lambda df: df[[p not in pairs for p in zip(df.exam_id, df.user_id)]]
+    assert same_rows(rows(others(after), after.columns), rows(others(before), after.columns)) is None
+    assert len(after) - len(others(after)) == len(pairs)
