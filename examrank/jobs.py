@@ -13,12 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examrank.operators import ability as AB
 from examrank.operators import flatten as FL
 from examrank.operators import ranking as RK
 from examrank.operators import scoring as SC
 from examrank.operators import versions as V
 from examrank.operators import weighting as WT
 from examrank.plans import batch as B
+from examrank.plans import erasure as ER
 from examrank.plans import publication as PUB
 from examrank.plans import publish as PB
 from examrank.plans import refresh as RF
@@ -33,8 +35,8 @@ def tables(spark: SparkSession, tables_dir: str) -> TableFolder:
     return TableFolder(spark, tables_dir)
 
 
-def open_store(spark: SparkSession, tables_dir: str) -> ExamStore:
-    """A fresh store in the shared working folder, seeded from ``tables_dir``."""
+def open_store(spark: SparkSession, tables_dir: str | None) -> ExamStore:
+    """A fresh store in the shared working folder, seeded from ``tables_dir`` if given."""
     root = f"{checkpoint_dir(spark).rstrip('/')}/examrank-store-{uuid.uuid4().hex}"
     return ExamStore(spark, root, source=tables_dir)
 
@@ -278,8 +280,38 @@ def score_reports(spark, tables_dir):
     return RP.score_reports(t["exams"], t["sheets"], t["answer_rows"], t["questions"], t["subjects"], t["users"], t["profiles"])
 
 
+def institution_reports(spark, tables_dir):
+    """Mean points of each school's candidates per exam and subject."""
+    t = tables(spark, tables_dir)
+    return RP.institution_reports(t["exams"], t["sheets"], t["answer_rows"], t["questions"], t["subjects"], t["users"], t["profiles"])
+
+
+def candidate_progress(spark, tables_dir):
+    """Every candidate's percentile from one exam to the next."""
+    return RP.candidate_progress(exam_rankings(spark, tables_dir), tables(spark, tables_dir)["sheets"])
+
+
+def resubmission_changes(spark, tables_dir):
+    """What each resubmitted sheet changed against the one before it."""
+    return RP.resubmission_changes(tables(spark, tables_dir)["sheets"])
+
+
 # --- jobs that write ----------------------------------------------------------------
 
+def irt_scores(spark, tables_dir):
+    """Fit item difficulties and abilities together; writes the difficulties, returns the candidates' scores."""
+    store = open_store(spark, tables_dir)
+    difficulties, scores = AB.fit_abilities(store["questions"], store["answer_rows"])
+    store.overwrite("item_difficulties", difficulties)
+    return scores
+
+
+def erase_candidates(spark, tables_dir):
+    """Erase everyone named in the refresh requests from all tables, into a new store; returns the counts per table."""
+    store = open_store(spark, tables_dir)
+    return ER.erase_candidates(store, store["refresh_requests"], open_store(spark, None))
+
+
 def apply_item_weights(spark, tables_dir):
     """Write reweighted questions; returns the whole question bank."""
     store = open_store(spark, tables_dir)

@@ -1,9 +1,9 @@
 """Scoring candidates under the six marking schemes (whole-exam rules).
 
 Every scorer returns ``(exam_id, user_id, track, total)``; a candidate with no
-qualifying rows gets no row.  The answer-level schemes aggregate the latest
-answers first per (exam, user, subject) and then per (exam, user), so the
-wide shuffle carries partial sums, never answer rows grouped by exam.
+qualifying rows gets no row.  Answers are shuffled once, by exam and candidate;
+the latest versions, tracks and sums per subject and per candidate all follow
+from that one distribution.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from examrank.functions import schemes as S
 from examrank.functions.text import equal_ignoring_case, greatest_track, is_correct
-from examrank.operators.versions import latest_answers, latest_sheets
+from examrank.operators.versions import latest_answers, latest_by_candidate, latest_sheets
 
 ITEM_KEY = ("exam_id", "subject_id", "item_no")
 PAIR = ("exam_id", "user_id")
@@ -136,14 +136,14 @@ def _of_exams(df: DataFrame, exams_s: DataFrame) -> DataFrame:
 def _score_answer_level(exams_s: DataFrame, answers: DataFrame, questions: DataFrame,
                         latest: bool = False) -> DataFrame:
     """weighted, subject_mean and flat in one pass; ``exams_s`` has a scheme."""
-    cur = _of_exams(answers, exams_s) if latest else latest_answers(_of_exams(answers, exams_s))
+    cur = _of_exams(answers, exams_s) if latest else latest_by_candidate(_of_exams(answers, exams_s))
     joined = attach_items(cur, questions).join(exams_s, "exam_id")
     return _answer_level_totals(_answer_sums(joined, ["exam_id", "user_id", "scheme"]))
 
 
 def _score_negative_marking(exams_s: DataFrame, answers: DataFrame, questions: DataFrame,
                             subjects: DataFrame, latest: bool = False) -> DataFrame:
-    cur = _of_exams(answers, exams_s) if latest else latest_answers(_of_exams(answers, exams_s))
+    cur = _of_exams(answers, exams_s) if latest else latest_by_candidate(_of_exams(answers, exams_s))
     joined = attach_items(_with_own_track(cur), questions, subjects)
     return negative_marking_totals(joined, exams_s, track_col="own_track")
 

@@ -31,6 +31,12 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return latest_by_id(answers, ANSWER_KEY)
 
 
+def latest_by_candidate(answers: DataFrame) -> DataFrame:
+    """:func:`latest_answers` with all answers of a candidate in an exam in one
+    partition, so that steps per candidate that follow need no other shuffle."""
+    return latest_answers(answers.repartition("exam_id", "user_id"))
+
+
 def is_latest_flag(sheets: DataFrame) -> DataFrame:
     """Every sheet row with ``is_latest`` set for the newest of its key."""
     w = Window.partitionBy(*SHEET_KEY)

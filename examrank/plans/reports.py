@@ -12,7 +12,7 @@ from examrank.operators.ranking import ordered_number
 from examrank.operators.scoring import (CIVIL_SERVICE_POINTS, CLAMPED_MAX, DIRECT_POINTS_SUBJECT, FLAT_POINTS, ITEM_KEY,
                                         NEGATIVE_MARKING_MAX, PAIR, RESOLVE_SCHEME_SQL, SCALE, WEIGHTED_DIVISOR,
                                         attach_items, exams_with_scheme, negative_marking_points, restrict_to_track)
-from examrank.operators.versions import latest_answers, latest_sheets
+from examrank.operators.versions import SHEET_KEY, latest_answers, latest_sheets
 from examrank.plans.batch import EXAM_RANKINGS_SQL, exam_rankings, weights_after_process
 from examrank.session import stored
 
@@ -141,20 +141,87 @@ def subject_points(exams: DataFrame, sheets: DataFrame, answers: DataFrame, ques
     return plain.unionByName(marked).unionByName(counted)
 
 
-def score_reports(exams: DataFrame, sheets: DataFrame, answers: DataFrame, questions: DataFrame, subjects: DataFrame,
-                  users: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per ranked candidate and subject: the points it brought, beside the subject's average, the total and the rank."""
+def ranked_subject_points(exams: DataFrame, sheets: DataFrame, answers: DataFrame, questions: DataFrame, subjects: DataFrame,
+                          users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """:func:`subject_points` of ranked candidates, with their institution, total and rank."""
     current = stored(latest_answers(answers.join(exams.select("exam_id"), "exam_id", "left_semi")))
     newest = stored(latest_sheets(sheets.drop("answers_json").join(exams.select("exam_id"), "exam_id", "left_semi")))
     weighted = stored(weights_after_process(questions, current, exams, latest=True))
     ranked = exam_rankings(exams, newest, current, weighted, subjects, users, profiles, reweight=False, latest=True)
-    rows = stored(subject_points(exams, newest, current, weighted, subjects).join(ranked.select(*PAIR, "total", "rank"), list(PAIR)))
+    return stored(subject_points(exams, newest, current, weighted, subjects).join(ranked.select(*PAIR, "institution", "total", "rank"), list(PAIR)))
+
+
+def score_reports(exams: DataFrame, sheets: DataFrame, answers: DataFrame, questions: DataFrame, subjects: DataFrame,
+                  users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per ranked candidate and subject: the points it brought, beside the subject's average, the total and the rank."""
+    rows = ranked_subject_points(exams, sheets, answers, questions, subjects, users, profiles)
     averages = rows.groupBy("exam_id", "subject_id").agg(F.avg("points").alias("subject_average"))
     names = subjects.select("subject_id", F.col("name").alias("subject_name"))
     return rows.join(averages, ["exam_id", "subject_id"]).join(names, "subject_id", "left").select(
         *PAIR, "subject_id", "subject_name", "points", "subject_average", "total", "rank")
 
 
+def institution_reports(exams: DataFrame, sheets: DataFrame, answers: DataFrame, questions: DataFrame, subjects: DataFrame,
+                        users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per exam, school and subject: its candidates and their mean points, beside the average of all candidates.
+
+    Schools are told apart by name, ignoring case.  Candidates without one only count in the average."""
+    rows = ranked_subject_points(exams, sheets, answers, questions, subjects, users, profiles)
+    # One pass: the averages come from the sums of all schools, with and without a name.
+    schools = rows.groupBy("exam_id", "subject_id", F.nullif(F.upper("institution"), F.lit("")).alias("institution")).agg(
+        F.count("*").alias("n_candidates"), F.sum("points").alias("_points"))
+    all_schools = Window.partitionBy("exam_id", "subject_id")
+    average = F.sum("_points").over(all_schools) / F.sum("n_candidates").over(all_schools)
+    names = subjects.select("subject_id", F.col("name").alias("subject_name"))
+    return schools.withColumn("subject_average", average).where(F.col("institution").isNotNull()).join(names, "subject_id", "left").select(
+        "exam_id", "institution", "subject_id", "subject_name", "n_candidates",
+        (F.col("_points") / F.col("n_candidates")).alias("mean_points"), "subject_average")
+
+
+def candidate_progress(rankings: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each candidate's percentile in exam after exam, in the order in which they first handed something in.
+
+    A percentile is the share of ranked candidates with a smaller total, equal ones counting half, so exams of
+    any scheme and difficulty compare.  NULL totals are equal and smallest.  Exams without a sheet come last."""
+    ranked = stored(rankings.select(*PAIR, "total", "rank"))
+    places = ranked.groupBy("exam_id", "total").agg(F.min("rank").alias("_first"), F.count("*").alias("_equal"))
+    n_ranked = F.sum("_equal").over(Window.partitionBy("exam_id"))
+    below = F.col("n_ranked") - F.col("_first") + 1 - F.col("_equal")
+    places = places.withColumn("n_ranked", n_ranked).select(
+        F.col("exam_id").alias("_exam"), F.col("total").alias("_total"), "n_ranked",
+        (100 * (below + F.col("_equal") / 2) / F.col("n_ranked")).alias("percentile"))
+    started = sheets.groupBy(*PAIR).agg(F.min("id").alias("_started"))
+    own = Window.partitionBy("user_id").orderBy(F.col("_started").asc_nulls_last(), "exam_id")
+    return (ranked.join(places, (F.col("exam_id") == F.col("_exam")) & F.col("total").eqNullSafe(F.col("_total")))
+            .join(started, list(PAIR), "left")
+            .select("user_id", "exam_id", F.row_number().over(own).alias("exam_no"), "total", "n_ranked", "percentile",
+                    F.lag("percentile").over(own).alias("previous_percentile")))
+
+
+def resubmission_changes(sheets: DataFrame) -> DataFrame:
+    """What each sheet changed against the candidate's sheet before it: items now right, no longer right, and answered otherwise.
+
+    Sheets without answers are passed over.  Of an item answered twice the later answer counts; an item
+    left out is not right and has the answer ''."""
+    # All versions of a sheet meet in one partition; every step below keeps to it.
+    answers = flatten_sheets(sheets).repartition(*SHEET_KEY)
+    mark = F.struct((F.lower("status") == "benar").alias("right"), F.upper("answer").alias("answer"))
+    items = answers.groupBy(*SHEET_KEY, "sheet_id", "item_no").agg(F.max_by(mark, "position").alias("mark"))
+    versions = items.groupBy(*SHEET_KEY, "sheet_id").agg(F.map_from_entries(F.collect_list(F.struct("item_no", "mark"))).alias("marks"))
+    order = Window.partitionBy(*SHEET_KEY).orderBy("sheet_id")
+    pairs = versions.select("*", F.lag("sheet_id").over(order).alias("previous_id"), F.lag("marks").over(order).alias("_before"))
+
+    def compared(_, new, old):
+        now, then = (F.coalesce(m["right"], F.lit(False)) for m in (new, old))
+        return F.struct((now & ~then).alias("gained"), (then & ~now).alias("lost"),
+                        (F.coalesce(new["answer"], F.lit("")) != F.coalesce(old["answer"], F.lit(""))).alias("changed"))
+    found = pairs.where(F.col("previous_id").isNotNull()).withColumn("_items", F.map_values(F.map_zip_with("marks", "_before", compared)))
+
+    def count(what):
+        return F.size(F.filter("_items", lambda item: item[what])).alias(what)
+    return found.select("sheet_id", "previous_id", *SHEET_KEY, count("gained"), count("lost"), count("changed"))
+
+
 # DuckDB statements of the same results, over tables registered by name.
 STALE_STANDINGS_SQL = """
 WITH r AS (

@@ -24,6 +24,7 @@ QUESTIONS = _struct(
     ("exam_id", L), ("subject_id", L), ("item_no", I),
     ("answer_key", S), ("weight", WEIGHT),
 )
+ITEM_DIFFICULTIES = _struct(("exam_id", L), ("subject_id", L), ("item_no", I), ("difficulty", D))
 EXAMS = _struct(("exam_id", L), ("exam_type", S))
 SUBJECTS = _struct(("subject_id", L), ("name", S))
 USERS = _struct(("user_id", L), ("username", S), ("image", S))
@@ -54,6 +55,7 @@ TABLES = {
     "answer_rows": ANSWERS,
     "review_answers": ANSWERS,
     "questions": QUESTIONS,
+    "item_difficulties": ITEM_DIFFICULTIES,
     "exams": EXAMS,
     "subjects": SUBJECTS,
     "users": USERS,

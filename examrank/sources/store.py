@@ -31,7 +31,7 @@ PARTITION = "exam_id"
 BUCKET = "user_bucket"
 LAYER = "layer"
 USER_TABLES = ("sheets", "answer_rows", "review_answers", "review_sheets", "standings", "refresh_results")
-EXAM_TABLES = ("questions",)
+EXAM_TABLES = ("questions", "item_difficulties")
 DEFAULT_USER_BUCKETS = 16
 MOST_LAYERS = 24  # of a table; then they are merged into one
 

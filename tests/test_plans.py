@@ -35,6 +35,15 @@ def test_plan_is_jvm_only_and_partitioned(spark, name):
             assert specs and specs[0].strip(), line
 
 
+@pytest.mark.parametrize("name", ["score_weighted", "score_subject_mean", "score_flat", "score_negative_marking"])
+def test_answers_are_shuffled_once_to_score_them(spark, name):
+    scores = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_candidate = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\([^)]*user_id", line)]
+    assert len(by_candidate) == 1, by_candidate
+
+
 def test_exam_filter_and_pruning_reach_the_scan(spark):
     sheets = TableFolder(spark, data_dir("sf0.001"))["sheets"]
     plan = _plan(scan_exam(sheets, [500]).select("id"))

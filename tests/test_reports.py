@@ -2,8 +2,13 @@
 
 import math
 
+import pandas as pd
+import pytest
+
 from examrank import jobs, schemas
 from examrank.plans import reports
+from tests import brute
+from tests.compare import rows, same_rows
 from tests.conftest import data_dir
 
 
@@ -31,3 +36,50 @@ def test_marking_again_spares_schemes_that_ignore_the_status(spark):
     same = out[out.scheme.isin(["civil_service", "clamped", "negative_marking"])]
     assert len(same) and (same.total == same.new_total).all() and (same["rank"] == same.new_rank).all()
     assert len(out) == jobs.exam_rankings(spark, data_dir("odd")).count()
+
+
+def test_schools_are_means_of_their_candidates(spark):
+    d = data_dir("odd")
+    got = jobs.institution_reports(spark, d).toPandas()
+    points = jobs.score_reports(spark, d).toPandas().merge(jobs.exam_rankings(spark, d).toPandas()[["exam_id", "user_id", "institution"]])
+    points["institution"] = points.institution.str.upper()
+    want = points[points.institution.fillna("") != ""].groupby(["exam_id", "institution", "subject_id"]).agg(
+        subject_name=("subject_name", "first"), n_candidates=("points", "size"), mean_points=("points", "mean"), subject_average=("subject_average", "first")).reset_index()
+    assert len(got) and same_rows(rows(got, got.columns), rows(want, got.columns)) is None
+
+
+def test_progress_follows_first_submissions(spark):
+    d = data_dir("odd")
+    got = jobs.candidate_progress(spark, d).toPandas()
+    ranked = jobs.exam_rankings(spark, d).toPandas()[["user_id", "exam_id", "total"]]
+    started = pd.read_parquet(f"{d}/sheets.parquet").groupby(["user_id", "exam_id"]).id.min().to_dict()
+    want = []
+    for user, own in ranked.groupby("user_id"):
+        before = None
+        exams = sorted(own.itertuples(), key=lambda r: (started.get((user, r.exam_id), math.inf), r.exam_id))
+        for number, r in enumerate(exams, 1):
+            totals = ranked[ranked.exam_id == r.exam_id].total.fillna(-math.inf)
+            total = -math.inf if math.isnan(r.total) else r.total
+            percentile = 100 * ((totals < total).sum() + (totals == total).sum() / 2) / len(totals)
+            want.append((user, r.exam_id, number, None if math.isnan(r.total) else r.total, len(totals), percentile, before))
+            before = percentile
+    assert same_rows(rows(got, got.columns), want) is None
+    assert all(math.isclose(p, 50) for p in got.groupby("exam_id").percentile.mean())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_resubmissions_against_a_plain_reading(spark, folder):
+    got = jobs.resubmission_changes(spark, data_dir(folder)).toPandas()
+    last, want = {}, []
+    for s in pd.read_parquet(f"{data_dir(folder)}/sheets.parquet").sort_values("id").itertuples():
+        marks = {r[5]: ((r[6] or "").replace('"', "").lower() == "benar", (r[7] or "").replace('"', "").upper())
+                 for r in brute.explode(s.id, s.user_id, s.exam_id, s.subject_id, s.answers_json if isinstance(s.answers_json, str) else None)}
+        key = (s.user_id, s.exam_id, s.subject_id)
+        if marks and key in last:
+            before, old = last[key]
+            both = [(marks.get(i, (False, "")), old.get(i, (False, ""))) for i in marks.keys() | old.keys()]
+            want.append((s.id, before, *key, sum(n[0] and not o[0] for n, o in both), sum(o[0] and not n[0] for n, o in both),
+                         sum(n[1] != o[1] for n, o in both)))
+        if marks:
+            last[key] = (s.id, marks)
+    assert len(want) and same_rows(rows(got, got.columns), want) is None
