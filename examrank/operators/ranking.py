@@ -108,10 +108,7 @@ def rank_exam(rows: DataFrame, year: int = RANKING_YEAR) -> DataFrame:
 
 def rank_users(pairs: DataFrame, standings: DataFrame) -> DataFrame:
     """Competition rank of ``pairs`` (exam_id, user_id) against the standings
-    of their exams: 1 + rows with a strictly greater total.
-
-    Standings are first counted per (exam, total), so the ordered window runs
-    over distinct totals, and the pairs meet it through an equi-join."""
+    of their exams: 1 + rows with a strictly greater total."""
     pairs = pairs.select(*PAIR).where(F.col("exam_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
     own = standings.join(pairs, list(PAIR), "left_semi").groupBy(*PAIR).agg(F.max("total").alias("total"))
     exams = pairs.select("exam_id").distinct()
@@ -124,11 +121,19 @@ def rank_users(pairs: DataFrame, standings: DataFrame) -> DataFrame:
 
 
 def greater_counts(standings: DataFrame) -> DataFrame:
-    """Per (exam, non-NULL total): the number of rows with a greater total,
-    i.e. one less than the first position a row with that total takes."""
-    numbered = ordered_number(standings.where(F.col("total").isNotNull()).select("exam_id", "user_id", "total"),
-                              "_pos")
-    return numbered.groupBy("exam_id", "total").agg((F.min("_pos") - 1).cast("bigint").alias("n_greater"))
+    """Per (exam, total): the number of rows with a greater total, and with this one.
+    A NULL total is less than every number.
+
+    Nothing is numbered row by row: rows are counted per total, and totals are
+    summed per whole point, so each window orders either an exam's points or the
+    totals within one point."""
+    totals = standings.groupBy("exam_id", "total").agg(F.count("*").alias("n_equal")).withColumn("_point", F.floor("total"))
+    higher = Window.partitionBy("exam_id").orderBy(F.col("_point").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    points = totals.groupBy("exam_id", "_point").agg(F.sum("n_equal").alias("_n")).select(
+        F.col("exam_id").alias("_exam"), F.col("_point").alias("_at"), F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    inside = Window.partitionBy("exam_id", "_point").orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.join(points, (F.col("exam_id") == F.col("_exam")) & F.col("_point").eqNullSafe(F.col("_at"))).select(
+        "exam_id", "total", (F.col("_above") + F.coalesce(F.sum("n_equal").over(inside), F.lit(0))).alias("n_greater"), "n_equal")
 
 
 def leaderboard_rows(rows: DataFrame, users: DataFrame, provinces: DataFrame,

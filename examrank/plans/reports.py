@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from examrank.functions import schemes as S
 from examrank.functions.text import is_attempt, is_correct
 from examrank.operators.flatten import flatten_sheets
-from examrank.operators.ranking import ordered_number
+from examrank.operators.ranking import greater_counts
 from examrank.operators.scoring import (CIVIL_SERVICE_POINTS, CLAMPED_MAX, DIRECT_POINTS_SUBJECT, FLAT_POINTS, ITEM_KEY,
                                         NEGATIVE_MARKING_MAX, PAIR, RESOLVE_SCHEME_SQL, SCALE, WEIGHTED_DIVISOR,
                                         attach_items, exams_with_scheme, negative_marking_points, restrict_to_track)
@@ -25,9 +25,8 @@ def stale_standings(standings: DataFrame) -> DataFrame:
     Refreshing single candidates leaves such rows behind.  NULL totals tie for
     the last place.  ``in_tie`` marks ranks that a whole-exam run could have
     given, as it numbers equal totals one by one."""
-    numbered = ordered_number(standings.select("exam_id", "user_id", "total"), "_position", materialize=False)
-    places = numbered.groupBy(F.col("exam_id").alias("_exam"), F.col("total").alias("_total")).agg(
-        F.min("_position").alias("current_rank"), F.count("*").alias("_tied"))
+    places = greater_counts(standings).select(
+        F.col("exam_id").alias("_exam"), F.col("total").alias("_total"), (1 + F.col("n_greater")).cast("int").alias("current_rank"), F.col("n_equal").alias("_tied"))
     rows = standings.join(places, (F.col("exam_id") == F.col("_exam")) & F.col("total").eqNullSafe(F.col("_total")))
     last = F.col("current_rank") + F.col("_tied") - 1
     return rows.where(~F.col("rank").eqNullSafe(F.col("current_rank"))).select(
@@ -183,13 +182,12 @@ def candidate_progress(rankings: DataFrame, sheets: DataFrame) -> DataFrame:
 
     A percentile is the share of ranked candidates with a smaller total, equal ones counting half, so exams of
     any scheme and difficulty compare.  NULL totals are equal and smallest.  Exams without a sheet come last."""
-    ranked = stored(rankings.select(*PAIR, "total", "rank"))
-    places = ranked.groupBy("exam_id", "total").agg(F.min("rank").alias("_first"), F.count("*").alias("_equal"))
-    n_ranked = F.sum("_equal").over(Window.partitionBy("exam_id"))
-    below = F.col("n_ranked") - F.col("_first") + 1 - F.col("_equal")
-    places = places.withColumn("n_ranked", n_ranked).select(
+    ranked = stored(rankings.select(*PAIR, "total"))
+    sizes = ranked.groupBy("exam_id").agg(F.count("*").alias("n_ranked"))
+    below = F.col("n_ranked") - F.col("n_greater") - F.col("n_equal")
+    places = greater_counts(ranked).join(sizes, "exam_id").select(
         F.col("exam_id").alias("_exam"), F.col("total").alias("_total"), "n_ranked",
-        (100 * (below + F.col("_equal") / 2) / F.col("n_ranked")).alias("percentile"))
+        (100 * (below + F.col("n_equal") / 2) / F.col("n_ranked")).alias("percentile"))
     started = sheets.groupBy(*PAIR).agg(F.min("id").alias("_started"))
     own = Window.partitionBy("user_id").orderBy(F.col("_started").asc_nulls_last(), "exam_id")
     return (ranked.join(places, (F.col("exam_id") == F.col("_exam")) & F.col("total").eqNullSafe(F.col("_total")))

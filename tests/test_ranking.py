@@ -41,7 +41,8 @@ def test_bucketed_numbers_equal_one_window(spark, seed):
 def test_greater_counts(spark):
     data = _rows(3)
     df = spark.createDataFrame(data, SCHEMA)
-    got = {(r.exam_id, r.total): r.n_greater for r in greater_counts(df).collect()}
-    for (e, t), n in got.items():
-        assert n == sum(1 for (e2, _, t2) in data if e2 == e and t2 is not None and t2 > t)
-    assert len(got) == len({(e, t) for e, _, t in data if t is not None})
+    got = {(r.exam_id, r.total): (r.n_greater, r.n_equal) for r in greater_counts(df).collect()}
+    for (e, t), counts in got.items():
+        others = [t2 for e2, _, t2 in data if e2 == e]
+        assert counts == (sum(t2 is not None and (t is None or t2 > t) for t2 in others), others.count(t))
+    assert len(got) == len({(e, t) for e, _, t in data})
