@@ -30,6 +30,7 @@ SHARD_TOKENS = 23     # log2 of the training tokens a shard of the filter is mad
 HOT = 4096            # words that make up more than this part of all tokens are spread over all shards
 FREQUENT = 400_000    # words whose exact counts are broadcast: 6 MB; the others' are joined
 TOGETHER = 1 << 22    # bytes of text scored at once; each distinct word in them is looked up once
+PAIRS = 1 << 16       # word pairs looked up at once: a look-up needs some ten arrays of that length
 HELD = 1 << 21        # keys gathered before equal ones are added up
 END = np.uint64(0x5E7D0F7E47)  # the token that ends a text, and stands before its first word
 
@@ -258,14 +259,16 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", weight
             own, rare = counts.copy(), np.flatnonzero(~found)
             rare = rare[model.holds(each[rare])]
             own[rare] = model.counts(word_keys(each[rare]))
-            keys = pair_keys(before, words, hot)
-            mine = model.holds(keys)
-            own = own[place[mine]]
-            both = np.minimum(model.counts(keys[mine]), own)
-            # Every token of a text also stands before one (the end token before the first), so dividing by the
-            # token's own count gives the same product as dividing by the count of the token before it.
-            p = (both + weight * (own + 1) / size) / (own + weight)
-            yield words, sizes, row, found[place], np.log10(counts + 1.0)[place], np.bincount(row[mine], np.log10(p), len(sizes))
+            logs = np.zeros(len(words))
+            for i in range(0, len(words), PAIRS):
+                keys = pair_keys(before[i:i + PAIRS], words[i:i + PAIRS], hot)
+                mine = model.holds(keys)
+                once = own[place[i + mine]]
+                both = np.minimum(model.counts(keys[mine]), once)
+                # Every token of a text also stands before one (the end token before the first), so dividing by the
+                # token's own count gives the same product as dividing by the count of the token before it.
+                logs[i + mine] = np.log10((both + weight * (once + 1) / size) / (once + weight))
+            yield words, sizes, row, found[place], np.log10(counts + 1.0)[place], np.bincount(row, logs, len(sizes))
 
     shared = share(*parts[0])
 

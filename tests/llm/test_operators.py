@@ -321,3 +321,13 @@ def test_corpus_pipeline_from_end_to_end(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in out} == {i for i in range(120) if i % 4 != 3}
     assert all(r.token_ids for r in out)
+
+
+def test_a_long_text_is_scored_in_portions(spark):
+    """Looking up all word pairs of a long text at once takes too much memory; every repeat still adds the same."""
+    repeats = [10, 20, 50_000]
+    assert ngram_lm.PAIRS < 2 * repeats[-1]
+    docs = spark.createDataFrame([(n, "left right " * n) for n in repeats], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, docs).collect()}
+    each = (score[20] - score[10]) / 10
+    assert (score[50_000] - score[10]) / 49_990 == pytest.approx(each, rel=1e-9)
