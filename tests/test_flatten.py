@@ -144,3 +144,9 @@ def test_validate_matches_python(spark, folder):
         usable = None if v is None else len([e for e in v if isinstance(e, dict)
                                              and brute.integral(e.get("no_soal")) is not None])
         assert got[r.id] == (state, None if v is None else len(v), usable, r.id in latest_ids), r.id
+
+
+def test_members_of_plain_payloads_are_read_by_one_cast(spark):
+    """Reading members one by one takes twice the time; only payloads with nested members or odd numbers need it."""
+    raw = FL.explode_answers(spark.createDataFrame([(1, 1, 1, 5, "[]", None, 0, 0, 0)], schemas.SHEETS).repartition(1))
+    assert "StructField(no_soal,StringType" in raw._jdf.queryExecution().optimizedPlan().toString()
