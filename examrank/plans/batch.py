@@ -12,12 +12,12 @@ from examrank.operators.flatten import audit_counts, cleaned, read_payloads
 from examrank.operators.ranking import (STANDINGS_COLUMNS, RANKING_YEAR, attach_profile,
                                         leaderboard_rows, rank_exam)
 from examrank.operators.scoring import exams_with_scheme, score_civil_service, score_exams
-from examrank.operators.versions import latest_answers, latest_sheets
+from examrank.operators.versions import ANSWER_KEY, SHEET_KEY, latest_by_id, latest_sheets
 from examrank.operators.weighting import (REWEIGHT, apply_item_weights, item_weights,
                                           weighting_plan)
-from examrank.plans.publish import exam_id_list, number_flat_rows, review_answer_rows, review_sheet_rows
+from examrank.plans.publish import exam_id_list, number_flat_rows, renumber
 from examrank.session import stored
-from examrank.sources.store import ExamStore
+from examrank.sources.store import ExamStore, keys_of
 
 INGEST_REPORT = T.StructType([
     T.StructField("exam_id", T.LongType()), T.StructField("verdict", T.StringType()),
@@ -87,11 +87,20 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     exams = exams.select("exam_id", "exam_type").checkpoint()
     ids = exam_id_list(exams)
     questions = store["questions"]
-    # Latest sheets and answers of the listed exams feed the weights, every
-    # scheme and both review tables; each is worked out once.
+    # Latest sheets and answers of the listed exams are the review tables, and feed the
+    # weights and every scheme; each is shuffled and written once.
     listed = F.col("exam_id").isin(ids) if ids else F.lit(False)
-    sheets = stored(latest_sheets(store["sheets"].where(listed)))
-    answers = stored(latest_answers(store["answer_rows"].where(listed)))
+    staged = []
+
+    def stage(name: str, rows: DataFrame, exam_ids: list[int]) -> DataFrame:
+        staged.append(store.stage(name, rows, exam_ids=exam_ids))
+        if after_write is not None:
+            after_write(name)
+        return staged[-1].rows()
+    sheets = stage("review_sheets", latest_by_id(store.gathered(store["sheets"].where(listed)), dict.fromkeys([*keys_of("sheets"), *SHEET_KEY])), ids)
+    stored_answers = store["answer_rows"].where(listed)
+    latest = latest_by_id(store.gathered(stored_answers), dict.fromkeys([*keys_of("answer_rows"), *ANSWER_KEY]))
+    answers = stage("review_answers", renumber(latest, store, "review_answers", stored_answers), ids)
 
     plan = weighting_plan(questions, exams).join(exams_with_scheme(exams), "exam_id")
     subjects_per_exam = questions.groupBy("exam_id").agg(F.countDistinct("subject_id").alias("n_subjects"))
@@ -107,16 +116,8 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     new_questions = stored(weights_after_process(questions, answers, exams, latest=True))
     rankings = exam_rankings(exams, sheets, answers, new_questions, store["subjects"],
                              store["users"], store["profiles"], year, reweight=False, latest=True)
-    review_answers = review_answer_rows(answers, ids, store, latest=True)
-    review_sheets = review_sheet_rows(sheets, ids, latest=True)
-
-    staged = []
-    for name, rows, exam_ids in (
-            ("questions", new_questions.where(F.col("exam_id").isin(reweighted) if reweighted else F.lit(False)), reweighted),
-            ("review_answers", review_answers, ids), ("review_sheets", review_sheets, ids), ("standings", rankings, ids)):
-        staged.append(store.stage(name, rows, exam_ids=exam_ids))
-        if after_write is not None:
-            after_write(name)
+    stage("questions", new_questions.where(F.col("exam_id").isin(reweighted) if reweighted else F.lit(False)), reweighted)
+    stage("standings", rankings, ids)
     store.commit(*staged)
     return spark.createDataFrame(report.collect(), PROCESS_REPORT)
 

@@ -7,9 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from examrank import jobs
+from examrank import jobs, schemas
 from examrank.operators import scoring as SC
-from examrank.operators.versions import latest_sheets
+from examrank.operators.versions import latest_by_id, latest_sheets
 from examrank.sources.tables import TableFolder, scan_exam
 from tests.compare import rows, same_rows
 from tests.conftest import data_dir
@@ -83,3 +83,15 @@ def test_scan_exam_lists(spark):
     assert len(got) > 0 and set(got.exam_id) == {500} and set(got.user_id) == {some_user}
     assert scan_exam(sheets, [500], []).count() == 0
     assert scan_exam(sheets, [500]).count() == sheets.where("exam_id = 500").count()
+
+
+SHEETS = [(i, 10 + i % 3, 1 + i % 2, 5, "[]", None, 0, 0, i) for i in range(1, 20)]  # made up for the tests below
+
+
+def test_latest_rows_are_written_from_their_one_shuffle(spark):
+    store = jobs.open_store(spark, None)
+    sheets = spark.createDataFrame(SHEETS, schemas.SHEETS)
+    latest = latest_by_id(store.gathered(sheets), ["exam_id", "user_bucket", "user_id", "subject_id"])
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    written = store.stage("review_sheets", latest, exam_ids=[1, 2])
+    assert sorted(written.rows().collect()) == sorted(latest_sheets(sheets).collect())
