@@ -88,6 +88,14 @@ def test_scan_exam_lists(spark):
 SHEETS = [(i, 10 + i % 3, 1 + i % 2, 5, "[]", None, 0, 0, i) for i in range(1, 20)]  # made up for the tests below
 
 
+def test_payloads_are_not_sorted_where_they_are_read(spark):
+    """A split of a Parquet file can hold many times its size in payloads."""
+    latest = latest_sheets(spark.createDataFrame(SHEETS, schemas.SHEETS))
+    above, below = latest._jdf.queryExecution().sparkPlan().toString().rsplit("hashpartitioning", 1) if "hashpartitioning" in \
+        latest._jdf.queryExecution().sparkPlan().toString() else ("", latest._jdf.queryExecution().executedPlan().toString())
+    assert "Window" in above and "Window" not in below
+
+
 def test_latest_rows_are_written_from_their_one_shuffle(spark):
     store = jobs.open_store(spark, None)
     sheets = spark.createDataFrame(SHEETS, schemas.SHEETS)
