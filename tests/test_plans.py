@@ -44,6 +44,15 @@ def test_answers_are_shuffled_once_to_score_them(spark, name):
     assert len(by_candidate) == 1, by_candidate
 
 
+def test_answers_are_sorted_once_to_score_them(spark):
+    """Later steps per candidate use the order in which the latest answers were found."""
+    scores = jobs.score_weighted(spark, data_dir("sf0.01"))
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    sorts = [line for line in plan.splitlines() if re.search(r"\bSort \[", line)]
+    assert len(sorts) == 1, sorts
+
+
 def test_exam_filter_and_pruning_reach_the_scan(spark):
     sheets = TableFolder(spark, data_dir("sf0.001"))["sheets"]
     plan = _plan(scan_exam(sheets, [500]).select("id"))
