@@ -62,7 +62,8 @@ def exam_rankings(exams: DataFrame, sheets: DataFrame, answers: DataFrame, quest
     """The rankings rows a whole-exam run publishes, in standings columns.
 
     With ``latest=True`` the sheets and answers are already latest versions."""
-    q = weights_after_process(questions, answers, exams, latest) if reweight else questions
+    # Once stored, the question bank has a known size, and the answers need no shuffle to meet it.
+    q = stored(weights_after_process(questions, answers, exams, latest)) if reweight else questions
     scores = score_exams(exams, sheets, answers, q, subjects, latest=latest)
     return rank_exam(attach_profile(scores, users, profiles), year).select(*STANDINGS_COLUMNS)
 

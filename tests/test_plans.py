@@ -53,6 +53,12 @@ def test_answers_are_sorted_once_to_score_them(spark):
     assert len(sorts) == 1, sorts
 
 
+def test_answers_meet_new_weights_without_a_shuffle(spark):
+    rankings = jobs.exam_rankings(spark, data_dir("sf0.01"))
+    plan = rankings._jdf.queryExecution().analyzed().toString() + rankings._jdf.queryExecution().executedPlan().toString()
+    assert "correct" not in plan and "attempts" not in plan
+
+
 def test_exam_filter_and_pruning_reach_the_scan(spark):
     sheets = TableFolder(spark, data_dir("sf0.001"))["sheets"]
     plan = _plan(scan_exam(sheets, [500]).select("id"))
