@@ -103,6 +103,34 @@ def test_many_layers_are_merged(spark, monkeypatch):
     assert len(store._tables()["answer_rows"]["layers"]) <= 2
 
 
+@pytest.mark.parametrize("most", [24, 2])
+def test_changes_of_candidates_write_only_their_rows(spark, monkeypatch, most):
+    """Upserts, additions and replaced exams in any order, with and without merging."""
+    monkeypatch.setattr("examrank.sources.store.MOST_LAYERS", most)
+    store = fresh_store(spark)
+    want = {(r.exam_id, r.user_id, r.status) for r in store["answer_rows"].collect()}
+
+    def upsert(status, exam, users):
+        keys = spark.createDataFrame([(exam, u) for u in users], "exam_id long, user_id long")
+        new = rows(spark, status, [exam]).where(F.col("user_id").isin(users))
+        staged = store.stage_changes("answer_rows", new, keys)
+        assert spark.read.parquet(f"{store.root}/changes/answer_rows/layer={staged.layer}").count() == new.count()
+        staged.commit()
+        return {r for r in want if r[0] != exam or r[1] not in users} | {(exam, r.user_id, status) for r in new.collect()}
+
+    want = upsert("a", 0, [3, 6, 10**6])
+    want = upsert("b", 0, [3, 9])
+    store.replace_exams("answer_rows", rows(spark, "c", [1]), [1])
+    want = {r for r in want if r[0] != 1} | {(1, r.user_id, "c") for r in rows(spark, "c", [1]).collect()}
+    want = upsert("d", 1, [4])
+    store.append("answer_rows", rows(spark, "e", [0]).where("user_id = 3"))
+    want |= {(0, 3, "e")}
+    assert {(r.exam_id, r.user_id, r.status) for r in store["answer_rows"].collect()} == want
+    store.replace_exams("answer_rows", rows(spark, "f", [0]), [0])
+    want = {r for r in want if r[0] != 0} | {(0, r.user_id, "f") for r in rows(spark, "f", [0]).collect()}
+    assert {(r.exam_id, r.user_id, r.status) for r in store["answer_rows"].collect()} == want
+
+
 def test_reads_for_candidates_skip_other_folders(spark):
     """The executed plan filters exams and user buckets in every scan of the store."""
     store = fresh_store(spark)
