@@ -111,6 +111,14 @@ def test_payloads_are_not_sorted_where_they_are_read(spark):
     assert "Window" in above and "Window" not in below
 
 
+def test_payloads_stream_past_the_newest_ids(spark):
+    """Payloads are in no sort, so a task needs no memory for them."""
+    plan = _plan(jobs.latest_sheets(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and sum("answers_json" in line for line in scans) <= 1
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_latest_rows_are_written_from_their_one_shuffle(spark):
     store = jobs.open_store(spark, None)
     sheets = spark.createDataFrame(SHEETS, schemas.SHEETS)
