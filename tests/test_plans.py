@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from examrank import jobs, schemas
 from examrank.operators import scoring as SC
-from examrank.operators.versions import latest_by_id, latest_sheets
+from examrank.operators.versions import latest_answers, latest_by_candidate, latest_by_id, latest_sheets
 from examrank.sources.tables import TableFolder, scan_exam
 from tests.compare import rows, same_rows
 from tests.conftest import data_dir
@@ -126,3 +126,16 @@ def test_latest_rows_are_written_from_their_one_shuffle(spark):
     assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     written = store.stage("review_sheets", latest, exam_ids=[1, 2])
     assert sorted(written.rows().collect()) == sorted(latest_sheets(sheets).collect())
+
+
+@pytest.mark.parametrize("latest", [latest_answers, latest_by_candidate])
+def test_answers_are_sorted_in_all_partitions(spark, latest):
+    """Merged partitions would make a task sort many times the rows it has to."""
+    plan = latest(TableFolder(spark, data_dir("sf0.001"))["answer_rows"])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_sheets_are_gathered_in_all_partitions(spark):
+    """Gathered sheets are sorted with their payloads."""
+    gathered = jobs.open_store(spark, None).gathered(spark.createDataFrame(SHEETS, schemas.SHEETS))
+    assert "REPARTITION_BY_NUM" in gathered._jdf.queryExecution().executedPlan().toString()
