@@ -12,12 +12,12 @@ from examrank.operators.flatten import audit_counts, cleaned, read_payloads
 from examrank.operators.ranking import (STANDINGS_COLUMNS, RANKING_YEAR, attach_profile,
                                         leaderboard_rows, rank_exam)
 from examrank.operators.scoring import exams_with_scheme, score_civil_service, score_exams
-from examrank.operators.versions import ANSWER_KEY, SHEET_KEY, latest_by_id, latest_sheets
+from examrank.operators.versions import ANSWER_KEY, latest_by_id, latest_sheets
 from examrank.operators.weighting import (REWEIGHT, apply_item_weights, item_weights,
                                           weighting_plan)
-from examrank.plans.publish import exam_id_list, number_flat_rows, renumber
+from examrank.plans.publish import exam_id_list, number_flat_rows, renumber, stage_review_sheets
 from examrank.session import stored
-from examrank.sources.store import ExamStore, keys_of
+from examrank.sources.store import ExamStore, Staged, keys_of
 
 INGEST_REPORT = T.StructType([
     T.StructField("exam_id", T.LongType()), T.StructField("verdict", T.StringType()),
@@ -31,12 +31,16 @@ PROCESS_REPORT = T.StructType([
 ])
 
 
-def ingest_exam(store: ExamStore, exams: DataFrame) -> DataFrame:
+def ingest_exam(store: ExamStore, exams: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Rebuild the answer rows of every exam whose audit is 'ok' from its
     latest valid sheets; other exams keep theirs.  Returns one report row
-    per exam: verdict, latest sheets, valid payloads and rows inserted."""
+    per exam: verdict, latest sheets, valid payloads and rows inserted.
+
+    ``latest`` are the exams' latest sheets, if they are known already."""
+    if latest is None:
+        latest = latest_sheets(store["sheets"].join(exams.select("exam_id"), "exam_id", "left_semi"))
     # One pass over the payloads yields both the audit's counts and the answers.
-    read = stored(read_payloads(latest_sheets(store["sheets"].join(exams.select("exam_id"), "exam_id", "left_semi"))))
+    read = stored(read_payloads(latest))
     audit = audit_counts(read.where("coalesce(position, 0) = 0"), exams).collect()
     ok = sorted(int(r.exam_id) for r in audit if r.verdict == "ok")
     inserted: dict[int, int] = {}
@@ -76,14 +80,15 @@ def civil_service_leaders(exams, sheets, users, profiles, provinces, year: int =
 
 
 def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
-                 after_write: Callable[[str], None] | None = None) -> DataFrame:
+                 after_write: Callable[[str], None] | None = None, review_sheets: Staged | None = None) -> DataFrame:
     """Whole-exam publication for every exam in ``exams``.
 
     Reweights the questions of exams that are due, scores each exam under its
     scheme, and replaces the exams' standings, review answers and review
     sheets.  All four tables change at once at the end, so a run that stops
     before leaves them as they were; ``after_write`` is called when a table's new
-    rows are written.  Answers are used as stored (no ingest)."""
+    rows are written.  Answers are used as stored (no ingest).  ``review_sheets`` may be
+    staged already."""
     spark = store.spark
     exams = exams.select("exam_id", "exam_type").checkpoint()
     ids = exam_id_list(exams)
@@ -93,15 +98,15 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     listed = F.col("exam_id").isin(ids) if ids else F.lit(False)
     staged = []
 
-    def stage(name: str, rows: DataFrame, exam_ids: list[int]) -> DataFrame:
-        staged.append(store.stage(name, rows, exam_ids=exam_ids))
+    def written(change: Staged) -> DataFrame:
+        staged.append(change)
         if after_write is not None:
-            after_write(name)
-        return staged[-1].rows()
-    sheets = stage("review_sheets", latest_by_id(store.gathered(store["sheets"].where(listed)), dict.fromkeys([*keys_of("sheets"), *SHEET_KEY])), ids)
+            after_write(change.name)
+        return change.rows()
+    sheets = written(review_sheets or stage_review_sheets(store, ids))
     stored_answers = store["answer_rows"].where(listed)
     latest = latest_by_id(store.gathered(stored_answers), dict.fromkeys([*keys_of("answer_rows"), *ANSWER_KEY]))
-    answers = stage("review_answers", renumber(latest, store, "review_answers", stored_answers), ids)
+    answers = written(store.stage("review_answers", renumber(latest, store, "review_answers", stored_answers), ids))
 
     plan = weighting_plan(questions, exams).join(exams_with_scheme(exams), "exam_id")
     subjects_per_exam = questions.groupBy("exam_id").agg(F.countDistinct("subject_id").alias("n_subjects"))
@@ -117,8 +122,8 @@ def process_exam(store: ExamStore, exams: DataFrame, year: int = RANKING_YEAR,
     new_questions = stored(weights_after_process(questions, answers, exams, latest=True))
     rankings = exam_rankings(exams, sheets, answers, new_questions, store["subjects"],
                              store["users"], store["profiles"], year, reweight=False, latest=True)
-    stage("questions", new_questions.where(F.col("exam_id").isin(reweighted) if reweighted else F.lit(False)), reweighted)
-    stage("standings", rankings, ids)
+    written(store.stage("questions", new_questions.where(F.col("exam_id").isin(reweighted) if reweighted else F.lit(False)), reweighted))
+    written(store.stage("standings", rankings, ids))
     store.commit(*staged)
     return spark.createDataFrame(report.collect(), PROCESS_REPORT)
 
@@ -129,8 +134,10 @@ def ingest_and_process(store: ExamStore, exams: DataFrame, year: int = RANKING_Y
     All tables change at once at the end, so a reader sees an exam's new
     answers, weights, standings and review tables together, or none of them."""
     with store.together():
-        ingest = ingest_exam(store, exams)
-        process = process_exam(store, exams, year)
+        # The latest sheets are shuffled and written once; the answers are read from them.
+        sheets = stage_review_sheets(store, exam_id_list(exams))
+        ingest = ingest_exam(store, exams, sheets.rows())
+        process = process_exam(store, exams, year, review_sheets=sheets)
     return ingest.join(process, "exam_id", "outer")
 
 

@@ -1,6 +1,7 @@
 """Published versions: a reader stays with the version it opened."""
 
 from examrank import jobs
+from examrank.plans import batch
 from examrank.plans import publication as PUB
 from examrank.plans import publish as PB
 from tests.compare import rows, same_rows
@@ -48,3 +49,14 @@ def test_announcing_one_exam_leaves_the_others(spark):
     assert set(got.exam_id) == {500}
     known = set(jobs.tables(spark, d)["users"].toPandas().user_id)
     assert sorted(zip(got.user_id, got["rank"])) == sorted((u, r) for u, r in zip(want.user_id, want["rank"]) if u in known)
+
+
+def test_latest_sheets_are_found_once_for_a_publication(spark, monkeypatch):
+    """The answers come from the review sheets of the same publication."""
+    def again(sheets):
+        raise AssertionError("the latest sheets are known already")
+
+    monkeypatch.setattr(batch, "latest_sheets", again)
+    store = jobs.open_store(spark, data_dir("sf0.001"))
+    batch.ingest_and_process(store, store["exams"])
+    assert store["review_sheets"].count() == jobs.publish_review_sheets(spark, data_dir("sf0.001")).count() > 0
