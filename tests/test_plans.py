@@ -139,3 +139,14 @@ def test_sheets_are_gathered_in_all_partitions(spark):
     """Gathered sheets are sorted with their payloads."""
     gathered = jobs.open_store(spark, None).gathered(spark.createDataFrame(SHEETS, schemas.SHEETS))
     assert "REPARTITION_BY_NUM" in gathered._jdf.queryExecution().executedPlan().toString()
+
+
+def _planned(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_answers_are_summed_per_track_before_they_are_sorted(spark):
+    t = TableFolder(spark, data_dir("sf0.001"))
+    exams = SC.exams_with_scheme(t["exams"], "weighted")
+    plan = _planned(SC._score_answer_level(exams, t["answer_rows"], t["questions"], latest=True))
+    assert "Sort [exam_id" in plan.split("REPARTITION_BY_NUM")[0] and "Sort [exam_id" not in plan.split("REPARTITION_BY_NUM")[1].split("BroadcastExchange")[0]
