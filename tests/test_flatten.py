@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from examrank import schemas
+from examrank.functions import payload as P
 from examrank.operators import flatten as FL
 from examrank.operators.versions import latest_sheets
 from examrank.sources.tables import TableFolder
@@ -150,3 +151,15 @@ def test_members_of_plain_payloads_are_read_by_one_cast(spark):
     """Reading members one by one takes twice the time; only payloads with nested members or odd numbers need it."""
     raw = FL.explode_answers(spark.createDataFrame([(1, 1, 1, 5, "[]", None, 0, 0, 0)], schemas.SHEETS).repartition(1))
     assert "StructField(no_soal,StringType" in raw._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plain_payloads_are_read_by_one_parse(spark):
+    """Payloads made up for the test.  One parse reads plain arrays, and never reads anything in another way than two do."""
+    plain = ['[{"no_soal":1,"status":"benar","jawaban":7}]', " [ ] ", '[null,{"no_soal":"2","no_soal":3}]', '[{"status":true},{}]']
+    other = ['[{"no_soal":1}] x', '[{"no_soal":1}],[{"no_soal":2}]', '[{"no_soal":1}]]', '[1,{"no_soal":1}]', '["",{"no_soal":1}]', "null", "{}", "", None,
+             '[{"no_soal":1,"status":{"a":1}}]', '[{"no_soal":1.0}]', "[{'no_soal':1}]", '[{"no_soal":01}]', "[[],[]]", '[],[{"no_soal":"0"}]']
+    names = ("no_soal", "status", "jawaban")
+    p = F.col("p")
+    read = spark.createDataFrame([(x,) for x in plain + other], "p string").select(
+        "p", P.plain_members(p, names).alias("once"), P.members(p, P.opened(p), names[:1], names[1:]).alias("twice")).collect()
+    assert all(r.once == r.twice for r in read if r.p in plain) and all(r.once is None for r in read if r.p not in plain)
