@@ -145,6 +145,12 @@ def _planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_counters_are_sorted_in_all_partitions(spark):
+    t = TableFolder(spark, data_dir("sf0.001"))
+    plan = _planned(SC.score_civil_service(t["exams"], t["sheets"]))
+    assert "REPARTITION_BY_NUM" in plan and len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
 def test_latest_answers_are_summed_per_track_before_they_are_sorted(spark):
     t = TableFolder(spark, data_dir("sf0.001"))
     exams = SC.exams_with_scheme(t["exams"], "weighted")
