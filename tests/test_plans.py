@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examrank import jobs, schemas
 from examrank.operators import scoring as SC
+from examrank.operators.ranking import one_profile
 from examrank.operators.versions import latest_answers, latest_by_candidate, latest_by_id, latest_sheets
 from examrank.sources.tables import TableFolder, scan_exam
 from tests.compare import rows, same_rows
@@ -151,6 +152,11 @@ def test_counters_are_sorted_in_all_partitions(spark):
     assert "REPARTITION_BY_NUM" in plan and len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 
+def test_profiles_are_shuffled_before_they_are_sorted(spark):
+    plan = _planned(one_profile(TableFolder(spark, data_dir("sf0.001"))["profiles"]))
+    assert "Sort [" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
 def test_latest_answers_are_summed_per_track_before_they_are_sorted(spark):
     t = TableFolder(spark, data_dir("sf0.001"))
     exams = SC.exams_with_scheme(t["exams"], "weighted")
