@@ -15,7 +15,7 @@ from examrank.operators.scoring import exams_with_scheme, score_civil_service, s
 from examrank.operators.versions import ANSWER_KEY, latest_by_id, latest_sheets
 from examrank.operators.weighting import (REWEIGHT, apply_item_weights, item_weights,
                                           weighting_plan)
-from examrank.plans.publish import exam_id_list, number_flat_rows, renumber, stage_review_sheets
+from examrank.plans.publish import exam_id_list, renumber, replace_answers, stage_review_sheets
 from examrank.session import stored
 from examrank.sources.store import ExamStore, Staged, keys_of
 
@@ -46,7 +46,7 @@ def ingest_exam(store: ExamStore, exams: DataFrame, latest: DataFrame | None = N
     inserted: dict[int, int] = {}
     if ok:
         flat = cleaned(read.where(F.col("item_no").isNotNull() & F.col("exam_id").isin(ok)))
-        store.replace_exams("answer_rows", number_flat_rows(flat, store, "answer_rows"), ok)
+        replace_answers(store, flat, ok)
         inserted = {int(r[0]): int(r[1]) for r in flat.groupBy("exam_id").count().collect()}
     report = [(int(r.exam_id), r.verdict, int(r.n_latest), int(r.n_valid),
                inserted.get(int(r.exam_id), 0) if r.verdict == "ok" else 0) for r in audit]

@@ -11,6 +11,7 @@ from examrank import jobs, schemas
 from examrank.operators import scoring as SC
 from examrank.operators.ranking import one_profile
 from examrank.operators.versions import latest_answers, latest_by_candidate, latest_by_id, latest_sheets
+from examrank.plans.publish import replace_answers
 from examrank.sources.tables import TableFolder, scan_exam
 from tests.compare import rows, same_rows
 from tests.conftest import data_dir
@@ -146,6 +147,13 @@ def _planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_new_answers_are_written_from_all_partitions(spark, monkeypatch):
+    store, written = jobs.open_store(spark, None), []
+    monkeypatch.setattr(store, "replace_exams", lambda name, rows, exam_ids: written.append(rows))
+    replace_answers(store, spark.createDataFrame([(1, 0, 10, 1, 5, 1, "benar", "A", "")], schemas.FLAT_ANSWERS), [1])
+    assert "REPARTITION_BY_NUM" in _planned(written[0])
+
+
 def test_counters_are_sorted_in_all_partitions(spark):
     t = TableFolder(spark, data_dir("sf0.001"))
     plan = _planned(SC.score_civil_service(t["exams"], t["sheets"]))
